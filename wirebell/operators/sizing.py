@@ -1,0 +1,23 @@
+"""Size-checked broadcast.
+
+A side is broadcast only after a bounded probe proves it small: at most
+``max_rows + 1`` rows are counted, so the check costs little even when the
+side turns out large.  Beyond the bound the plain join is returned and Spark
+plans a shuffle join (which AQE can still convert or split at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
