@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wirebell.session import checkpoint_root
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame when nothing was written yet."""
@@ -32,13 +34,16 @@ def append_new(df: DataFrame, path: str, key: list[str], schema: T.StructType |
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
     Rows that share a key inside ``df`` must be equal; the first is kept.
-    Returns the rows that were appended (computed before the write).  A failed
-    write raises.
+    Returns the rows that were appended.  They are checkpointed to the shared
+    checkpoint folder before the write, so the result does not re-run the
+    anti-join against the grown table.  A failed write raises.
     """
     spark = df.sparkSession
     schema = schema or df.schema
+    checkpoint_root(spark)
     existing = read_or_empty(spark, path, schema).select(*key)
-    new_rows = df.dropDuplicates(key).join(existing, key, "left_anti").select(*schema.fieldNames())
+    new_rows = (df.dropDuplicates(key).join(existing, key, "left_anti")
+                .select(*schema.fieldNames()).checkpoint(eager=True))
     new_rows.write.mode("append").parquet(path)
     return new_rows
 
