@@ -231,3 +231,31 @@ DUPLICATE_LISTINGS_SQL = """
 SELECT code, count(*) AS n_rows, list_sort(list_distinct(list(market))) AS markets,
        list_sort(list_distinct(list(name))) AS names
 FROM listings GROUP BY code HAVING count(*) > 1"""
+
+# the screen for every trading date present in the clean bars
+SCREEN_HISTORY_SQL = ("WITH " + LOOKBACK_INDICATORS.replace(
+    "FROM runs r JOIN clean c", "FROM (SELECT DISTINCT trade_date AS as_of FROM clean) r JOIN clean c")
+    + "," + UNIVERSE + """
+SELECT p.as_of, p.code, u.name, p.close
+FROM prof p JOIN universe u ON u.code = p.code
+WHERE""" + SCREEN_PASSES)
+
+SCREEN_BACKTEST_SQL = ("WITH " + LOOKBACK_INDICATORS + "," + UNIVERSE + """,
+screen AS (
+  SELECT p.as_of, p.code, u.name, p.close FROM prof p JOIN universe u ON u.code = p.code
+  WHERE""" + SCREEN_PASSES + """
+),
+later AS (
+  SELECT s.as_of, s.code, c.close,
+    row_number() OVER (PARTITION BY s.as_of, s.code ORDER BY c.trade_date) AS k
+  FROM (SELECT DISTINCT as_of, code FROM screen) s
+  JOIN clean c ON c.code = s.code AND c.trade_date > s.as_of
+)
+SELECT s.as_of, s.code, s.name, s.close,
+  CASE WHEN s.close <> 0 THEN l1.close / s.close - 1 END AS ret_1,
+  CASE WHEN s.close <> 0 THEN l5.close / s.close - 1 END AS ret_5,
+  CASE WHEN s.close <> 0 THEN l20.close / s.close - 1 END AS ret_20
+FROM screen s
+LEFT JOIN later l1 ON l1.as_of = s.as_of AND l1.code = s.code AND l1.k = 1
+LEFT JOIN later l5 ON l5.as_of = s.as_of AND l5.code = s.code AND l5.k = 5
+LEFT JOIN later l20 ON l20.as_of = s.as_of AND l20.code = s.code AND l20.k = 20""")

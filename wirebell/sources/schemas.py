@@ -84,3 +84,32 @@ SCHEMAS = {
     "ledger_dumps": LEDGER_DUMPS,
     "receipts": RECEIPTS,
 }
+
+PAGES = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("host", T.StringType()),
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("html", T.StringType()),
+])
+
+# mergeable per-message delivery state kept by the receipts stream
+STATUS_PARTS = T.StructType([
+    T.StructField("message_id", T.StringType()),
+    T.StructField("n_attempts", T.LongType()),
+    T.StructField("n_failed", T.LongType()),
+    T.StructField("last", T.StructType([
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("has_status", T.BooleanType()),
+        T.StructField("neg_status", T.IntegerType()),
+    ])),
+    T.StructField("delivered", T.BooleanType()),
+])
+
+# per (as_of, code) screen verdicts kept by the screen stream
+SCREEN_VERDICTS = T.StructType([
+    T.StructField("as_of", T.DateType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("passed", T.BooleanType()),
+    T.StructField("close", T.DoubleType()),
+])
