@@ -49,9 +49,10 @@ def asof_latest(left: DataFrame, right: DataFrame, left_key: str, left_time: str
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
     lefts = both.withColumn("_in", F.max("_m").over(in_bucket)).where(F.col("_side") == 1)
 
-    bucket_best = r.groupBy("_k", "_b").agg(F.max("_m").alias("_best"))
-    left_buckets = l.select("_k", "_b").distinct().withColumn("_best", F.lit(None).cast(m_type))
-    grid = bucket_best.unionByName(left_buckets).groupBy("_k", "_b").agg(F.max("_best").alias("_best"))
+    # one row per (key, day) seen on either side, with that day's best right row
+    grid = (r.select("_k", "_b", F.col("_m").alias("_best"))
+            .unionByName(l.select("_k", "_b", F.lit(None).cast(m_type).alias("_best")))
+            .groupBy("_k", "_b").agg(F.max("_best").alias("_best")))
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = grid.select("_k", "_b", F.max("_best").over(earlier).alias("_carry"))
 

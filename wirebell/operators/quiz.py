@@ -22,8 +22,11 @@ DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Repeated deliveries of a request are identical; keep one row per id."""
-    return requests.dropDuplicates(["request_id"])
+    """Repeated deliveries of a request are identical rows; keep one of each.
+
+    A distinct over all columns is a hash aggregation with map-side combine.
+    """
+    return requests.distinct()
 
 
 def request_dates(requests: DataFrame) -> DataFrame:
@@ -65,8 +68,11 @@ def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEY
     searched = asof_latest(reqs, _fetch_log(crawl), "search_url", "requested_at",
                            "url", "fetched_at", ["fetched_at", "fetch_id"], "search")
     searched = searched.withColumn("search_fetch_id", F.col("search.fetch_id")).drop("search")
-    pages = page_ops.fetch_html(crawl, searched.select(F.col("search_fetch_id").alias("fetch_id"))
-                                .where(F.col("fetch_id").isNotNull()))
+    # scan every successful fetch of a requested search page; that set does not
+    # depend on the as-of match, so the match is computed only once
+    search_urls = reqs.select(F.col("search_url").alias("url")).distinct()
+    pages = (page_ops.ok_fetches(crawl).join(search_urls, "url", "left_semi")
+             .select("fetch_id", "html").dropDuplicates(["fetch_id"]))
     anchors = keyword_anchors(page_ops.extract_anchors(pages, "fetch_id"), keyword).select(
         F.col("fetch_id").alias("a_fetch_id"), F.col("pos").alias("a_pos"),
         F.col("href").alias("a_href"), F.col("text").alias("a_text"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wirebell.operators import delivery, pages as page_ops, quiz
 from wirebell.operators.outbox import outbox_rows, queue_messages, read_outbox
-from wirebell.session import scratch_path
+from wirebell.session import checkpoint_root, scratch_path
 from wirebell.sources import tables
 from wirebell.sources.schemas import LEDGER
 from wirebell.sources.sinks import append_new, read_or_empty
@@ -74,6 +74,18 @@ def ambiguous_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quiz.ambiguous_links(_links(spark, tables_dir))
 
 
+def resolved_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request-to-article resolution, checkpointed to the shared checkpoint folder.
+
+    Pair extraction and digests read it twice (to pick the fetches to scan and
+    to join the results back), so it is computed once and its lineage cut.
+    """
+    checkpoint_root(spark)
+    crawl = tables.read_crawl(spark, tables_dir)
+    links = quiz.request_links(tables.read_requests(spark, tables_dir), crawl)
+    return quiz.request_articles(links, crawl).checkpoint(eager=True)
+
+
 def _articles(spark, tables_dir):
     crawl = tables.read_crawl(spark, tables_dir)
     return quiz.request_articles(quiz.request_links(tables.read_requests(spark, tables_dir), crawl), crawl)
@@ -86,14 +98,15 @@ def request_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quiz_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of every request's article, extracted from the fetch seen at request time."""
     crawl = tables.read_crawl(spark, tables_dir)
-    articles = quiz.request_articles(quiz.request_links(tables.read_requests(spark, tables_dir), crawl), crawl)
-    _facts_unused, pairs = quiz.fetch_pairs(crawl, articles.select("fetch_id"))
+    articles = resolved_articles(spark, tables_dir)
+    _facts, pairs = quiz.fetch_pairs(crawl, articles.select("fetch_id"))
     return (articles.select("request_id", "url", "fetch_id").join(pairs, "fetch_id")
             .select("request_id", "url", "pair_no", "title", "answer"))
 
 
-def _unseen(spark, tables_dir):
-    return quiz.unseen_articles(_articles(spark, tables_dir), tables.read_ledger(spark, tables_dir))
+def _unseen(spark, tables_dir, checkpointed=False):
+    articles = resolved_articles(spark, tables_dir) if checkpointed else _articles(spark, tables_dir)
+    return quiz.unseen_articles(articles, tables.read_ledger(spark, tables_dir))
 
 
 def unseen_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +114,7 @@ def unseen_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _digests(spark, tables_dir, unseen=None):
-    unseen = unseen if unseen is not None else _unseen(spark, tables_dir)
+    unseen = unseen if unseen is not None else _unseen(spark, tables_dir, checkpointed=True)
     facts, pairs = quiz.fetch_pairs(tables.read_crawl(spark, tables_dir), unseen.select("fetch_id"))
     return quiz.quiz_digest(unseen, facts, pairs)
 
