@@ -15,6 +15,7 @@ CASES = [
     (delivery.ledger_import, delivery_sql.LEDGER_IMPORT_SQL),
     (quiz.request_dates, delivery_sql.REQUEST_DATES_SQL),
     (quiz.crawl_ingest, delivery_sql.CRAWL_INGEST_SQL),
+    (quiz.crawl_health, delivery_sql.CRAWL_HEALTH_SQL),
 ]
 
 
@@ -58,3 +59,14 @@ def test_ledger_import_quarantines_bad_dumps(spark, work):
     assert got[(4, "u3")] == (None, "2024.07.05 01:02", None)
     assert got[(4, "u4")] == (None, None, None)
     assert sorted(r["dump_id"] for r in quarantine.collect()) == [2, 5]
+
+
+def test_pending_messages_are_queued_and_unacknowledged(spark, work):
+    tables_dir = data_dir("sf0.01")
+    pending = delivery.pending_messages(spark, tables_dir, f"{work}/outbox").collect()
+    outbox = {r["message_id"] for r in spark.read.parquet(f"{work}/outbox").collect()}
+    acked = {r["message_id"] for r in delivery.acknowledged_messages(spark, tables_dir).collect()}
+    ids = [r["message_id"] for r in pending]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == outbox - acked
+    assert all(r["n_attempts"] >= 0 for r in pending)

@@ -139,3 +139,25 @@ def test_screen_ignores_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert a == b
+
+
+def test_bad_values_drop_only_their_symbol(spark, work):
+    # made-up text deliveries for the test: code 000002 has one unparsable close
+    rows = [("000001", "2024-01-02", "10", "11", "9", "10", "100", "2024-01-02 08:00:00"),
+            ("000001", "2024-01-03", "NaN", "11", "9", "10", "", "2024-01-03 08:00:00"),
+            ("000002", "2024-01-02", "10", "11", "9", "n/a", "100", "2024-01-02 08:00:00"),
+            ("000002", "2024-01-03", "10", "11", "9", "10", "100", "2024-01-03 08:00:00"),
+            ("000003", "2024-01-02", "5", "6", "4", "5", None, "2024-01-02 08:00:00")]
+    import csv
+    path = f"{work}/bars.csv"
+    with open(path, "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow([f.name for f in schemas.BARS.fields])
+        w.writerows(rows)
+    from wirebell.sources.tables import read_bars_csv
+    typed = bar_ops.drop_bad_symbols(read_bars_csv(spark, path))
+    assert typed.schema == schemas.BARS
+    got = sorted((r["code"], r["trade_date"].isoformat()) for r in typed.collect())
+    assert got == [("000001", "2024-01-02"), ("000001", "2024-01-03"), ("000003", "2024-01-02")]
+    clean = {(r["code"], r["trade_date"].isoformat()): r for r in bar_ops.clean_bars(typed).collect()}
+    assert clean[("000001", "2024-01-03")]["open"] is None

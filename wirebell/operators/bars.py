@@ -231,3 +231,29 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
         (F.max("day_no") - F.min("day_no") + 1 - F.count("*")).alias("n_missing"),
         F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("longest_gap"),
     )
+
+
+BAR_VALUE_TYPES = (("open", "double"), ("high", "double"), ("low", "double"), ("close", "double"),
+                   ("volume", "bigint"))
+
+
+def drop_bad_symbols(raw_text: DataFrame) -> DataFrame:
+    """Type bars delivered as text; a symbol with any unparsable value is removed whole.
+
+    One symbol's bad data removes that symbol and nothing else.  Values are
+    parsed with ``try_cast``; a non-empty value that does not parse marks its
+    code, and marked codes are removed with an anti-join.  ``NaN`` parses (it
+    becomes null later in ``clean_bars``).
+    """
+    typed = raw_text.select(
+        "code", F.col("trade_date").cast("date").alias("trade_date"),
+        *[F.expr(f"try_cast({c} AS {t})").alias(c) for c, t in BAR_VALUE_TYPES],
+        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+        *[F.col(c).alias(f"_raw_{c}") for c, _ in BAR_VALUE_TYPES])
+    failed = F.lit(False)
+    for c, _ in BAR_VALUE_TYPES:
+        raw = F.col(f"_raw_{c}")
+        failed = failed | (raw.isNotNull() & (F.trim(raw) != "") & F.col(c).isNull())
+    bad_codes = typed.where(failed).select("code").distinct()
+    kept = typed.join(bad_codes, "code", "left_anti")
+    return kept.select("code", "trade_date", *[c for c, _ in BAR_VALUE_TYPES], "loaded_at")

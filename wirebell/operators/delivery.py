@@ -144,3 +144,14 @@ def parse_ledger_dumps(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
     out = out.withColumn("processed_at", F.when(F.col("raw_timestamp").rlike(ISO_INSTANT),
                                                 F.try_to_timestamp(F.col("raw_timestamp"))))
     return out, quarantine
+
+
+def pending_messages(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Outbox rows without a successful attempt, with their attempts so far."""
+    acked = acknowledged_messages(receipts).select("message_id")
+    attempts = receipts.groupBy("message_id").agg(F.count("*").alias("n_attempts"),
+                                                  F.max("sent_at").alias("last_sent_at"))
+    waiting = outbox.join(acked, "message_id", "left_anti")
+    return (waiting.join(attempts, "message_id", "left")
+            .select("message_id", "topic", "date_label",
+                    F.coalesce(F.col("n_attempts"), F.lit(0)).alias("n_attempts"), "last_sent_at"))

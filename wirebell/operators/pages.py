@@ -104,3 +104,24 @@ def emphasis_blocks(facts: DataFrame, id_col: str = "url") -> DataFrame:
     """One row per block: ``(id, pos, text, inner_html, has_marker)``."""
     return (facts.select(id_col, F.inline("blocks"))
             .withColumn("has_marker", has_marker(F.col("text"))))
+
+
+def crawl_health(crawl: DataFrame) -> DataFrame:
+    """Per host and Korean fetch date: fetches, failures by kind and truncated pages.
+
+    Repeated log rows (same ``fetch_id``) count once.  A page is truncated when
+    a successful fetch's HTML does not end with ``</html>``.
+    """
+    from wirebell.functions.time import kst_date
+    rows = crawl.select("fetch_id", "host", "fetched_at", "status", "html").dropDuplicates(["fetch_id"])
+    status = F.col("status")
+    ok = (status == 200) & F.col("html").isNotNull()
+    truncated = ok & ~F.rtrim(F.col("html")).endswith("</html>")
+    return (rows.groupBy("host", kst_date(F.col("fetched_at")).alias("fetch_date"))
+            .agg(F.count("*").alias("n_fetches"),
+                 F.count(F.when(ok, 1)).alias("n_ok"),
+                 F.count(F.when(status == 404, 1)).alias("n_not_found"),
+                 F.count(F.when((status >= 500) & (status <= 599), 1)).alias("n_server_error"),
+                 F.count(F.when(status.isNull(), 1)).alias("n_timeout"),
+                 F.count(F.when(truncated, 1)).alias("n_truncated"),
+                 F.max(F.when(ok, F.octet_length("html"))).alias("max_page_bytes")))

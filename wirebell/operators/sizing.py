@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
+# probe results per (application, plan hash, bound): the same dimension tables
+# are probed by many jobs of one session
+_PROBED: dict[tuple, bool] = {}
+
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _PROBED:
+        _PROBED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _PROBED[key]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

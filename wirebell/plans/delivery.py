@@ -50,3 +50,18 @@ def ledger_import(spark: SparkSession, tables_dir: str, ledger_path: str | None
     (entries.select("url", "date_label", F.coalesce("processed_at", "dumped_at").alias("processed_at"))
      .select(*LEDGER.fieldNames()).write.mode("append").parquet(ledger_path))
     return entries.select("dump_id", "url", "date_label", "raw_timestamp", "processed_at")
+
+
+def pending_messages(spark: SparkSession, tables_dir: str, outbox_path: str | None = None) -> DataFrame:
+    """Queue both jobs' digests, then list the outbox rows no receipt acknowledged.
+
+    This is the send queue: messages never attempted have zero attempts, and
+    messages whose attempts all failed stay in it until one succeeds.
+    """
+    from wirebell.operators.outbox import read_outbox
+    from wirebell.plans import quiz, stock
+    outbox_path = outbox_path or scratch_path(spark, "outbox")
+    stock.screen_notify(spark, tables_dir, outbox_path)
+    quiz.quiz_notify(spark, tables_dir, outbox_path)
+    receipts = tables.read_receipts(spark, tables_dir)
+    return delivery.pending_messages(read_outbox(spark, outbox_path), receipts)

@@ -73,3 +73,15 @@ SELECT url, host, fetch_id, fetched_at, html FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rk
   FROM crawl WHERE status = 200 AND html IS NOT NULL
 ) WHERE rk = 1"""
+
+CRAWL_HEALTH_SQL = """
+WITH c AS (SELECT DISTINCT ON (fetch_id) * FROM crawl)
+SELECT host, CAST(timezone('Asia/Seoul', fetched_at) AS DATE) AS fetch_date,
+  count(*) AS n_fetches,
+  count(*) FILTER (WHERE status = 200 AND html IS NOT NULL) AS n_ok,
+  count(*) FILTER (WHERE status = 404) AS n_not_found,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_server_error,
+  count(*) FILTER (WHERE status IS NULL) AS n_timeout,
+  count(*) FILTER (WHERE status = 200 AND html IS NOT NULL AND NOT ends_with(rtrim(html), '</html>')) AS n_truncated,
+  max(CASE WHEN status = 200 AND html IS NOT NULL THEN octet_length(encode(html)) END) AS max_page_bytes
+FROM c GROUP BY ALL"""

@@ -158,3 +158,8 @@ def ledger_commit(spark: SparkSession, tables_dir: str, ledger_path: str | None
         tables.read_ledger(spark, tables_dir).write.mode("append").parquet(ledger_path)
     queued = quiz_notify(spark, tables_dir, outbox_path)
     return commit_ledger(queued, tables.read_receipts(spark, tables_dir), ledger_path)
+
+
+def crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch outcomes per host and day, to watch failing or skewed hosts."""
+    return page_ops.crawl_health(tables.read_crawl(spark, tables_dir))

@@ -48,6 +48,22 @@ def read_bars(spark: SparkSession, tables_dir: str,
     return df
 
 
+def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Bar deliveries from CSV files with a header, every column as text.
+
+    Type them with ``operators.bars.drop_bad_symbols``, which removes a symbol
+    whose values do not parse instead of failing the whole load.
+    """
+    text_schema = ", ".join(f"{f.name} string" for f in schemas.BARS.fields)
+    return spark.read.schema(text_schema).option("header", "true").csv(path)
+
+
+def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(url, html)`` of every successful fetch in the crawl log."""
+    crawl = read_crawl(spark, tables_dir)
+    return crawl.where((F.col("status") == 200) & F.col("html").isNotNull()).select("url", "html")
+
+
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "runs")
 
