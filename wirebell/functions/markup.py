@@ -2,10 +2,12 @@
 
 Spark has no HTML parser (``xpath`` rejects unclosed ``<br>``), so page
 extraction runs this scanner inside ``mapInPandas``: each task scans its own
-pages in one pass with the standard library's ``html.parser``.  It follows
-HTML5 tree building closely enough for news pages: void elements, end tags
-that close open descendants, an implied ``</p>`` before block elements, one
-open ``<a>`` and ``<li>`` at a time, and an implied ``<body>``.
+pages in one pass.  Tokens come from one compiled regular expression (tags,
+comments, declarations, text; script and style bodies are raw text), and
+entities are decoded with the standard library's HTML5 rules.  Tree building
+follows HTML5 closely enough for news pages: void elements, end tags that
+close open descendants, an implied ``</p>`` before block elements, one open
+``<a>`` and ``<li>`` at a time, and an implied ``<body>``.
 
 What it records:
 
@@ -24,7 +26,8 @@ attributes double-quoted, and ``&``, ``<``, ``>`` and NBSP escaped in text.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 # JavaScript's white space for String.prototype.trim: tab, LF, VT, FF, CR,
 # space separators (Zs), line and paragraph separators, and the BOM.
@@ -93,14 +96,37 @@ def _has_class(attrs, classes) -> bool:
     return False
 
 
-class PageScanner(HTMLParser):
+_TOKEN = re.compile(
+    r"<!--(?P<comment>.*?)(?:-->|\Z)"
+    r"|<(?P<end>/)?(?P<tag>[A-Za-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[!?][^>]*>",
+    re.S)
+_ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in ("script", "style", "xmp", "iframe",
+                                                               "noembed", "noframes", "textarea", "title")}
+# elements whose content is text up to their end tag (raw or with entities decoded)
+_RAW_TEXT_DECODED = frozenset({"textarea", "title"})
+
+
+def _attributes(text: str):
+    out, seen = [], set()
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in seen:
+            continue
+        seen.add(name)
+        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+        out.append((name, unescape(value) if value is not None else None))
+    return out
+
+
+class PageScanner:
     """One pass over a page; see the module docstring for what is kept."""
 
     def __init__(self, anchors: bool = True, article: bool = True,
                  heading_tags=HEADING_TAGS, heading_classes=HEADING_CLASSES,
                  container_tags=CONTAINER_TAGS, container_classes=CONTAINER_CLASSES,
                  block_tag: str = "strong"):
-        super().__init__(convert_charrefs=True)
         self.want_anchors = anchors
         self.want_article = article
         self.heading_tags, self.heading_classes = heading_tags, heading_classes
@@ -211,9 +237,6 @@ class PageScanner(HTMLParser):
             self._close_until("a")
         self._open(tag, attrs)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-
     def handle_endtag(self, tag):
         if tag == "br":
             self.handle_starttag("br", [])
@@ -241,11 +264,44 @@ class PageScanner(HTMLParser):
             if rec.html is not None:
                 rec.html.append(f"<!--{data}-->")
 
-    def handle_entityref(self, name):
-        self.handle_data(f"&{name}")
-
-    def handle_charref(self, name):
-        self.handle_data(f"&#{name}")
+    def feed(self, html: str) -> None:
+        """Tokenise the whole page and build the tree as tokens arrive."""
+        pos, n = 0, len(html)
+        while pos < n:
+            m = _TOKEN.search(html, pos)
+            if m is None:
+                self.handle_data(unescape(html[pos:]))
+                break
+            if m.start() > pos:
+                self.handle_data(unescape(html[pos:m.start()]))
+            pos = m.end()
+            if m.group("comment") is not None:
+                self.handle_comment(m.group("comment"))
+                continue
+            tag = m.group("tag")
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if m.group("end"):
+                self.handle_endtag(tag)
+                continue
+            attrs = m.group("attrs")
+            if attrs.endswith("/") and (len(attrs) == 1 or attrs[-2] in " \t\n\r\f\"'"):
+                attrs = attrs[:-1]  # self-closing syntax; void elements close themselves
+            self.handle_starttag(tag, _attributes(attrs) if attrs else [])
+            end_re = _RAW_END.get(tag)
+            if end_re is not None and tag in self._open_tags():
+                close = end_re.search(html, pos)
+                stop = close.start() if close else n
+                body = html[pos:stop]
+                self.handle_data(unescape(body) if tag in _RAW_TEXT_DECODED else body)
+                pos = stop
+
+    def close(self) -> None:
+        """Nothing is buffered; open elements simply end with the page."""
+
+    def _open_tags(self):
+        return {t for t, _ in self.stack[-1:]}
 
     # -- results -------------------------------------------------------
     def anchor_rows(self):
