@@ -35,7 +35,7 @@ def asof_latest(left: DataFrame, right: DataFrame, left_key: str, left_time: str
     rows with the same key and ``right_time <= left_time`` (null if none).
 
     ``right_order`` should start with ``right_time`` so that the struct order is
-    the time order, followed by tie-breakers.
+    the time order, followed by tie-breakers.  The left input is read once.
     """
     l = (left.withColumn("_k", F.col(left_key)).withColumn("_t", F.col(left_time))
          .withColumn("_b", _bucket(F.col(left_time), bucket_micros)))
@@ -47,15 +47,16 @@ def asof_latest(left: DataFrame, right: DataFrame, left_key: str, left_time: str
     both = (l.withColumn("_side", F.lit(1)).withColumn("_m", F.lit(None).cast(m_type))
             .unionByName(r.withColumn("_side", F.lit(0)), allowMissingColumns=True))
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    lefts = both.withColumn("_in", F.max("_m").over(in_bucket)).where(F.col("_side") == 1)
+    scanned = both.withColumn("_in", F.max("_m").over(in_bucket))
 
-    # one row per (key, day) seen on either side, with that day's best right row
-    grid = (r.select("_k", "_b", F.col("_m").alias("_best"))
-            .unionByName(l.select("_k", "_b", F.lit(None).cast(m_type).alias("_best")))
-            .groupBy("_k", "_b").agg(F.max("_best").alias("_best")))
+    # one row per (key, day) seen on either side, with that day's best right row.
+    # It is taken from the window's running max, so it reads the window's output
+    # (same partitioning, shared exchange) instead of re-reading the inputs.
+    grid = scanned.groupBy("_k", "_b").agg(F.max("_in").alias("_best"))
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = grid.select("_k", "_b", F.max("_best").over(earlier).alias("_carry"))
 
+    lefts = scanned.where(F.col("_side") == 1)
     out = lefts.join(carry, ["_k", "_b"], "left")
     return (out.withColumn(match_col, F.coalesce("_in", "_carry"))
             .drop("_k", "_t", "_b", "_side", "_m", "_in", "_carry"))

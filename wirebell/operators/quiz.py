@@ -94,7 +94,9 @@ def request_articles(links: DataFrame, crawl: DataFrame) -> DataFrame:
     """Requests whose link has an article fetch at or before request time.
 
     Adds ``url`` (the link), ``fetch_id`` and ``fetched_at`` of the latest such
-    fetch.  No other link is tried when it is missing.
+    fetch.  No other link is tried when it is missing.  The as-of join reads
+    ``links`` in two branches, so pass a stored (checkpointed) copy when the
+    links are expensive to recompute.
     """
     ok = links.where(F.col("reason") == "ok")
     found = asof_latest(ok, _fetch_log(crawl), "link_url", "requested_at",

@@ -82,13 +82,14 @@ def resolved_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checkpoint_root(spark)
     crawl = tables.read_crawl(spark, tables_dir)
-    links = quiz.request_links(tables.read_requests(spark, tables_dir), crawl)
+    # the as-of join reads its left side in two branches; a stored copy keeps
+    # the page scan behind the links from running twice
+    links = quiz.request_links(tables.read_requests(spark, tables_dir), crawl).checkpoint(eager=True)
     return quiz.request_articles(links, crawl).checkpoint(eager=True)
 
 
 def _articles(spark, tables_dir):
-    crawl = tables.read_crawl(spark, tables_dir)
-    return quiz.request_articles(quiz.request_links(tables.read_requests(spark, tables_dir), crawl), crawl)
+    return resolved_articles(spark, tables_dir)
 
 
 def request_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +105,8 @@ def quiz_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("request_id", "url", "pair_no", "title", "answer"))
 
 
-def _unseen(spark, tables_dir, checkpointed=False):
-    articles = resolved_articles(spark, tables_dir) if checkpointed else _articles(spark, tables_dir)
-    return quiz.unseen_articles(articles, tables.read_ledger(spark, tables_dir))
+def _unseen(spark, tables_dir):
+    return quiz.unseen_articles(resolved_articles(spark, tables_dir), tables.read_ledger(spark, tables_dir))
 
 
 def unseen_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def unseen_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _digests(spark, tables_dir, unseen=None):
-    unseen = unseen if unseen is not None else _unseen(spark, tables_dir, checkpointed=True)
+    unseen = unseen if unseen is not None else _unseen(spark, tables_dir)
     facts, pairs = quiz.fetch_pairs(tables.read_crawl(spark, tables_dir), unseen.select("fetch_id"))
     return quiz.quiz_digest(unseen, facts, pairs)
 

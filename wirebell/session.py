@@ -30,6 +30,9 @@ def build_session(app_name: str = "wirebell", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # AQE sizes coalesced partitions by compressed shuffle bytes; HTML
+        # compresses well but parses slowly, so keep small partitions apart
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # pages can be large; keep Arrow batches to the Python workers small
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",

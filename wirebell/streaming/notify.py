@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from wirebell.operators import quiz
 from wirebell.operators.outbox import outbox_rows, queue_messages, read_outbox
 from wirebell.plans.quiz import commit_ledger
+from wirebell.session import checkpoint_root
 from wirebell.sources import schemas
 from wirebell.sources.sinks import read_or_empty
 from wirebell.streaming.common import read_stream, run_available
@@ -30,9 +31,12 @@ from wirebell.streaming.common import read_stream, run_available
 
 def stream_quiz(spark: SparkSession, source: str, crawl: DataFrame, receipts: DataFrame,
                 outbox_path: str, ledger_path: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    checkpoint_root(spark)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         arrivals = df.withColumn("stream_pos", F.monotonically_increasing_id())
-        articles = quiz.request_articles(quiz.request_links(arrivals, crawl), crawl)
+        links = quiz.request_links(arrivals, crawl).checkpoint(eager=True)
+        articles = quiz.request_articles(links, crawl).checkpoint(eager=True)
         ledger = read_or_empty(spark, ledger_path, schemas.LEDGER).select("url")
         queued = read_outbox(spark, outbox_path).select(F.col("message_id").alias("url"))
         fresh = articles.join(ledger.unionByName(queued).distinct(), "url", "left_anti")
