@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wirebell.functions import markup
 from wirebell.functions.text import has_marker
+from wirebell.functions.time import kst_date
 from wirebell.session import ship_package
 
 
@@ -35,10 +36,15 @@ def current_pages(crawl: DataFrame) -> DataFrame:
 
 
 def fetch_html(crawl: DataFrame, fetch_ids: DataFrame) -> DataFrame:
-    """``(fetch_id, html)`` of the given successful fetches; repeated log rows collapse."""
-    rows = ok_fetches(crawl).select("fetch_id", "html").join(fetch_ids.select("fetch_id").distinct(),
-                                                             "fetch_id", "left_semi")
-    return rows.dropDuplicates(["fetch_id"])
+    """``(fetch_id, html)`` of the given successful fetches.
+
+    Repeated log rows of a fetch are identical and are kept here: callers
+    deduplicate the (small) scan results by ``fetch_id`` instead, so page
+    bodies are never shuffled just to drop copies.  The id set is usually
+    small enough for AQE to broadcast the semi-join.
+    """
+    return ok_fetches(crawl).select("fetch_id", "html").join(fetch_ids.select("fetch_id").distinct(),
+                                                            "fetch_id", "left_semi")
 
 
 ANCHOR_SCHEMA = "page_id string, pos int, href string, text string"
@@ -56,13 +62,17 @@ def _anchor_batches(batches):
         yield pd.DataFrame({"page_id": ids, "pos": pd.array(pos, dtype="int32"), "href": hrefs, "text": texts})
 
 
-def extract_anchors(pages: DataFrame, id_col: str = "url") -> DataFrame:
-    """Every ``<a>`` of every page in document order: ``(id, pos, href, text)``."""
+def extract_anchors(pages: DataFrame, id_col: str = "url", dedupe: bool = False) -> DataFrame:
+    """Every ``<a>`` of every page in document order: ``(id, pos, href, text)``.
+
+    With ``dedupe``, repeated rows of one page id give each anchor once.
+    """
     ship_package(pages.sparkSession)
     src = pages.select(F.col(id_col).cast("string").alias("page_id"), "html")
     out = src.mapInPandas(_anchor_batches, ANCHOR_SCHEMA)
     id_type = pages.schema[id_col].dataType
-    return out.select(F.col("page_id").cast(id_type).alias(id_col), "pos", "href", "text")
+    out = out.select(F.col("page_id").cast(id_type).alias(id_col), "pos", "href", "text")
+    return out.dropDuplicates([id_col, "pos"]) if dedupe else out
 
 
 ARTICLE_SCHEMA = ("page_id string, title string, container string, content_text string, "
@@ -84,20 +94,22 @@ def _article_batches(batches):
                             "content_text": texts, "blocks": blocks})
 
 
-def article_facts(pages: DataFrame, id_col: str = "url") -> DataFrame:
+def article_facts(pages: DataFrame, id_col: str = "url", dedupe: bool = False) -> DataFrame:
     """Per page: title, chosen container, its text, and its ``<strong>`` blocks.
 
     The title is the first heading's trimmed text (an ``h1`` or an element with
     class ``title``, ``article-title`` or ``headline``), or the ``<title>`` text
     when that is empty.  The container is the first ``<article>`` or element
     with class ``article-content``, ``content``, ``article-body`` or ``text``;
-    ``body`` when there is none or its inner HTML is empty.
+    ``body`` when there is none or its inner HTML is empty.  With ``dedupe``,
+    repeated rows of one page id (identical copies) give one result row.
     """
     ship_package(pages.sparkSession)
     src = pages.select(F.col(id_col).cast("string").alias("page_id"), "html")
     out = src.mapInPandas(_article_batches, ARTICLE_SCHEMA)
     id_type = pages.schema[id_col].dataType
-    return out.select(F.col("page_id").cast(id_type).alias(id_col), "title", "container", "content_text", "blocks")
+    out = out.select(F.col("page_id").cast(id_type).alias(id_col), "title", "container", "content_text", "blocks")
+    return out.dropDuplicates([id_col]) if dedupe else out
 
 
 def emphasis_blocks(facts: DataFrame, id_col: str = "url") -> DataFrame:
@@ -112,16 +124,18 @@ def crawl_health(crawl: DataFrame) -> DataFrame:
     Repeated log rows (same ``fetch_id``) count once.  A page is truncated when
     a successful fetch's HTML does not end with ``</html>``.
     """
-    from wirebell.functions.time import kst_date
-    rows = crawl.select("fetch_id", "host", "fetched_at", "status", "html").dropDuplicates(["fetch_id"])
     status = F.col("status")
     ok = (status == 200) & F.col("html").isNotNull()
-    truncated = ok & ~F.rtrim(F.col("html")).endswith("</html>")
+    # derive what is needed from the body first, so no page body is shuffled
+    rows = crawl.select(
+        "fetch_id", "host", "fetched_at", "status", ok.alias("ok"),
+        (ok & ~F.rtrim(F.col("html")).endswith("</html>")).alias("truncated"),
+        F.when(ok, F.octet_length("html")).alias("page_bytes")).dropDuplicates(["fetch_id"])
     return (rows.groupBy("host", kst_date(F.col("fetched_at")).alias("fetch_date"))
             .agg(F.count("*").alias("n_fetches"),
-                 F.count(F.when(ok, 1)).alias("n_ok"),
+                 F.count(F.when(F.col("ok"), 1)).alias("n_ok"),
                  F.count(F.when(status == 404, 1)).alias("n_not_found"),
                  F.count(F.when((status >= 500) & (status <= 599), 1)).alias("n_server_error"),
                  F.count(F.when(status.isNull(), 1)).alias("n_timeout"),
-                 F.count(F.when(truncated, 1)).alias("n_truncated"),
-                 F.max(F.when(ok, F.octet_length("html"))).alias("max_page_bytes")))
+                 F.count(F.when(F.col("truncated"), 1)).alias("n_truncated"),
+                 F.max("page_bytes").alias("max_page_bytes")))

@@ -71,9 +71,8 @@ def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEY
     # scan every successful fetch of a requested search page; that set does not
     # depend on the as-of match, so the match is computed only once
     search_urls = reqs.select(F.col("search_url").alias("url")).distinct()
-    pages = (page_ops.ok_fetches(crawl).join(search_urls, "url", "left_semi")
-             .select("fetch_id", "html").dropDuplicates(["fetch_id"]))
-    anchors = keyword_anchors(page_ops.extract_anchors(pages, "fetch_id"), keyword).select(
+    pages = page_ops.ok_fetches(crawl).join(search_urls, "url", "left_semi").select("fetch_id", "html")
+    anchors = keyword_anchors(page_ops.extract_anchors(pages, "fetch_id", dedupe=True), keyword).select(
         F.col("fetch_id").alias("a_fetch_id"), F.col("pos").alias("a_pos"),
         F.col("href").alias("a_href"), F.col("text").alias("a_text"))
     cond = (F.col("search_fetch_id") == F.col("a_fetch_id")) & F.col("a_text").contains(F.col("date_label"))
@@ -171,7 +170,7 @@ def page_pairs(tokens: DataFrame, id_col: str = "url") -> DataFrame:
 
 def fetch_pairs(crawl: DataFrame, fetch_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Scan the given fetches once: ``(facts by fetch_id, pairs by fetch_id)``."""
-    facts = page_ops.article_facts(page_ops.fetch_html(crawl, fetch_ids), "fetch_id")
+    facts = page_ops.article_facts(page_ops.fetch_html(crawl, fetch_ids), "fetch_id", dedupe=True)
     pairs = page_pairs(block_tokens(page_ops.emphasis_blocks(facts, "fetch_id"), "fetch_id"), "fetch_id")
     return facts, pairs
 

@@ -36,6 +36,8 @@ def build_session(app_name: str = "wirebell", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # pages can be large; keep Arrow batches to the Python workers small
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        # remove checkpoint files once the checkpointed data is no longer referenced
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
