@@ -36,15 +36,17 @@ def current_pages(crawl: DataFrame) -> DataFrame:
 
 
 def fetch_html(crawl: DataFrame, fetch_ids: DataFrame) -> DataFrame:
-    """``(fetch_id, html)`` of the given successful fetches.
+    """``(fetch_id, html)`` of the given successful fetches, one row per fetch.
 
-    Repeated log rows of a fetch are identical and are kept here: callers
-    deduplicate the (small) scan results by ``fetch_id`` instead, so page
-    bodies are never shuffled just to drop copies.  The id set is usually
-    small enough for AQE to broadcast the semi-join.
+    The semi-join keeps only the selected fetches (AQE broadcasts the id set
+    when it is small).  Dropping repeated log rows then hash-partitions the
+    selected pages by ``fetch_id``: only that subset of the crawl moves, and
+    the page scans that follow are spread evenly over tasks instead of
+    following the crawl's file layout.
     """
-    return ok_fetches(crawl).select("fetch_id", "html").join(fetch_ids.select("fetch_id").distinct(),
+    rows = ok_fetches(crawl).select("fetch_id", "html").join(fetch_ids.select("fetch_id").distinct(),
                                                             "fetch_id", "left_semi")
+    return rows.dropDuplicates(["fetch_id"])
 
 
 ANCHOR_SCHEMA = "page_id string, pos int, href string, text string"

@@ -64,6 +64,18 @@ def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.where((F.col("status") == 200) & F.col("html").isNotNull()).select("url", "html")
 
 
+def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
+    """Legacy JSON ledger files as ``ledger_dumps`` rows, one row per whole file.
+
+    ``dump_id`` is derived from the file name, so rereading the same files gives
+    the same ids; ``dumped_at`` is the file's modification time.
+    """
+    files = (spark.read.format("binaryFile").load(path)
+             .select(F.col("path").alias("file_name"), F.col("modificationTime").alias("dumped_at"),
+                     F.decode(F.col("content"), "UTF-8").alias("body")))
+    return files.select(F.xxhash64("file_name").alias("dump_id"), "file_name", "dumped_at", "body")
+
+
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "runs")
 
