@@ -4,14 +4,15 @@ Spark has no as-of join, and an equi-join on the key followed by a filter
 would pair every request with every fetch of the same URL.  This operator
 avoids both the pairs and the hot-key task:
 
-1. Left and right rows are unioned and bucketed by ``(key, day)``.  Inside a
+1. Left and right rows are unioned and bucketed by ``(key, hour)``.  Inside a
    bucket a running ``max`` over ``(time, side)`` gives each left row the best
-   right row of the same day.  A hot URL is spread over its days.
-2. For days without an earlier right row, the best right row of earlier days
-   comes from a per-key running ``max`` over one summary row per
-   ``(key, day)``; that table is bounded by keys times days.
-3. The two candidates are combined with ``coalesce``: an in-day match is
-   always later than any earlier day's.
+   right row of the same hour.  A hot URL is spread over its hours; a finer
+   ``bucket_micros`` splits it further.
+2. For buckets without an earlier right row, the best right row of earlier
+   buckets comes from a per-key running ``max`` over one summary row per
+   ``(key, bucket)``; per key that table is bounded by the buckets in the span.
+3. The two candidates are combined with ``coalesce``: an in-bucket match is
+   always later than any earlier bucket's.
 
 Right rows with a time equal to the left time count ("at or before").
 """
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MICROS = 86_400 * 1_000_000
+HOUR_MICROS = 3_600 * 1_000_000
 
 
 def _bucket(ts: Column, bucket_micros: int) -> Column:
@@ -30,7 +31,7 @@ def _bucket(ts: Column, bucket_micros: int) -> Column:
 
 def asof_latest(left: DataFrame, right: DataFrame, left_key: str, left_time: str,
                 right_key: str, right_time: str, right_order: list[str],
-                match_col: str = "match", bucket_micros: int = DAY_MICROS) -> DataFrame:
+                match_col: str = "match", bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Left rows plus ``match``: the greatest ``struct(*right_order)`` among right
     rows with the same key and ``right_time <= left_time`` (null if none).
 
