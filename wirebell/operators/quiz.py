@@ -52,11 +52,17 @@ def resolve_link(href: Column, base_url: Column) -> Column:
     return F.when(href.startswith("http"), href).otherwise(F.concat(base_url, href))
 
 
-def _fetch_log(crawl: DataFrame) -> DataFrame:
+def fetch_log(crawl: DataFrame) -> DataFrame:
+    """``(url, fetched_at, fetch_id)`` of every successful fetch.
+
+    Testing for a page body reads the body column, so a job that looks pages up
+    more than once should build this narrow log once and pass it along.
+    """
     return page_ops.ok_fetches(crawl).select("url", "fetched_at", "fetch_id")
 
 
-def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEYWORD) -> DataFrame:
+def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEYWORD,
+                  log: DataFrame | None = None) -> DataFrame:
     """Per request: the first matching link on the search page as of request time.
 
     Columns: request fields, ``date_label``, ``search_fetch_id``, ``pos``,
@@ -65,7 +71,8 @@ def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEY
     inside ``11월 5일``.
     """
     reqs = request_dates(distinct_requests(requests))
-    searched = asof_latest(reqs, _fetch_log(crawl), "search_url", "requested_at",
+    log = log if log is not None else fetch_log(crawl)
+    searched = asof_latest(reqs, log, "search_url", "requested_at",
                            "url", "fetched_at", ["fetched_at", "fetch_id"], "search")
     searched = searched.withColumn("search_fetch_id", F.col("search.fetch_id")).drop("search")
     # scan every successful fetch of a requested search page; that set does not
@@ -90,7 +97,7 @@ def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEY
         reason.alias("reason"))
 
 
-def request_articles(links: DataFrame, crawl: DataFrame) -> DataFrame:
+def request_articles(links: DataFrame, crawl: DataFrame, log: DataFrame | None = None) -> DataFrame:
     """Requests whose link has an article fetch at or before request time.
 
     Adds ``url`` (the link), ``fetch_id`` and ``fetched_at`` of the latest such
@@ -99,7 +106,7 @@ def request_articles(links: DataFrame, crawl: DataFrame) -> DataFrame:
     links are expensive to recompute.
     """
     ok = links.where(F.col("reason") == "ok")
-    found = asof_latest(ok, _fetch_log(crawl), "link_url", "requested_at",
+    found = asof_latest(ok, log if log is not None else fetch_log(crawl), "link_url", "requested_at",
                         "url", "fetched_at", ["fetched_at", "fetch_id"], "article")
     return (found.where(F.col("article").isNotNull())
             .withColumn("url", F.col("link_url"))

@@ -82,10 +82,13 @@ def resolved_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checkpoint_root(spark)
     crawl = tables.read_crawl(spark, tables_dir)
+    # one scan of the crawl builds the narrow log of successful fetches that
+    # both lookups (search page, then article) use
+    log = quiz.fetch_log(crawl).checkpoint(eager=True)
     # the as-of join reads its left side in two branches; a stored copy keeps
     # the page scan behind the links from running twice
-    links = quiz.request_links(tables.read_requests(spark, tables_dir), crawl).checkpoint(eager=True)
-    return quiz.request_articles(links, crawl).checkpoint(eager=True)
+    links = quiz.request_links(tables.read_requests(spark, tables_dir), crawl, log=log).checkpoint(eager=True)
+    return quiz.request_articles(links, crawl, log=log).checkpoint(eager=True)
 
 
 def _articles(spark, tables_dir):

@@ -32,11 +32,13 @@ from wirebell.streaming.common import read_stream, run_available
 def stream_quiz(spark: SparkSession, source: str, crawl: DataFrame, receipts: DataFrame,
                 outbox_path: str, ledger_path: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     checkpoint_root(spark)
+    # the crawl is static: its narrow log of successful fetches is built once
+    log = quiz.fetch_log(crawl).checkpoint(eager=True)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         arrivals = df.withColumn("stream_pos", F.monotonically_increasing_id())
-        links = quiz.request_links(arrivals, crawl).checkpoint(eager=True)
-        articles = quiz.request_articles(links, crawl).checkpoint(eager=True)
+        links = quiz.request_links(arrivals, crawl, log=log).checkpoint(eager=True)
+        articles = quiz.request_articles(links, crawl, log=log).checkpoint(eager=True)
         ledger = read_or_empty(spark, ledger_path, schemas.LEDGER).select("url")
         queued = read_outbox(spark, outbox_path).select(F.col("message_id").alias("url"))
         fresh = articles.join(ledger.unionByName(queued).distinct(), "url", "left_anti")
