@@ -141,3 +141,12 @@ def test_digest_with_pairs(spark):
                                   "fetch_id long, pair_no int, title string, answer string")
     row = quiz.quiz_digest(unseen, facts, pairs).collect()[0]
     assert row["content"].endswith("**1. 하나**\n└ 가\n\n**2. 둘**\n└ 나\n\n")
+
+
+def test_truncated_page_drops_the_cut_tag(spark):
+    # made-up page cut off inside a tag, as a truncated fetch would be
+    html = '<html><body><h1>제목</h1><article><p>본문 a < b</p><p>끝<di'
+    row = page_ops.article_facts(pages_df(spark, [("u", html)]), "url").collect()[0]
+    assert row["title"] == "제목"
+    assert row["container"] == "article"
+    assert row["content_text"] == "본문 a < b끝"

@@ -101,6 +101,7 @@ _TOKEN = re.compile(
     r"|<(?P<end>/)?(?P<tag>[A-Za-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>",
     re.S)
+_PARTIAL_TAG = re.compile(r"<[A-Za-z/!?]")
 _ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in ("script", "style", "xmp", "iframe",
                                                                "noembed", "noframes", "textarea", "title")}
@@ -270,7 +271,13 @@ class PageScanner:
         while pos < n:
             m = _TOKEN.search(html, pos)
             if m is None:
-                self.handle_data(unescape(html[pos:]))
+                rest = html[pos:]
+                # a tag cut off by the end of the page is dropped, not read as text
+                cut = _PARTIAL_TAG.search(rest)
+                if cut is not None:
+                    rest = rest[:cut.start()]
+                if rest:
+                    self.handle_data(unescape(rest))
                 break
             if m.start() > pos:
                 self.handle_data(unescape(html[pos:m.start()]))
