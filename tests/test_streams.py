@@ -59,7 +59,17 @@ def test_replayed_batch_adds_nothing(spark, work):
 def test_receipts_stream_out_of_order_equals_batch(spark, work):
     tables_dir = data_dir("odd")
     src = split_table(tables.table_path(tables_dir, "receipts"), f"{work}/src", 5)
-    ingest.stream_receipts(spark, src, f"{work}/t", f"{work}/ck")
+    # stop after two files, then resume from the checkpoint with all five
+    live = f"{work}/live"
+    os.makedirs(live)
+    names = sorted(os.listdir(src))
+    for name in names[:2]:
+        os.link(os.path.join(src, name), os.path.join(live, name))
+    ingest.stream_receipts(spark, live, f"{work}/t", f"{work}/ck")
+    for name in names[2:]:
+        os.link(os.path.join(src, name), os.path.join(live, name))
+    ingest.stream_receipts(spark, live, f"{work}/t", f"{work}/ck")
+    ingest.stream_receipts(spark, live, f"{work}/t", f"{work}/ck")
     want = delivery.delivery_status(tables.read_receipts(spark, tables_dir))
     assert spark_rows(ingest.delivery_status_table(spark, f"{work}/t")) == spark_rows(want)
 

@@ -51,13 +51,28 @@ def current_pages_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_receipts(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
-    """Fold send receipts into mergeable per-message status parts at ``table``."""
+    """Keep per-message delivery status in the stream's state store.
+
+    The running status per message (attempts, failures, last attempt,
+    delivered) is a streaming aggregation whose state Spark checkpoints.  In
+    update mode each micro-batch emits only the messages it changed, and those
+    rows are stored under the batch id.
+    """
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(delivery.status_parts(df), table, batch_id)
+        write_batch(df, table, batch_id)
 
-    run_available(read_stream(spark, source, schemas.RECEIPTS, files_per_trigger), batch, checkpoint)
+    receipts = read_stream(spark, source, schemas.RECEIPTS, files_per_trigger)
+    status = delivery.status_parts(receipts)
+    query = (status.writeStream.outputMode("update").foreachBatch(batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def delivery_status_table(spark: SparkSession, table: str) -> DataFrame:
-    parts = read_batches(spark, table, schemas.STATUS_PARTS).drop("batch_id")
-    return delivery.finish_status(delivery.merge_status_parts(parts))
+    """Current status per message: its row from the latest batch that changed it."""
+    rows = read_batches(spark, table, schemas.STATUS_PARTS)
+    latest = rows.groupBy("message_id").agg(
+        F.max_by(F.struct("n_attempts", "n_failed", "last", "delivered"), "batch_id").alias("s"))
+    return delivery.finish_status(latest.select("message_id", "s.*"))
