@@ -9,25 +9,26 @@ from wirebell.operators import pages as page_ops
 from wirebell.operators import quiz
 from wirebell.operators.screen import match_line
 
+# made-up quiz blocks for the test
 PAIR_CASES = {
-    "K1": ("<strong>과일 퀴즈</strong><strong>정답 - 사과</strong>", [("과일 퀴즈", "사과")]),
-    "K2": ("<strong>과일 퀴즈<br />정답: 사과, 배</strong>", [("과일 퀴즈", "사과, 배")]),
-    "K3": ("<strong>첫 문제</strong><strong>둘째 문제</strong><strong>정답: 가</strong>", [("둘째 문제", "가")]),
-    "K4": ("<strong>첫 문제<br>정답: 가<br>정답: 나</strong>", [("첫 문제", "가")]),
-    "K5": ("<strong>첫 문제<br>정답 -<br>정답: 나</strong>", [("첫 문제", "나")]),
-    "K6": ("<strong>첫 문제</strong><strong>■ 안내문</strong><strong>토스 소식</strong>"
+    "separate_blocks": ("<strong>과일 퀴즈</strong><strong>정답 - 사과</strong>", [("과일 퀴즈", "사과")]),
+    "br_split_block": ("<strong>과일 퀴즈<br />정답: 사과, 배</strong>", [("과일 퀴즈", "사과, 배")]),
+    "later_title_wins": ("<strong>첫 문제</strong><strong>둘째 문제</strong><strong>정답: 가</strong>", [("둘째 문제", "가")]),
+    "title_used_once": ("<strong>첫 문제<br>정답: 가<br>정답: 나</strong>", [("첫 문제", "가")]),
+    "empty_answer_keeps_title": ("<strong>첫 문제<br>정답 -<br>정답: 나</strong>", [("첫 문제", "나")]),
+    "noise_blocks_skipped": ("<strong>첫 문제</strong><strong>■ 안내문</strong><strong>토스 소식</strong>"
            "<strong>bnt뉴스 기자</strong><strong>가나</strong><strong>정답: 가</strong>", [("첫 문제", "가")]),
-    "K7": ("<strong>정답: 가</strong>", []),
-    "K8": ("<strong>첫 문제<br>오늘의 정답 - 가 정답: 나</strong>", [("첫 문제", "오늘의 가 정답: 나")]),
-    "K9": ("<strong>첫 문제</strong><strong>정답 : 가</strong><strong>정답-나</strong>", []),
-    "K10": ("<strong>첫 줄<br>둘째 줄</strong><strong>정답: 가</strong>", [("첫 줄둘째 줄", "가")]),
-    "K11": ("<strong>A&amp;B 퀴즈</strong><strong>정답: C&amp;D</strong>", [("A&B 퀴즈", "C&amp;D")]),
-    "K12": ("<strong>😀😀</strong><strong>정답: 가</strong>", [("😀😀", "가")]),
-    "K13": ("<b>첫 문제</b><b>정답: 가</b>", []),
+    "answer_without_title": ("<strong>정답: 가</strong>", []),
+    "text_before_marker_kept": ("<strong>첫 문제<br>오늘의 정답 - 가 정답: 나</strong>", [("첫 문제", "오늘의 가 정답: 나")]),
+    "near_miss_markers": ("<strong>첫 문제</strong><strong>정답 : 가</strong><strong>정답-나</strong>", []),
+    "br_in_plain_block": ("<strong>첫 줄<br>둘째 줄</strong><strong>정답: 가</strong>", [("첫 줄둘째 줄", "가")]),
+    "entities_per_form": ("<strong>A&amp;B 퀴즈</strong><strong>정답: C&amp;D</strong>", [("A&B 퀴즈", "C&amp;D")]),
+    "emoji_title": ("<strong>😀😀</strong><strong>정답: 가</strong>", [("😀😀", "가")]),
+    "bold_is_not_strong": ("<b>첫 문제</b><b>정답: 가</b>", []),
     # NBSP and tab padding around a non-marker title are trimmed
-    "K14": ("<strong>\u00a0\t셋째 문제\u00a0</strong><strong>정답: 다</strong>", [("셋째 문제", "다")]),
+    "nbsp_and_tab_padding": ("<strong>\u00a0\t셋째 문제\u00a0</strong><strong>정답: 다</strong>", [("셋째 문제", "다")]),
     # an empty answer leaves the pending title for the next answer
-    "K15": ("<strong>넷째 문제</strong><strong>정답: </strong><strong>정답: 라</strong>", [("넷째 문제", "라")]),
+    "empty_answer_block": ("<strong>넷째 문제</strong><strong>정답: </strong><strong>정답: 라</strong>", [("넷째 문제", "라")]),
 }
 
 

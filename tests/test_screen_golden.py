@@ -43,43 +43,43 @@ def set_price(rows, idx, p):
     return rows
 
 
-def g2():
+def cross_at_age_5():
     return set_price(base(), range(74, 80), 55.0)
 
 
 def case(name):
     rows = base()
-    if name == "G1":
+    if name == "base":
         return rows, True
-    if name == "G2":
-        return g2(), True
-    if name == "G3":
+    if name == "cross_at_age_5":
+        return cross_at_age_5(), True
+    if name == "cross_at_age_6":
         return set_price(rows, range(73, 80), 55.0), False
-    if name == "G4":
+    if name == "exactly_78_bars":
         return rows[2:], True
-    if name == "G5":
+    if name == "only_77_bars":
         return rows[3:], False
-    if name == "G6":
+    if name == "peak_below_threshold":
         rows[40]["volume"] = 999_999
         return rows, False
-    if name == "G7":
+    if name == "mean_at_threshold":
         for r in rows:
             r["volume"] = 1_000_000
         return rows, False
-    if name == "G8":
+    if name == "close_at_cloud_bottom":
         return set_price(rows, [79], 75.0), False
-    if name == "G9":
+    if name == "equal_spans_at_lag_25":
         set_price(rows, range(0, 20), 100.0)
         return set_price(rows, [2], 200.0), False
-    if name == "G10":
+    if name == "incomplete_high_frame":
         rows[30]["high"] = None
         return rows, False
-    if name == "G11":
+    if name == "all_volumes_missing":
         for r in rows:
             r["volume"] = None
         return rows, True
-    if name == "G12":
-        rows = g2()
+    if name == "cross_at_age_5_close_missing":
+        rows = cross_at_age_5()
         rows[79]["close"] = None
         return rows, True
     raise KeyError(name)
@@ -96,7 +96,10 @@ def run_screen(spark, rows):
     return profile, screen.matches(profile, universe)
 
 
-@pytest.mark.parametrize("name", [f"G{i}" for i in range(1, 13)])
+@pytest.mark.parametrize("name", ["base", "cross_at_age_5", "cross_at_age_6", "exactly_78_bars", "only_77_bars",
+                                  "peak_below_threshold", "mean_at_threshold", "close_at_cloud_bottom",
+                                  "equal_spans_at_lag_25", "incomplete_high_frame", "all_volumes_missing",
+                                  "cross_at_age_5_close_missing"])
 def test_golden_screen(spark, name):
     rows, expected = case(name)
     _profile, found = run_screen(spark, rows)
