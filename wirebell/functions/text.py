@@ -1,8 +1,8 @@
 """String expressions with JavaScript-compatible semantics.
 
-The quiz digests were specified against JavaScript string behaviour: ``trim``
-removes every Unicode space separator plus BOM and line terminators, lengths
-count UTF-16 code units, and ``\\s`` in patterns means the same wide set.
+Quiz extraction follows web-page string conventions: trimming removes every
+Unicode space separator plus BOM and line terminators, lengths count UTF-16
+code units, and white space in patterns means the same wide set.
 Spark's ``trim`` only removes ASCII spaces and Java's ``\\s`` misses NBSP, so
 the set is spelled out here once.
 """

@@ -31,7 +31,7 @@ PRICE_COLS = ("open", "high", "low", "close")
 
 @dataclass(frozen=True)
 class IndicatorParams:
-    """Window lengths of the screen; defaults are the published screen's."""
+    """Window lengths of the screen; the defaults define the standard screen."""
 
     fast: int = 5            # fast moving average (bars)
     slow: int = 20           # slow moving average (bars)

@@ -1,7 +1,8 @@
 """The stock screen: tests over run profiles, the listed universe, digests.
 
-Tests are written as in the published screen, as rejections: a missing mean or
-peak volume does not reject, and a missing latest close does not reject.
+Tests are stated as rejections: a symbol passes unless a test rejects it, so a
+missing mean or peak volume does not reject, and a missing latest close does
+not reject.
 """
 
 from __future__ import annotations
