@@ -119,3 +119,21 @@ def test_registered_stream_jobs_equal_batch(spark):
     tables_dir = data_dir("odd")
     assert spark_rows(streams.bars_stream_ingest(spark, tables_dir)) == spark_rows(stock_plans.bars_ingest(spark, tables_dir))
     assert spark_rows(streams.crawl_stream_ingest(spark, tables_dir)) == spark_rows(quiz_plans.crawl_ingest(spark, tables_dir))
+
+
+def test_screen_stream_resumes_after_a_stop(spark, work):
+    tables_dir = data_dir("sf0.01")
+    src = split_table(tables.table_path(tables_dir, "bars"), f"{work}/src", 4)
+    live = f"{work}/live"
+    os.makedirs(live)
+    names = sorted(os.listdir(src))
+    runs = tables.read_runs(spark, tables_dir)
+    listings = tables.read_listings(spark, tables_dir)
+    for name in names[:1]:
+        os.link(os.path.join(src, name), os.path.join(live, name))
+    screen_stream.stream_screen(spark, live, runs, listings, f"{work}/bars", f"{work}/v", f"{work}/ck")
+    for name in names[1:]:
+        os.link(os.path.join(src, name), os.path.join(live, name))
+    screen_stream.stream_screen(spark, live, runs, listings, f"{work}/bars", f"{work}/v", f"{work}/ck")
+    got = screen_stream.screen_table(spark, f"{work}/v", listings)
+    assert spark_rows(got) == spark_rows(stock_plans.stock_screen(spark, tables_dir))
