@@ -81,3 +81,17 @@ def test_ledger_files_round_trip(spark, work):
     got = {r["url"]: (r["date_label"], r["raw_timestamp"]) for r in entries.collect()}
     assert got == {u: (v["date"], v["timestamp"]) for u, v in doc.items()}
     assert [r["file_name"].endswith("broken.json") for r in quarantine.collect()] == [True]
+
+
+LABELS = [f"{m}월 {d}일" for m in range(1, 13) for d in range(1, 32)]
+TEXT = st.lists(st.sampled_from(["1", "2", "0", "5", "11", "월", "일", " ", "\xa0", "정답 "]), max_size=14).map("".join)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(TEXT, min_size=1, max_size=20))
+def test_contained_labels_equal_substring_matches(spark, texts):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: set(r["l"]) for r in df.select("i", quiz.contained_labels(F.col("t")).alias("l")).collect()}
+    for i, t in enumerate(texts):
+        assert {lab for lab in got[i] if lab in LABELS} == {lab for lab in LABELS if lab in t}

@@ -52,6 +52,29 @@ def resolve_link(href: Column, base_url: Column) -> Column:
     return F.when(href.startswith("http"), href).otherwise(F.concat(base_url, href))
 
 
+# a month-day run in link text; any label "M월 d일" inside the text lies in one
+LABEL_RUN = r"([0-9]+)월 ([0-9]+)일"
+
+
+def contained_labels(text: Column) -> Column:
+    """Every month-day label that occurs in ``text`` as a substring.
+
+    A label ``M월 d일`` occurs exactly where a run ``<digits>월 <digits>일``
+    ends with it: the day is the run's whole day number and ``M`` is a suffix
+    of its month digits, so ``11월 5일`` contains both ``11월 5일`` and
+    ``1월 5일``.
+    """
+    runs = F.regexp_extract_all(text, F.lit(LABEL_RUN), 0)
+
+    def labels_of(run):
+        month = F.regexp_extract(run, r"^([0-9]+)월", 1)
+        day = F.regexp_extract(run, r" ([0-9]+)일$", 1)
+        return F.transform(F.sequence(F.lit(1), F.length(month)),
+                           lambda k: F.concat(F.substring(month, -k, k), F.lit("월 "), day, F.lit("일")))
+
+    return F.array_distinct(F.flatten(F.transform(runs, labels_of)))
+
+
 def fetch_log(crawl: DataFrame) -> DataFrame:
     """``(url, fetched_at, fetch_id)`` of every successful fetch.
 
@@ -68,7 +91,8 @@ def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEY
     Columns: request fields, ``date_label``, ``search_fetch_id``, ``pos``,
     ``href``, ``text``, ``link_url`` and ``reason`` (``ok``, ``no_search_page``
     or ``no_link``).  Labels match by substring, so ``1월 5일`` also matches
-    inside ``11월 5일``.
+    inside ``11월 5일``; the match is an equi-join on the labels each anchor
+    contains (``contained_labels``).
     """
     reqs = request_dates(distinct_requests(requests))
     log = log if log is not None else fetch_log(crawl)
@@ -80,10 +104,13 @@ def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEY
     search_urls = reqs.select(F.col("search_url").alias("url")).distinct()
     pages = (page_ops.ok_fetches(crawl).join(search_urls, "url", "left_semi")
              .select("fetch_id", "html").dropDuplicates(["fetch_id"]))
+    # each keyword anchor once per label it contains, so a request meets only
+    # the anchors that carry its label (an equi-join, not all anchors of the page)
     anchors = keyword_anchors(page_ops.extract_anchors(pages, "fetch_id"), keyword).select(
         F.col("fetch_id").alias("a_fetch_id"), F.col("pos").alias("a_pos"),
-        F.col("href").alias("a_href"), F.col("text").alias("a_text"))
-    cond = (F.col("search_fetch_id") == F.col("a_fetch_id")) & F.col("a_text").contains(F.col("date_label"))
+        F.col("href").alias("a_href"), F.col("text").alias("a_text"),
+        F.explode(contained_labels(F.col("text"))).alias("a_label"))
+    cond = (F.col("search_fetch_id") == F.col("a_fetch_id")) & (F.col("date_label") == F.col("a_label"))
     cand = searched.join(anchors, cond, "left")
     first = F.min(F.when(F.col("a_pos").isNotNull(), F.struct("a_pos", "a_href", "a_text"))).alias("first")
     keep = [c for c in searched.columns if c != "request_id"]
