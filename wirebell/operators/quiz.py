@@ -84,10 +84,27 @@ def fetch_log(crawl: DataFrame) -> DataFrame:
     return page_ops.ok_fetches(crawl).select("url", "fetched_at", "fetch_id")
 
 
+def fetch_log_with_search_pages(crawl: DataFrame, requests: DataFrame) -> DataFrame:
+    """One scan of the crawl: every successful fetch, with its body only for search pages.
+
+    Columns ``url``, ``fetched_at``, ``fetch_id`` and ``search_html`` (null
+    unless the URL is some request's search page).  Stored once, it serves as
+    the fetch log of both lookups and as the source of the search pages, so
+    the page bodies of the crawl are read once for both.
+    """
+    search_urls = requests.select(F.col("search_url").alias("url")).distinct().withColumn("_search", F.lit(True))
+    return (page_ops.ok_fetches(crawl).select("url", "fetched_at", "fetch_id", "html")
+            .join(search_urls, "url", "left")
+            .select("url", "fetched_at", "fetch_id", F.when(F.col("_search"), F.col("html")).alias("search_html")))
+
+
 def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEYWORD,
-                  log: DataFrame | None = None) -> DataFrame:
+                  log: DataFrame | None = None, search_pages: DataFrame | None = None) -> DataFrame:
     """Per request: the first matching link on the search page as of request time.
 
+    ``log`` and ``search_pages`` (``fetch_id``, ``html``) may be passed in when
+    they were built once already (see ``fetch_log_with_search_pages``).
+
     Columns: request fields, ``date_label``, ``search_fetch_id``, ``pos``,
     ``href``, ``text``, ``link_url`` and ``reason`` (``ok``, ``no_search_page``
     or ``no_link``).  Labels match by substring, so ``1월 5일`` also matches
@@ -101,9 +118,11 @@ def request_links(requests: DataFrame, crawl: DataFrame, keyword: str = QUIZ_KEY
     searched = searched.withColumn("search_fetch_id", F.col("search.fetch_id")).drop("search")
     # scan every successful fetch of a requested search page; that set does not
     # depend on the as-of match, so the match is computed only once
-    search_urls = reqs.select(F.col("search_url").alias("url")).distinct()
-    pages = (page_ops.ok_fetches(crawl).join(search_urls, "url", "left_semi")
-             .select("fetch_id", "html").dropDuplicates(["fetch_id"]))
+    if search_pages is None:
+        search_urls = reqs.select(F.col("search_url").alias("url")).distinct()
+        search_pages = (page_ops.ok_fetches(crawl).join(search_urls, "url", "left_semi")
+                        .select("fetch_id", "html"))
+    pages = search_pages.select("fetch_id", "html").dropDuplicates(["fetch_id"])
     # each keyword anchor once per label it contains, so a request meets only
     # the anchors that carry its label (an equi-join, not all anchors of the page)
     anchors = keyword_anchors(page_ops.extract_anchors(pages, "fetch_id"), keyword).select(

@@ -82,12 +82,16 @@ def resolved_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checkpoint_root(spark)
     crawl = tables.read_crawl(spark, tables_dir)
-    # one scan of the crawl builds the narrow log of successful fetches that
-    # both lookups (search page, then article) use
-    log = quiz.fetch_log(crawl).checkpoint(eager=True)
+    requests = tables.read_requests(spark, tables_dir)
+    # one scan of the crawl stores the narrow log of successful fetches, which
+    # both lookups (search page, then article) use, with the bodies of the
+    # requested search pages only
+    scanned = quiz.fetch_log_with_search_pages(crawl, requests).checkpoint(eager=True)
+    log = scanned.select("url", "fetched_at", "fetch_id")
+    search_pages = scanned.where(F.col("search_html").isNotNull()).select("fetch_id", F.col("search_html").alias("html"))
     # the as-of join reads its left side in two branches; a stored copy keeps
     # the page scan behind the links from running twice
-    links = quiz.request_links(tables.read_requests(spark, tables_dir), crawl, log=log).checkpoint(eager=True)
+    links = quiz.request_links(requests, crawl, log=log, search_pages=search_pages).checkpoint(eager=True)
     return quiz.request_articles(links, crawl, log=log).checkpoint(eager=True)
 
 
