@@ -12,18 +12,22 @@ from wirebell.sources.schemas import LEDGER
 
 
 def acknowledged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages with a successful send attempt under their topic's rule, with the first success time."""
     return delivery.acknowledged_messages(tables.read_receipts(spark, tables_dir))
 
 
 def delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: attempts, failures, the last attempt's time and status, and whether it was delivered."""
     return delivery.delivery_status(tables.read_receipts(spark, tables_dir))
 
 
 def failed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retry queue: messages none of whose send attempts succeeded."""
     return delivery.failed_deliveries(tables.read_receipts(spark, tables_dir))
 
 
 def ledger_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current ledger entry per article URL, with the number of records."""
     return delivery.ledger_latest(tables.read_ledger(spark, tables_dir))
 
 

@@ -14,6 +14,7 @@ from wirebell.sources.sinks import append_new, read_or_empty
 
 
 def current_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current page per URL: its latest successful fetch."""
     return page_ops.current_pages(tables.read_crawl(spark, tables_dir))
 
 
@@ -25,11 +26,13 @@ def crawl_ingest(spark: SparkSession, tables_dir: str, target: str | None = None
 
 
 def extract_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link anchor of every current page in document order, with href and visible text."""
     pages = current_pages(spark, tables_dir)
     return page_ops.extract_anchors(pages, "url").select(F.col("url").alias("page_url"), "pos", "href", "text")
 
 
 def keyword_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchors whose text holds the quiz keyword and whose href is present and non-empty."""
     return quiz.keyword_anchors(extract_anchors(spark, tables_dir))
 
 
@@ -38,26 +41,32 @@ def _facts(spark, tables_dir):
 
 
 def article_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current page's article title: the first heading's text, else the document title."""
     return _facts(spark, tables_dir).select("url", "title")
 
 
 def article_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current page's article container (or body) and its text."""
     return _facts(spark, tables_dir).select("url", "container", "content_text")
 
 
 def emphasis_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every <strong> block inside each current page's article container, with its text and marker flag."""
     return page_ops.emphasis_blocks(_facts(spark, tables_dir), "url").select("url", "pos", "text", "has_marker")
 
 
 def block_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks split into parts and classified as quiz titles or answers; other parts are dropped."""
     return quiz.block_tokens(page_ops.emphasis_blocks(_facts(spark, tables_dir), "url"), "url")
 
 
 def page_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title/answer pairs of each current page, numbered from 1 in page order."""
     return quiz.page_pairs(block_tokens(spark, tables_dir), "url")
 
 
 def request_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's target date (its date argument, or its own date in Korea) and month-day label."""
     reqs = quiz.request_dates(quiz.distinct_requests(tables.read_requests(spark, tables_dir)))
     return reqs.select("request_id", "target_date", "date_label", "fallback")
 
@@ -67,10 +76,12 @@ def _links(spark, tables_dir):
 
 
 def request_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's chosen article link on its search page as of request time, with the reason when none."""
     return _links(spark, tables_dir).select("request_id", "date_label", "link_url", "reason")
 
 
 def ambiguous_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose link matched the date label only inside a longer label (1월 5일 inside 11월 5일)."""
     return quiz.ambiguous_links(_links(spark, tables_dir))
 
 
@@ -100,6 +111,7 @@ def _articles(spark, tables_dir):
 
 
 def request_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose link has an article fetch at or before request time, with that fetch."""
     return _articles(spark, tables_dir).select("request_id", "date_label", "url", "fetch_id", "fetched_at")
 
 
@@ -117,6 +129,7 @@ def _unseen(spark, tables_dir):
 
 
 def unseen_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles not yet in the ledger, one request per URL (the earliest)."""
     return _unseen(spark, tables_dir)
 
 
@@ -127,6 +140,7 @@ def _digests(spark, tables_dir, unseen=None):
 
 
 def quiz_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rendered message per unseen article: title, link, date heading and numbered pairs."""
     return _digests(spark, tables_dir)
 
 

@@ -14,10 +14,12 @@ from wirebell.sources import tables
 
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bar deliveries reduced to one clean bar per (code, trade_date): the newest delivery, NaN prices as null."""
     return bar_ops.clean_bars(tables.read_bars(spark, tables_dir))
 
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-bar indicators over each code's whole clean history (see ``operators.bars.bar_features``)."""
     return bar_ops.bar_features(clean_bars(spark, tables_dir))
 
 
@@ -33,50 +35,62 @@ def bars_ingest(spark: SparkSession, tables_dir: str, target: str | None = None)
 
 
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5- and 20-bar simple moving averages of close for every clean bar; null until the frame is complete."""
     return bar_ops.moving_averages(features(spark, tables_dir))
 
 
 def golden_crosses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars where the 5-bar average rises above the 20-bar average after being at or below it on the previous bar."""
     return bar_ops.golden_crosses(features(spark, tables_dir))
 
 
 def ichimoku_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion line, base line and the two unshifted leading spans for every clean bar."""
     return bar_ops.ichimoku_lines(features(spark, tables_dir))
 
 
 def displaced_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cloud over every clean bar: the two leading spans of the bar 25 bars earlier."""
     return bar_ops.displaced_cloud(features(spark, tables_dir))
 
 
 def cloud_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cloud colour (bearish, bullish, flat) and the close's position (below, inside, above) for every clean bar."""
     return bar_ops.cloud_positions(features(spark, tables_dir))
 
 
 def indicator_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per code: its latest clean bar with averages, Ichimoku lines and the cloud over it."""
     return bar_ops.indicator_snapshot(features(spark, tables_dir))
 
 
 def bar_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean bar with each validation rule it breaks (missing or zero values, inverted ranges), and late deliveries."""
     return bar_ops.bar_anomalies(clean_bars(spark, tables_dir))
 
 
 def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code: market trading days missing between its first and last bar, and the longest such run."""
     return bar_ops.bar_gaps(tables.read_bars(spark, tables_dir).select("code", "trade_date"))
 
 
 def market_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The screenable universe: KOSPI listings plus KOSDAQ listings, duplicates kept."""
     return listing_ops.market_universe(tables.read_listings(spark, tables_dir))
 
 
 def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes listed more than once, with their distinct markets and names."""
     return listing_ops.duplicate_listings(tables.read_listings(spark, tables_dir))
 
 
 def lookback_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run date's 122-day look-back bars of every code, numbered by age (0 is the latest)."""
     return lookback.lookback_bars(clean_bars(spark, tables_dir), tables.read_runs(spark, tables_dir))
 
 
 def last_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest 90 look-back bars per run date and code (all of them when fewer)."""
     return lookback.last_bars(clean_bars(spark, tables_dir), tables.read_runs(spark, tables_dir))
 
 
@@ -91,31 +105,38 @@ def run_profile(spark: SparkSession, tables_dir: str, runs: DataFrame | None = N
 
 
 def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and code: look-back bar count, and mean and peak volume over the latest 90 bars."""
     return run_profile(spark, tables_dir).select("as_of", "code", "n_bars", "avg_volume", "max_volume")
 
 
 def history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: codes with at least 78 clean bars in the look-back."""
     return run_profile(spark, tables_dir).where(screen.history_ok()).select("as_of", "code", "n_bars")
 
 
 def volume_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: codes whose mean volume is under one million while some bar reached one million."""
     return (run_profile(spark, tables_dir).where(screen.volume_ok())
             .select("as_of", "code", "avg_volume", "max_volume"))
 
 
 def recent_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and code: whether a golden cross landed on one of the latest six look-back bars."""
     return run_profile(spark, tables_dir).select("as_of", "code", "has_cross")
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and code: the latest look-back bar's date and close, and the cloud over it."""
     return run_profile(spark, tables_dir).select("as_of", "code", "last_date", "close", "cloud1", "cloud2")
 
 
 def bearish_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: codes whose current cloud is bearish (span 1 strictly below span 2)."""
     return run_profile(spark, tables_dir).where(screen.bearish_ok()).select("as_of", "code", "cloud1", "cloud2")
 
 
 def below_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: codes with a bearish cloud whose latest close is strictly below it (or missing)."""
     return (run_profile(spark, tables_dir).where(screen.bearish_ok() & screen.below_ok())
             .select("as_of", "code", "close", "cloud1", "cloud2"))
 
@@ -138,17 +159,20 @@ def screen_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: how many listed candidates survive each successive screen test."""
     universe = _universe(spark, tables_dir)
     runs = tables.read_runs(spark, tables_dir)
     return screen.funnel(run_profile(spark, tables_dir, runs=runs, universe=universe), universe, runs)
 
 
 def screen_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each screen match with the returns 1, 5 and 20 trading bars after its run date."""
     universe = _universe(spark, tables_dir)
     return screen.backtest(run_profile(spark, tables_dir, universe=universe), universe)
 
 
 def screen_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rendered digest per run date: the match lines, count and run time, or a no-match message."""
     return screen.screen_digest(stock_screen(spark, tables_dir), tables.read_runs(spark, tables_dir))
 
 

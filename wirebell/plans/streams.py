@@ -23,24 +23,28 @@ def _work(spark, name, work_dir):
 
 
 def bars_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bar deliveries as a stream, upserted into the clean bars table; returns the table."""
     work = _work(spark, "bars_stream", work_dir)
     ingest.stream_bars(spark, tables.table_path(tables_dir, "bars"), f"{work}/clean_bars", f"{work}/checkpoint")
     return ingest.clean_bars_table(spark, f"{work}/clean_bars")
 
 
 def crawl_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The crawl log as a stream, upserting newer successful fetches into the current-page table."""
     work = _work(spark, "crawl_stream", work_dir)
     ingest.stream_pages(spark, tables.table_path(tables_dir, "crawl"), f"{work}/pages", f"{work}/checkpoint")
     return ingest.current_pages_table(spark, f"{work}/pages")
 
 
 def receipts_stream_status(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Send receipts as a stream, keeping per-message delivery status current."""
     work = _work(spark, "receipts_stream", work_dir)
     ingest.stream_receipts(spark, tables.table_path(tables_dir, "receipts"), f"{work}/status", f"{work}/checkpoint")
     return ingest.delivery_status_table(spark, f"{work}/status")
 
 
 def screen_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bar deliveries as a stream, re-screening the run dates each batch can change; returns the screen."""
     work = _work(spark, "screen_stream", work_dir)
     runs = tables.read_runs(spark, tables_dir)
     listings = tables.read_listings(spark, tables_dir)
@@ -50,6 +54,7 @@ def screen_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = N
 
 
 def quiz_stream_notify(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Quiz requests as a stream: queue each new article once, record acknowledged sends; returns the quiz outbox."""
     work = _work(spark, "quiz_stream", work_dir)
     ledger_path = f"{work}/ledger"
     if read_or_empty(spark, ledger_path, LEDGER).isEmpty():
