@@ -1,4 +1,4 @@
-"""Extraction jobs against plain-Python brute force over the sf0.01 crawl.
+"""Extraction jobs against plain-Python brute force over the sf0.01 and odd crawls.
 
 The brute force is written independently of the jobs: regular expressions for
 anchors on well-formed pages, a linear scan for "latest fetch at or before",
@@ -31,17 +31,22 @@ def regex_anchors(page):
     return out
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def crawl():
-    df = pd.read_parquet(f"{data_dir('sf0.01')}/crawl.parquet")
+def crawl(sf):
+    df = pd.read_parquet(f"{data_dir(sf)}/crawl.parquet")
     return df[(df.status == 200) & df.html.notna()].drop_duplicates("fetch_id")
 
 
-def test_anchors_match_regex_on_whole_pages(spark, crawl):
+def test_anchors_match_regex_on_whole_pages(spark, crawl, sf):
     latest = crawl.sort_values(["fetched_at", "fetch_id"]).groupby("url").tail(1)
     whole = latest[latest.html.str.rstrip().str.endswith("</html>") & ~latest.html.str.contains("<a[^>]*<a", regex=True)]
     want = {(u, i, h, t) for u, page in zip(whole.url, whole.html) for i, (h, t) in enumerate(regex_anchors(page))}
-    got_df = quiz_plans.extract_anchors(spark, data_dir("sf0.01"))
+    got_df = quiz_plans.extract_anchors(spark, data_dir(sf))
     urls = set(whole.url)
     got = {(r["page_url"], r["pos"], r["href"], r["text"]) for r in got_df.collect() if r["page_url"] in urls}
     assert got == want
@@ -69,8 +74,8 @@ def latest_at_or_before(fetches, url, ts):
     return best
 
 
-def test_request_links_and_articles_match_linear_scan(spark, crawl):
-    reqs = pd.read_parquet(f"{data_dir('sf0.01')}/requests.parquet").drop_duplicates("request_id")
+def test_request_links_and_articles_match_linear_scan(spark, crawl, sf):
+    reqs = pd.read_parquet(f"{data_dir(sf)}/requests.parquet").drop_duplicates("request_id")
     fetches = {}
     for u, fa, fid, page in zip(crawl.url, crawl.fetched_at, crawl.fetch_id, crawl.html):
         fetches.setdefault(u, []).append((fa, fid, page))
@@ -93,10 +98,10 @@ def test_request_links_and_articles_match_linear_scan(spark, crawl):
             if art is not None:
                 want_articles[r.request_id] = (label, link, art[1])
     got = {r["request_id"]: (r["date_label"], r["link_url"], r["reason"])
-           for r in quiz_plans.request_links(spark, data_dir("sf0.01")).collect()}
+           for r in quiz_plans.request_links(spark, data_dir(sf)).collect()}
     assert got == want_links
     got_a = {r["request_id"]: (r["date_label"], r["url"], r["fetch_id"])
-             for r in quiz_plans.request_articles(spark, data_dir("sf0.01")).collect()}
+             for r in quiz_plans.request_articles(spark, data_dir(sf)).collect()}
     assert got_a == want_articles
 
 
@@ -127,9 +132,9 @@ def fold_pairs(blocks):
     return pairs
 
 
-def test_page_pairs_equal_sequential_fold(spark):
+def test_page_pairs_equal_sequential_fold(spark, sf):
     from wirebell.operators import pages as page_ops
-    tables_dir = data_dir("sf0.01")
+    tables_dir = data_dir(sf)
     facts = page_ops.article_facts(quiz_plans.current_pages(spark, tables_dir), "url")
     blocks = {}
     for r in page_ops.emphasis_blocks(facts, "url").collect():
