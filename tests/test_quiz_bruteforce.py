@@ -1,4 +1,4 @@
-"""Extraction jobs against plain-Python brute force over the sf0.01 and odd crawls.
+"""Extraction jobs against plain-Python brute force over the crawl at sf0.01, sf0.1 and the odd tables.
 
 The brute force is written independently of the jobs: regular expressions for
 anchors on well-formed pages, a linear scan for "latest fetch at or before",
@@ -31,7 +31,7 @@ def regex_anchors(page):
     return out
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def sf(request):
     return request.param
 
