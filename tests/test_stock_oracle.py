@@ -40,6 +40,11 @@ def test_matches_reference_sql(spark, sf, name, sql):
     assert_same(getattr(stock, name)(spark, tables_dir), duck(sql, tables_dir))
 
 
-def test_screen_at_sf01_matches_reference_sql(spark):
+SF01_CASES = [c for c in CASES if c[0] in ("stock_screen", "screen_history", "screen_funnel", "screen_backtest",
+                                         "volume_profile", "latest_snapshot", "bar_gaps")]
+
+
+@pytest.mark.parametrize("name,sql", SF01_CASES, ids=[c[0] for c in SF01_CASES])
+def test_screen_jobs_at_sf01_match_reference_sql(spark, name, sql):
     tables_dir = data_dir("sf0.1")
-    assert_same(stock.stock_screen(spark, tables_dir), duck(stock_sql.STOCK_SCREEN_SQL, tables_dir))
+    assert_same(getattr(stock, name)(spark, tables_dir), duck(sql, tables_dir))
