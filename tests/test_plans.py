@@ -52,3 +52,11 @@ def test_page_scans_read_only_the_needed_columns(spark):
     read_schema = re.search(r"ReadSchema: (struct<[^\n]*>)", text).group(1)
     assert "content_type" not in read_schema and "host" not in read_schema
     assert "Python" not in plan_text(quiz_plans.crawl_health(spark, data_dir("sf0.01")))
+
+
+def test_screen_pushes_the_runs_span_into_the_bars_scan(spark):
+    text = plan_text(stock.stock_screen(spark, data_dir("sf0.01")))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(trade_date,", text)
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(trade_date,", text)
+    backtest = plan_text(stock.screen_backtest(spark, data_dir("sf0.01")))
+    assert not re.search(r"LessThanOrEqual\(trade_date,", backtest), "forward returns need later bars"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,13 +96,32 @@ def last_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookback.last_bars(clean_bars(spark, tables_dir), tables.read_runs(spark, tables_dir))
 
 
+def run_span(runs: DataFrame, days: int = lookback.LOOKBACK_DAYS):
+    """Literal trade-date bounds that cover every run's look-back: ``(start, end)``.
+
+    One aggregate row over the runs (two dates) is read on the driver so that
+    the bounds reach the bars scan as pushed filters; a range join against the
+    runs table would not.  ``(None, None)`` when there are no runs.
+    """
+    first, last = runs.agg(F.min("as_of"), F.max("as_of")).first()
+    if first is None:
+        return None, None
+    return first - dt.timedelta(days=days), last
+
+
 def run_profile(spark: SparkSession, tables_dir: str, runs: DataFrame | None = None,
-                universe: DataFrame | None = None) -> DataFrame:
-    """Per-run screen inputs for every code, or only the listed codes of ``universe``."""
-    clean = clean_bars(spark, tables_dir)
+                universe: DataFrame | None = None, later_bars: bool = False) -> DataFrame:
+    """Per-run screen inputs for every code, or only the listed codes of ``universe``.
+
+    Only bars inside the runs' span are read; bars before the earliest
+    look-back never enter a run's frames, so the values are unchanged.  With
+    ``later_bars`` the span stays open at the end (forward returns need them).
+    """
+    runs = runs if runs is not None else tables.read_runs(spark, tables_dir)
+    start, end = run_span(runs)
+    clean = bar_ops.clean_bars(tables.read_bars(spark, tables_dir, start=start, end=None if later_bars else end))
     if universe is not None:
         clean = screen.restrict_to_codes(clean, screen.listed_codes(universe))
-    runs = runs if runs is not None else tables.read_runs(spark, tables_dir)
     return lookback.run_profile(bar_ops.bar_features(clean), runs)
 
 
@@ -168,7 +189,7 @@ def screen_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screen_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each screen match with the returns 1, 5 and 20 trading bars after its run date."""
     universe = _universe(spark, tables_dir)
-    return screen.backtest(run_profile(spark, tables_dir, universe=universe), universe)
+    return screen.backtest(run_profile(spark, tables_dir, universe=universe, later_bars=True), universe)
 
 
 def screen_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
