@@ -86,14 +86,21 @@ def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_ops.duplicate_listings(tables.read_listings(spark, tables_dir))
 
 
+def _span_bars(spark, tables_dir, runs):
+    start, end = run_span(runs)
+    return bar_ops.clean_bars(tables.read_bars(spark, tables_dir, start=start, end=end))
+
+
 def lookback_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run date's 122-day look-back bars of every code, numbered by age (0 is the latest)."""
-    return lookback.lookback_bars(clean_bars(spark, tables_dir), tables.read_runs(spark, tables_dir))
+    runs = tables.read_runs(spark, tables_dir)
+    return lookback.lookback_bars(_span_bars(spark, tables_dir, runs), runs)
 
 
 def last_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest 90 look-back bars per run date and code (all of them when fewer)."""
-    return lookback.last_bars(clean_bars(spark, tables_dir), tables.read_runs(spark, tables_dir))
+    runs = tables.read_runs(spark, tables_dir)
+    return lookback.last_bars(_span_bars(spark, tables_dir, runs), runs)
 
 
 def run_span(runs: DataFrame, days: int = lookback.LOOKBACK_DAYS):
