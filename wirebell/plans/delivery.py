@@ -32,10 +32,10 @@ def ledger_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Write the current ledger as one JSON file and return ``(body, n_entries)``."""
+    """Write the current ledger as one JSON file in a new folder; returns ``(body, n_entries)``."""
     target = target or scratch_path(spark, "ledger_export")
     doc = delivery.ledger_document(delivery.ledger_latest(tables.read_ledger(spark, tables_dir)))
-    doc.select("body").coalesce(1).write.mode("overwrite").text(target)
+    doc.select("body").coalesce(1).write.mode("errorifexists").text(target)
     return doc
 
 

@@ -19,9 +19,12 @@ def current_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Write the current-page table (latest successful fetch per URL) and read it back."""
+    """Write the current-page table (latest successful fetch per URL) to a new folder.
+
+    Returns the table read back; an existing target is an error.
+    """
     target = target or scratch_path(spark, "pages")
-    current_pages(spark, tables_dir).write.mode("overwrite").parquet(target)
+    current_pages(spark, tables_dir).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("url", "host", "fetch_id", "fetched_at", "html")
 
 

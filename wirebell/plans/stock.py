@@ -26,13 +26,14 @@ def features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bars_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Write the clean bars table and return it read back.
+    """Write the clean bars table to a new folder and return it read back.
 
-    The table is rewritten whole from the raw deliveries, so a rerun over the
-    same input produces the same table.
+    The table is built whole from the raw deliveries, so a rerun over the same
+    input produces the same table.  An existing target is an error; nothing is
+    overwritten.
     """
     target = target or scratch_path(spark, "clean_bars")
-    clean_bars(spark, tables_dir).write.mode("overwrite").parquet(target)
+    clean_bars(spark, tables_dir).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

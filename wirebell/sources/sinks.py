@@ -5,9 +5,10 @@ and idempotent by key:
 
 * ``append_new`` appends only rows whose key is not stored yet, so running a
   job twice leaves one row per key and never replaces an existing row.
-* ``write_batch`` stores one micro-batch in its own ``batch_id=`` partition
-  with dynamic partition overwrite, so a replayed batch after a failure
-  rewrites exactly its own files instead of adding copies.
+* ``write_batch`` appends one micro-batch under its ``batch_id=`` partition.
+  Every log is read back through an idempotent merge (newest by time, or by
+  batch id), so the repeated rows of a batch replayed after a failure change
+  nothing, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -49,10 +50,9 @@ def append_new(df: DataFrame, path: str, key: list[str], schema: T.StructType |
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch under ``batch_id=<id>``, replacing a replay of it."""
+    """Append one micro-batch under ``batch_id=<id>`` (a replay appends equal rows)."""
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .write.mode("append")
        .partitionBy("batch_id")
        .parquet(path))
 
