@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirebell.session import application_id
+
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 # probe results per (application, plan hash, bound): the same dimension tables
@@ -19,7 +21,7 @@ _PROBED: dict[tuple, bool] = {}
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    key = (application_id(df.sparkSession), df.semanticHash(), max_rows)
     if key not in _PROBED:
         _PROBED[key] = df.limit(max_rows + 1).count() <= max_rows
     return _PROBED[key]

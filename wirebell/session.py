@@ -49,6 +49,19 @@ def build_session(app_name: str = "wirebell", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or ``None`` (e.g. over Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def application_id(spark: SparkSession) -> str:
+    sc = _context(spark)
+    return sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "connect")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints written by the jobs.
 
@@ -57,8 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory.  A cluster session without it is an error, because
     a machine-local folder would not be visible to the executors.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) if sc is not None else None
     if not configured:
         try:
             configured = spark.conf.get("spark.checkpoint.dir")
@@ -66,6 +79,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
+    if sc is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
@@ -87,14 +102,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Operators that run Python on executors (``mapInPandas``) call this.  The
-    package is zipped on the driver and handed to ``SparkContext.addPyFile``,
-    which distributes it to every executor.
+    package is zipped on the driver and handed to ``SparkContext.addPyFile``
+    (``addArtifacts`` over Spark Connect), which distributes it to every
+    executor.
     """
     import os
     import zipfile
 
-    sc = spark.sparkContext
-    app = sc.applicationId
+    sc = _context(spark)
+    app = application_id(spark)
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -106,5 +122,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
-    sc.addPyFile(archive)
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
     _SHIPPED.add(app)
