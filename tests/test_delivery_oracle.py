@@ -16,6 +16,7 @@ CASES = [
     (quiz.request_dates, delivery_sql.REQUEST_DATES_SQL),
     (quiz.crawl_ingest, delivery_sql.CRAWL_INGEST_SQL),
     (quiz.crawl_health, delivery_sql.CRAWL_HEALTH_SQL),
+    (quiz.fetch_index, delivery_sql.FETCH_INDEX_SQL),
 ]
 
 

@@ -141,3 +141,16 @@ def crawl_health(crawl: DataFrame) -> DataFrame:
                  F.count(F.when(status.isNull(), 1)).alias("n_timeout"),
                  F.count(F.when(F.col("truncated"), 1)).alias("n_truncated"),
                  F.max("page_bytes").alias("max_page_bytes")))
+
+
+def fetch_index(crawl: DataFrame) -> DataFrame:
+    """One narrow row per fetch: what page lookups need, without the page body.
+
+    ``has_body`` and ``body_bytes`` are derived from the body once here, so a
+    job that looks pages up by URL and time can read this table instead of the
+    crawl's body column.  Repeated log rows of a fetch collapse to one.
+    """
+    return (crawl.select("fetch_id", "url", "host", "fetched_at", "status",
+                         F.col("html").isNotNull().alias("has_body"),
+                         F.octet_length("html").alias("body_bytes"))
+            .dropDuplicates(["fetch_id"]))

@@ -85,3 +85,8 @@ SELECT host, CAST(timezone('Asia/Seoul', fetched_at) AS DATE) AS fetch_date,
   count(*) FILTER (WHERE status = 200 AND html IS NOT NULL AND NOT ends_with(rtrim(html), '</html>')) AS n_truncated,
   max(CASE WHEN status = 200 AND html IS NOT NULL THEN octet_length(encode(html)) END) AS max_page_bytes
 FROM c GROUP BY ALL"""
+
+FETCH_INDEX_SQL = """
+SELECT fetch_id, url, host, fetched_at, status, html IS NOT NULL AS has_body,
+       octet_length(encode(html)) AS body_bytes
+FROM (SELECT DISTINCT ON (fetch_id) * FROM crawl)"""

@@ -187,3 +187,11 @@ def ledger_commit(spark: SparkSession, tables_dir: str, ledger_path: str | None
 def crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch outcomes per host and day, to watch failing or skewed hosts."""
     return page_ops.crawl_health(tables.read_crawl(spark, tables_dir))
+
+
+def fetch_index(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the narrow per-fetch index of the crawl to a new folder and return it read back."""
+    target = target or scratch_path(spark, "fetch_index")
+    page_ops.fetch_index(tables.read_crawl(spark, tables_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select("fetch_id", "url", "host", "fetched_at", "status",
+                                             "has_body", "body_bytes")
