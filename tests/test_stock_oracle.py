@@ -30,6 +30,7 @@ CASES = [
     ("screen_history", stock_sql.SCREEN_HISTORY_SQL),
     ("screen_funnel", stock_sql.SCREEN_FUNNEL_SQL),
     ("screen_backtest", stock_sql.SCREEN_BACKTEST_SQL),
+    ("screen_digest", stock_sql.SCREEN_DIGEST_SQL),
 ]
 
 

@@ -6,6 +6,8 @@ The jobs compute the same values from whole-history windows, so agreement
 checks that rewrite.  Tables are registered as views under their names.
 """
 
+from wirebell.operators import screen
+
 CLEAN_BARS = """
 clean AS (
   SELECT code, trade_date,
@@ -259,3 +261,49 @@ FROM screen s
 LEFT JOIN later l1 ON l1.as_of = s.as_of AND l1.code = s.code AND l1.k = 1
 LEFT JOIN later l5 ON l5.as_of = s.as_of AND l5.code = s.code AND l5.k = 5
 LEFT JOIN later l20 ON l20.as_of = s.as_of AND l20.code = s.code AND l20.k = 20""")
+
+def _sql_text(value: str) -> str:
+    """A SQL string literal (single quotes doubled; newlines via chr(10))."""
+    parts = value.split("\n")
+    quoted = ["'" + p.replace("'", "''") + "'" for p in parts]
+    return " || chr(10) || ".join(quoted)
+
+
+# one digest per run: match lines ordered by code, name and close, then the
+# message text built from the digest wording
+_SCREEN_DIGEST_TEMPLATE = ("WITH " + LOOKBACK_INDICATORS + "," + UNIVERSE + """,
+screen AS (
+  SELECT p.as_of, p.code, u.name, p.close FROM prof p JOIN universe u ON u.code = p.code
+  WHERE""" + SCREEN_PASSES + """
+),
+ln AS (
+  SELECT as_of, count(*) AS n,
+    list('• ' || name || ' (' || code || ') - ' || coalesce(format('{:,.0f}', close), 'nan') || '원'
+         ORDER BY code, name, close) AS lines
+  FROM screen GROUP BY as_of
+),
+d AS (
+  SELECT r.as_of, CAST(coalesce(ln.n, 0) AS INTEGER) AS n_matches,
+    coalesce(ln.lines, CAST([] AS VARCHAR[])) AS lines,
+    strftime(timezone('Asia/Seoul', r.run_ts), '%Y-%m-%d %H:%M:%S') AS run_time_kst
+  FROM runs r LEFT JOIN ln ON ln.as_of = r.as_of
+)
+SELECT 'screen:' || strftime(as_of, '%Y-%m-%d') AS message_id, as_of, n_matches, lines, run_time_kst,
+  $header$ || chr(10) ||
+  CASE WHEN n_matches > 0
+       THEN $count_prefix$ || n_matches || $count_suffix$ || chr(10) || chr(10) || array_to_string(lines, chr(10))
+       ELSE $no_match$ END
+  || chr(10) || chr(10) || $footer_prefix$ || run_time_kst || $footer_suffix$ AS content
+FROM d""")
+
+
+def _with_digest_wording(template: str) -> str:
+    wording = {"header": screen.SCREEN_HEADER, "count_prefix": screen.SCREEN_COUNT_PREFIX,
+               "count_suffix": screen.SCREEN_COUNT_SUFFIX, "no_match": screen.SCREEN_NO_MATCH,
+               "footer_prefix": screen.SCREEN_FOOTER_PREFIX, "footer_suffix": screen.SCREEN_FOOTER_SUFFIX}
+    for name, value in wording.items():
+        template = template.replace(f"${name}$", "(" + _sql_text(value) + ")")
+    return template
+
+
+SCREEN_DIGEST_SQL = _with_digest_wording(_SCREEN_DIGEST_TEMPLATE)
