@@ -57,7 +57,7 @@ def fit_index(vectors: DataFrame, tables: int, projections: int, sample: int) ->
     random = np.random.default_rng(7)
     directions = random.standard_normal((tables, projections, rows.shape[1]))
     spread = np.einsum("nd,tpd->ntp", rows, directions).std()
-    return HashIndex(directions, random.random((tables, projections)), float(spread) * 1.5 or 1.0)
+    return HashIndex(directions, random.random((tables, projections)), 2 * float(spread) or 1.0)
 
 
 def nearest(found: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -97,7 +97,7 @@ def search(vectors: DataFrame, queries: np.ndarray, query_ids: np.ndarray, k: in
 
 
 def nearest_vectors(table: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
-                    k: int = 10, tables: int = 12, projections: int = 4, probes: int = 30,
+                    k: int = 10, tables: int = 24, projections: int = 8, probes: int = 16,
                     sample: int = 1_000) -> DataFrame:
     """Per query its ``k`` nearest other vectors: query_id, rank from 1, vec_id, score (Euclidean distance).
 

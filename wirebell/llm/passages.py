@@ -94,7 +94,8 @@ def repeated_parts(docs: DataFrame, size: int) -> DataFrame:
     Counts are reduced before each shuffle, so a passage that a third of all
     documents share puts no more on one task than any other.
     """
-    found = settle(text_stretches(docs, size))
+    # hashing the texts again for the join is cheaper than storing all stretches
+    found = text_stretches(docs, size)
     kinds = found.groupBy("anchor", "stretch").agg(F.min("id").alias("owner"))
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     judged = settle(found.join(kinds.join(several, "anchor").select("stretch", "owner", "kinds"), "stretch")
