@@ -41,14 +41,17 @@ class HashIndex:
 
     def probes(self, queries: np.ndarray, count: int) -> np.ndarray:
         """The cells to look into, best first: queries x tables x count."""
-        places = self.places(queries)
-        inside = places - np.floor(places)
-        steps = np.array(list(product((0, -1, 1), repeat=places.shape[-1])))
-        # squared distance to the border crossed by each step
-        cost = np.stack([np.zeros_like(inside), (1 - inside) ** 2, inside ** 2], -1)
-        total = sum(cost[:, :, p, :][:, :, steps[:, p]] for p in range(steps.shape[1]))
-        best = np.argsort(total, axis=-1, kind="stable")[:, :, :count]
-        return self.cells(np.floor(places)[:, :, None, :] + steps[best])
+        steps = np.array(list(product((0, -1, 1), repeat=self.shifts.shape[1])))
+        found = np.empty((len(queries), len(self.shifts), min(count, len(steps))), "i8")
+        # one query at a time: all steps of all queries wouldn't fit into memory
+        for row, places in enumerate(self.places(queries)):
+            inside = places - np.floor(places)
+            # squared distance to the border crossed by each step
+            cost = np.stack([np.zeros_like(inside), (1 - inside) ** 2, inside ** 2], -1)
+            total = sum(cost[:, p][:, steps[:, p]] for p in range(steps.shape[1]))
+            best = np.argsort(total, axis=-1, kind="stable")[:, :count]
+            found[row] = self.cells(np.floor(places)[:, None, :] + steps[best])
+        return found
 
 
 def fit_index(vectors: DataFrame, tables: int, projections: int, sample: int) -> HashIndex:
