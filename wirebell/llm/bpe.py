@@ -26,7 +26,7 @@ STRETCH = re.compile(r"[^ \t\n\r]+")
 #: Characters of the leaves of the tree, and of the first window on each side of a join.
 LEAF, REACH = 512, 32
 #: Words remembered by a task; the memory is emptied when full.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 Tokens = list[tuple[int, int, int]]
 

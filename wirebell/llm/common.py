@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wirebell.session import checkpoint_root, ship_package
 
-#: Characters of text handed to a per-batch function at a time; a longer text is passed alone.
-BATCH_CHARS = 4_000_000
+#: Bytes of text handed to a per-batch function at a time; a longer text is passed alone.
+BATCH_CHARS = 1_000_000
 
 
 def settle(df: DataFrame) -> DataFrame:
