@@ -95,7 +95,9 @@ def repeated_parts(docs: DataFrame, size: int) -> DataFrame:
     documents share puts no more on one task than any other.
     """
     # hashing the texts again for the join is cheaper than storing all stretches
-    found = text_stretches(docs, size)
+    every = text_stretches(docs, size)
+    known = every.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor")
+    found = settle(every.join(known, "anchor"))
     kinds = found.groupBy("anchor", "stretch").agg(F.min("id").alias("owner"))
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     judged = settle(found.join(kinds.join(several, "anchor").select("stretch", "owner", "kinds"), "stretch")
