@@ -3,6 +3,7 @@
 import json
 
 from tests.compare import data_dir
+from wirebell.operators import screen
 from wirebell.plans import quiz as quiz_plans
 from wirebell.plans import stock as stock_plans
 from wirebell.sources.schemas import OUTBOX
@@ -42,7 +43,7 @@ def test_screen_digest_lists_every_match(spark):
         assert d["n_matches"] == len(d["lines"])
         assert all(line in d["content"] for line in d["lines"])
         assert d["run_time_kst"] in d["content"]
-        assert (d["n_matches"] == 0) == ("❌" in d["content"])
+        assert (d["n_matches"] == 0) == (screen.SCREEN_NO_MATCH in d["content"])
 
 
 def test_quiz_notify_twice_and_ledger_commit(spark, work):

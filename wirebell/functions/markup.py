@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from html.entities import html5
 
 # JavaScript's white space for String.prototype.trim: tab, LF, VT, FF, CR,
 # space separators (Zs), line and paragraph separators, and the BOM.
@@ -109,6 +110,24 @@ _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in ("script", "styl
 _RAW_TEXT_DECODED = frozenset({"textarea", "title"})
 
 
+_REFERENCE = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*)(;?))")
+
+
+def unescape_attr(value: str) -> str:
+    """Decode entities as in attribute values: a name without ``;`` stays when ``=``, a letter or a digit follows.
+
+    So the query string ``?id=1&section=2&copy=3`` is left alone.
+    """
+    def decode(m):
+        if m[1] is None:
+            return unescape(m[0])
+        if not m[2] and value.startswith("=", m.end()):
+            return m[0]
+        return html5.get(m[1] + m[2], m[0])
+
+    return _REFERENCE.sub(decode, value)
+
+
 def _attributes(text: str):
     out, seen = [], set()
     for m in _ATTR.finditer(text):
@@ -117,7 +136,7 @@ def _attributes(text: str):
             continue
         seen.add(name)
         value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
-        out.append((name, unescape(value) if value is not None else None))
+        out.append((name, unescape_attr(value) if value is not None else None))
     return out
 
 
@@ -150,9 +169,12 @@ class PageScanner:
         for rec in self.collectors:
             if rec.html is not None:
                 rec.html.append(_start_tag(tag, attrs))
+        record = self._record_for(tag, attrs)
         if tag in VOID_ELEMENTS:
+            # an empty element can be the heading or the container, but holds nothing
+            if record is not None and record is self.container:
+                self.container_open = False
             return
-        record = self._record_for(tag, attrs)
         self.stack.append((tag, record))
         if record is not None:
             self.collectors.append(record)
@@ -164,7 +186,6 @@ class PageScanner:
         if tag == "body" and self.body is None:
             record = self.body = _Record(tag, attrs, self.want_article)
             self.body_open = True
-            return record
         if self.want_anchors and tag == "a":
             record = _Record(tag, attrs, False)
             self.anchors.append(record)
@@ -242,7 +263,8 @@ class PageScanner:
         if tag == "br":
             self.handle_starttag("br", [])
             return
-        if tag in VOID_ELEMENTS:
+        # what follows </body> still belongs to the body
+        if tag in VOID_ELEMENTS or tag in ("body", "html"):
             return
         self._close_until(tag)
 

@@ -197,7 +197,7 @@ def bar_anomalies(bars: DataFrame, late_days: int = 2) -> DataFrame:
         F.when(v.isNull(), F.lit("missing_volume")),
         F.when(v == 0, F.lit("zero_volume")),
         F.when(h < l, F.lit("high_below_low")),
-        F.when((c < l) | (c > h), F.lit("close_outside_range")),
+        F.when(h.isNotNull() & l.isNotNull() & ((c < l) | (c > h)), F.lit("close_outside_range")),
     )
     midnight_micros = F.unix_date("trade_date").cast("long") * F.lit(86_400_000_000)
     late = (F.unix_micros("loaded_at") - midnight_micros) > F.lit(late_days * 86_400_000_000)
@@ -233,27 +233,28 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
-BAR_VALUE_TYPES = (("open", "double"), ("high", "double"), ("low", "double"), ("close", "double"),
-                   ("volume", "bigint"))
+#: How each column of a bar delivered as text is read; a volume may be written with a decimal point, as 100.0.
+BAR_VALUES = {
+    "trade_date": "try_cast(trade_date AS date)",
+    **{price: f"try_cast({price} AS double)" for price in ("open", "high", "low", "close")},
+    "volume": "coalesce(try_cast(volume AS bigint), try_cast(regexp_extract(trim(volume), '^([0-9]+)[.]0*$', 1) AS bigint))",
+    "loaded_at": "try_cast(loaded_at AS timestamp)",
+}
 
 
 def drop_bad_symbols(raw_text: DataFrame) -> DataFrame:
     """Type bars delivered as text; a symbol with any unparsable value is removed whole.
 
-    One symbol's bad data removes that symbol and nothing else.  Values are
-    parsed with ``try_cast``; a non-empty value that does not parse marks its
-    code, and marked codes are removed with an anti-join.  ``NaN`` parses (it
-    becomes null later in ``clean_bars``).
+    One symbol's bad data removes that symbol and nothing else.  A non-empty
+    value that does not parse, or a missing trade date, marks its code, and
+    marked codes are removed with an anti-join.  ``NaN`` parses (it becomes
+    null later in ``clean_bars``).
     """
-    typed = raw_text.select(
-        "code", F.col("trade_date").cast("date").alias("trade_date"),
-        *[F.expr(f"try_cast({c} AS {t})").alias(c) for c, t in BAR_VALUE_TYPES],
-        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-        *[F.col(c).alias(f"_raw_{c}") for c, _ in BAR_VALUE_TYPES])
-    failed = F.lit(False)
-    for c, _ in BAR_VALUE_TYPES:
-        raw = F.col(f"_raw_{c}")
-        failed = failed | (raw.isNotNull() & (F.trim(raw) != "") & F.col(c).isNull())
+    typed = raw_text.select("code", *[F.struct(F.expr(how).alias("value"), F.col(c).alias("raw")).alias(c)
+                                      for c, how in BAR_VALUES.items()])
+    failed = F.col("trade_date.value").isNull()
+    for c in BAR_VALUES:
+        failed = failed | (F.coalesce(F.trim(f"{c}.raw"), F.lit("")) != "") & F.col(f"{c}.value").isNull()
     bad_codes = typed.where(failed).select("code").distinct()
     kept = typed.join(bad_codes, "code", "left_anti")
-    return kept.select("code", "trade_date", *[c for c, _ in BAR_VALUE_TYPES], "loaded_at")
+    return kept.select("code", *[F.col(f"{c}.value").alias(c) for c in BAR_VALUES])

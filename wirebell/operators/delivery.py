@@ -10,10 +10,14 @@ on the map side, so a message retried very often costs one row per map task.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirebell.functions.time import utc_iso_millis
+from wirebell.session import ship_package
 
 SCREEN_PREFIX = "screen:"
 
@@ -55,12 +59,6 @@ def status_parts(receipts: DataFrame) -> DataFrame:
         F.max(F.col("ok")).alias("delivered"))
 
 
-def merge_status_parts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("message_id").agg(
-        F.sum("n_attempts").alias("n_attempts"), F.sum("n_failed").alias("n_failed"),
-        F.max("last").alias("last"), F.max("delivered").alias("delivered"))
-
-
 def finish_status(parts: DataFrame) -> DataFrame:
     return parts.select(
         "message_id", F.col("n_attempts").cast("long").alias("n_attempts"),
@@ -117,33 +115,57 @@ def ledger_document(current: DataFrame, fan_in: int = 64) -> DataFrame:
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
+def read_ledger_body(body: str) -> tuple[str | None, list[tuple]]:
+    """``(fault, entries)`` of one legacy file; entries are ``(url, date, timestamp)``.
+
+    The body must be one complete JSON object.  Of a repeated key the last
+    value counts.  A date or timestamp that is no string is read as missing.
+    """
+    def reject(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        document = json.loads(body.removeprefix("\ufeff"), parse_constant=reject)
+    except (ValueError, RecursionError):
+        return "invalid_json", []
+    if not isinstance(document, dict):
+        return "not_an_object", []
+    text = lambda value: value.encode("utf-8", "replace").decode() if isinstance(value, str) else None
+    fields = lambda entry: entry if isinstance(entry, dict) else {}
+    return None, [(text(url), text(fields(entry).get("date")), text(fields(entry).get("timestamp")))
+                  for url, entry in document.items()]
+
+
+LEDGER_FILE_COLUMNS = ["dump_id", "file_name", "dumped_at", "reason", "url", "date_label", "raw_timestamp"]
+
+
+def _ledger_batches(batches):
+    for files in batches:
+        for file in files.itertuples(index=False):
+            fault, entries = read_ledger_body(file.body or "")
+            rows = [(file.dump_id, file.file_name, file.dumped_at, fault, *entry)
+                    for entry in (entries if not fault else [(None, None, None)])]
+            if rows:
+                yield pd.DataFrame(rows, columns=LEDGER_FILE_COLUMNS, dtype=object)
+
+
 def parse_ledger_dumps(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Legacy JSON ledger files to ``(entries, quarantine)``.
 
-    A body must be one complete JSON object (a leading byte-order mark is
-    ignored).  Anything else is quarantined with its ``dump_id``.  Each entry
-    gives one row; ``date_label`` is the entry's ``date`` when that is a JSON
-    string, and ``processed_at`` its ``timestamp`` read as an ISO-8601 instant.
+    A body must be one complete JSON object, of any size (a leading byte-order
+    mark is ignored).  Anything else, also text after the object, is
+    quarantined with its ``dump_id``.  Each entry gives one row; ``date_label``
+    is the entry's ``date`` when that is a JSON string, and ``processed_at``
+    its ``timestamp`` read as an ISO-8601 instant.
     """
-    body = F.regexp_replace(F.col("body"), r"^\x{FEFF}", "")
-    parsed = dumps.select("dump_id", "file_name", "dumped_at", body.alias("body"),
-                          F.try_parse_json(body).alias("doc"))
-    is_object = F.col("doc").isNotNull() & F.ltrim(F.col("body")).startswith("{")
-    quarantine = parsed.where(~is_object).select(
-        "dump_id", "file_name", "dumped_at",
-        F.when(F.col("doc").isNull(), "invalid_json").otherwise("not_an_object").alias("reason"))
-    good = parsed.where(is_object)
-    entries = good.select("dump_id", "dumped_at",
-                          F.explode(F.from_json("body", "map<string,string>")).alias("url", "raw"))
-    entry = F.try_parse_json(F.col("raw"))
-    date_v = F.try_variant_get(entry, "$.date", "variant")
-    ts_v = F.try_variant_get(entry, "$.timestamp", "variant")
-    date_label = F.when(F.schema_of_variant(date_v) == "STRING", F.try_variant_get(entry, "$.date", "string"))
-    raw_ts = F.when(F.schema_of_variant(ts_v) == "STRING", F.try_variant_get(entry, "$.timestamp", "string"))
-    out = entries.select("dump_id", "url", "dumped_at", date_label.alias("date_label"), raw_ts.alias("raw_timestamp"))
-    out = out.withColumn("processed_at", F.when(F.col("raw_timestamp").rlike(ISO_INSTANT),
-                                                F.try_to_timestamp(F.col("raw_timestamp"))))
-    return out, quarantine
+    ship_package(dumps.sparkSession)
+    parsed = dumps.select("dump_id", "file_name", "dumped_at", "body").mapInPandas(
+        _ledger_batches, "dump_id bigint, file_name string, dumped_at timestamp, reason string, "
+                         "url string, date_label string, raw_timestamp string")
+    quarantine = parsed.where(F.col("reason").isNotNull()).select("dump_id", "file_name", "dumped_at", "reason")
+    entries = parsed.where(F.col("reason").isNull()).select("dump_id", "url", "dumped_at", "date_label", "raw_timestamp")
+    return entries.withColumn("processed_at", F.when(F.col("raw_timestamp").rlike(ISO_INSTANT),
+                                                     F.try_to_timestamp(F.col("raw_timestamp")))), quarantine
 
 
 def pending_messages(outbox: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from wirebell.functions.time import week_bucket
 from wirebell.operators.bars import DEFAULT, IndicatorParams
-from wirebell.operators.sizing import broadcast_if_small
 
 LOOKBACK_DAYS = 121  # as_of minus 121 days through as_of: 122 calendar days
 
@@ -34,7 +33,7 @@ def attach_runs(bars: DataFrame, runs: DataFrame, days: int = LOOKBACK_DAYS) ->
     expanded = bars.withColumn(
         "_wk", F.explode(F.sequence(week_bucket(F.col("trade_date")),
                                     week_bucket(F.date_add("trade_date", days)))))
-    joined = expanded.join(broadcast_if_small(run_keys), "_wk")
+    joined = expanded.join(run_keys, "_wk")
     return joined.where(
         (F.col("trade_date") <= F.col("as_of"))
         & (F.col("trade_date") >= F.date_sub("as_of", days))).drop("_wk")

@@ -124,14 +124,14 @@ def crawl_health(crawl: DataFrame) -> DataFrame:
     """Per host and Korean fetch date: fetches, failures by kind and truncated pages.
 
     Repeated log rows (same ``fetch_id``) count once.  A page is truncated when
-    a successful fetch's HTML does not end with ``</html>``.
+    a successful fetch's HTML does not end with ``</html>`` and white space.
     """
     status = F.col("status")
     ok = (status == 200) & F.col("html").isNotNull()
     # derive what is needed from the body first, so no page body is shuffled
     rows = crawl.select(
         "fetch_id", "host", "fetched_at", "status", ok.alias("ok"),
-        (ok & ~F.rtrim(F.col("html")).endswith("</html>")).alias("truncated"),
+        (ok & ~F.rtrim(F.col("html"), F.lit(" \t\r\n\f")).endswith("</html>")).alias("truncated"),
         F.when(ok, F.octet_length("html")).alias("page_bytes")).dropDuplicates(["fetch_id"])
     return (rows.groupBy("host", kst_date(F.col("fetched_at")).alias("fetch_date"))
             .agg(F.count("*").alias("n_fetches"),

@@ -17,6 +17,7 @@ from wirebell.functions.text import (QUIZ_KEYWORD, TITLE_STOP_WORDS, contains_an
 from wirebell.functions.time import kst_date, month_day_label
 from wirebell.operators import pages as page_ops
 from wirebell.operators.asof import asof_latest
+from wirebell.session import checkpoint_root
 
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -224,7 +225,10 @@ def page_pairs(tokens: DataFrame, id_col: str = "url") -> DataFrame:
 
 def fetch_pairs(crawl: DataFrame, fetch_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Scan the given fetches once: ``(facts by fetch_id, pairs by fetch_id)``."""
-    facts = page_ops.article_facts(page_ops.fetch_html(crawl, fetch_ids), "fetch_id")
+    checkpoint_root(crawl.sparkSession)
+    # both results read the facts, so a stored copy keeps pages from being scanned twice
+    facts = page_ops.article_facts(page_ops.fetch_html(crawl, fetch_ids), "fetch_id").select(
+        "fetch_id", "title", "blocks").checkpoint(eager=True)
     pairs = page_pairs(block_tokens(page_ops.emphasis_blocks(facts, "fetch_id"), "fetch_id"), "fetch_id")
     return facts, pairs
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirebell.functions.time import kst_clock_text
-from wirebell.operators.sizing import broadcast_if_small
+from wirebell.operators.bars import DEFAULT, IndicatorParams
 
 
 @dataclass(frozen=True)
@@ -59,12 +59,12 @@ def listed_codes(universe: DataFrame) -> DataFrame:
 
 def restrict_to_codes(bars: DataFrame, codes: DataFrame) -> DataFrame:
     """Semi-join bars to a set of codes before the window work."""
-    return bars.join(broadcast_if_small(codes), "code", "left_semi")
+    return bars.join(codes, "code", "left_semi")
 
 
 def attach_listing(profile: DataFrame, universe: DataFrame) -> DataFrame:
     """Join listing rows onto per-code results; a code listed twice appears twice."""
-    return profile.join(broadcast_if_small(universe.select("code", "name")), "code")
+    return profile.join(universe.select("code", "name"), "code")
 
 
 def matches(profile: DataFrame, universe: DataFrame, p: ScreenParams = DEFAULT_SCREEN) -> DataFrame:
@@ -104,17 +104,19 @@ def backtest(profile: DataFrame, universe: DataFrame, leads=(1, 5, 20),
     return passed.select("as_of", "code", "name", "close", *[ret(k) for k in leads])
 
 
-# Digest wording of the screen notification: the criteria header, the match
-# count line, the per-match line, the no-match line and the run-time footer.
-SCREEN_HEADER = (
-    "📊 [필터링 조건]\n"
-    "- 3개월 평균 거래량 < 100만, 3개월 내 100만 이상 1회\n"
-    "- 최근 7일 내 5일선이 20일선 돌파\n"
-    "- 현재 주가가 일목균형표 음구름(파랑) 아래\n"
-)
-SCREEN_COUNT_PREFIX, SCREEN_COUNT_SUFFIX = "✅ **조건 만족 종목 (", "개)**"
-SCREEN_NO_MATCH = "❌ 조건에 맞는 종목이 없습니다."
-SCREEN_FOOTER_PREFIX, SCREEN_FOOTER_SUFFIX = "⏰ **실행 시간**: ", " (KST)"
+def screen_header(p: ScreenParams = DEFAULT_SCREEN, i: IndicatorParams = DEFAULT) -> str:
+    """What a match has to meet, in words, from the parameters in use."""
+    return (f"종목 선별 기준\n"
+            f"1. 직전 {i.recent_volume}개 봉의 거래량: 평균은 {p.volume_threshold:,}주 미만, 최대는 그 이상\n"
+            f"2. 직전 {i.cross_bars}개 봉 안에서 {i.fast}봉 평균이 {i.slow}봉 평균 위로 올라섬\n"
+            f"3. 종가가 하락 구름대보다 낮음\n")
+
+
+# Digest wording of the screen notification: match count, no matches, run time.
+SCREEN_HEADER = screen_header()
+SCREEN_COUNT_PREFIX, SCREEN_COUNT_SUFFIX = "선별된 종목 수: ", ""
+SCREEN_NO_MATCH = "이번에는 선별된 종목이 없음"
+SCREEN_FOOTER_PREFIX, SCREEN_FOOTER_SUFFIX = "기준 시각(한국): ", ""
 PRICE_SUFFIX = "원"
 
 

@@ -82,7 +82,7 @@ SELECT host, CAST(timezone('Asia/Seoul', fetched_at) AS DATE) AS fetch_date,
   count(*) FILTER (WHERE status = 404) AS n_not_found,
   count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_server_error,
   count(*) FILTER (WHERE status IS NULL) AS n_timeout,
-  count(*) FILTER (WHERE status = 200 AND html IS NOT NULL AND NOT ends_with(rtrim(html), '</html>')) AS n_truncated,
+  count(*) FILTER (WHERE status = 200 AND html IS NOT NULL AND NOT ends_with(rtrim(html, ' ' || chr(9) || chr(10) || chr(12) || chr(13)), '</html>')) AS n_truncated,
   max(CASE WHEN status = 200 AND html IS NOT NULL THEN octet_length(encode(html)) END) AS max_page_bytes
 FROM c GROUP BY ALL"""
 

@@ -127,8 +127,9 @@ def quiz_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("request_id", "url", "pair_no", "title", "answer"))
 
 
-def _unseen(spark, tables_dir):
-    return quiz.unseen_articles(resolved_articles(spark, tables_dir), tables.read_ledger(spark, tables_dir))
+def _unseen(spark, tables_dir, ledger_path=None):
+    ledger = (read_or_empty(spark, ledger_path, LEDGER) if ledger_path else tables.read_ledger(spark, tables_dir))
+    return quiz.unseen_articles(resolved_articles(spark, tables_dir), ledger)
 
 
 def unseen_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,13 +148,17 @@ def quiz_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _digests(spark, tables_dir)
 
 
-def quiz_notify(spark: SparkSession, tables_dir: str, outbox_path: str | None = None) -> DataFrame:
+def quiz_notify(spark: SparkSession, tables_dir: str, outbox_path: str | None = None,
+                ledger_path: str | None = None) -> DataFrame:
     """Queue a digest for every article not yet delivered; returns the quiz outbox.
 
-    The ledger check happens before any page is scanned.
+    Delivered articles are those in the ledger at ``ledger_path``, or in the
+    ledger table when no path is given.  They are left out before any page is
+    scanned.
     """
     outbox_path = outbox_path or scratch_path(spark, "outbox")
-    queue_messages(outbox_rows(_digests(spark, tables_dir), "quiz"), outbox_path)
+    unseen = _unseen(spark, tables_dir, ledger_path)
+    queue_messages(outbox_rows(_digests(spark, tables_dir, unseen), "quiz"), outbox_path)
     return read_outbox(spark, outbox_path).where(F.col("topic") == "quiz")
 
 
@@ -180,7 +185,7 @@ def ledger_commit(spark: SparkSession, tables_dir: str, ledger_path: str | None
     outbox_path = outbox_path or scratch_path(spark, "outbox")
     if read_or_empty(spark, ledger_path, LEDGER).isEmpty():
         tables.read_ledger(spark, tables_dir).write.mode("append").parquet(ledger_path)
-    queued = quiz_notify(spark, tables_dir, outbox_path)
+    queued = quiz_notify(spark, tables_dir, outbox_path, ledger_path)
     return commit_ledger(queued, tables.read_receipts(spark, tables_dir), ledger_path)
 
 

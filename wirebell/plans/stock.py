@@ -25,15 +25,19 @@ def features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_ops.bar_features(clean_bars(spark, tables_dir))
 
 
-def bars_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def bars_ingest(spark: SparkSession, tables_dir: str, target: str | None = None,
+                text_source: str | None = None) -> DataFrame:
     """Write the clean bars table to a new folder and return it read back.
 
     The table is built whole from the raw deliveries, so a rerun over the same
     input produces the same table.  An existing target is an error; nothing is
-    overwritten.
+    overwritten.  With ``text_source``, CSV deliveries in that folder are loaded
+    instead; a symbol with values that do not parse is left out whole.
     """
     target = target or scratch_path(spark, "clean_bars")
-    clean_bars(spark, tables_dir).write.mode("errorifexists").parquet(target)
+    bars = (bar_ops.clean_bars(bar_ops.drop_bad_symbols(tables.read_bars_csv(spark, text_source))) if text_source
+            else clean_bars(spark, tables_dir))
+    bars.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -195,7 +195,7 @@ r AS (
     CASE WHEN volume IS NULL THEN 'missing_volume' END,
     CASE WHEN volume = 0 THEN 'zero_volume' END,
     CASE WHEN high < low THEN 'high_below_low' END,
-    CASE WHEN close < low OR close > high THEN 'close_outside_range' END]) AS reason
+    CASE WHEN high IS NOT NULL AND low IS NOT NULL AND (close < low OR close > high) THEN 'close_outside_range' END]) AS reason
   FROM clean
 )
 SELECT code, trade_date, reason,

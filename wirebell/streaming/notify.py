@@ -36,7 +36,9 @@ def stream_quiz(spark: SparkSession, source: str, crawl: DataFrame, receipts: Da
     log = quiz.fetch_log(crawl).checkpoint(eager=True)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        arrivals = df.withColumn("stream_pos", F.monotonically_increasing_id())
+        # a request delivered twice keeps its first place
+        arrivals = (df.withColumn("stream_pos", F.monotonically_increasing_id())
+                    .groupBy(*df.columns).agg(F.min("stream_pos").alias("stream_pos")))
         links = quiz.request_links(arrivals, crawl, log=log).checkpoint(eager=True)
         articles = quiz.request_articles(links, crawl, log=log).checkpoint(eager=True)
         ledger = read_or_empty(spark, ledger_path, schemas.LEDGER).select("url")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wirebell.operators import bars as bar_ops
 from wirebell.operators import listings as listing_ops
 from wirebell.operators import lookback, screen
-from wirebell.operators.sizing import broadcast_if_small
 from wirebell.sources import schemas
 from wirebell.sources.sinks import read_batches, write_batch
 from wirebell.streaming.common import read_stream, run_available
@@ -35,7 +34,7 @@ def stream_screen(spark: SparkSession, source: str, runs: DataFrame, listings: D
         # runs whose look-back holds a changed bar, per changed code
         affected = (lookback.attach_runs(touched, runs.select("as_of"))
                     .select("as_of", "code").distinct()
-                    .join(broadcast_if_small(codes), "code", "left_semi"))
+                    .join(codes, "code", "left_semi"))
         affected_codes = affected.select("code").distinct()
         current = clean_bars_table(spark, bars_table).join(affected_codes, "code", "left_semi")
         profile = lookback.run_profile(bar_ops.bar_features(current), runs.select("as_of").join(
