@@ -96,7 +96,8 @@ def repeated_parts(docs: DataFrame, size: int) -> DataFrame:
     """
     # hashing the texts again for the join is cheaper than storing all stretches
     every = text_stretches(docs, size)
-    known = every.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor")
+    # stored on its own, so that the join below has its own exchange, which Spark splits where an anchor is very common
+    known = settle(every.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor"))
     found = settle(every.join(known, "anchor"))
     kinds = found.groupBy("anchor", "stretch").agg(F.min("id").alias("owner"))
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
