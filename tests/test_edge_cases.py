@@ -9,7 +9,6 @@ from wirebell.operators import bars as bar_ops
 from wirebell.operators import pages
 from wirebell.operators.delivery import parse_ledger_dumps, read_ledger_body
 from wirebell.plans import quiz as quiz_plans
-from wirebell.sources.schemas import LEDGER_DUMPS
 from tests.compare import data_dir
 
 
@@ -23,8 +22,9 @@ def test_ledger_files_are_read_strictly():
 
 def test_large_ledger_file_is_imported(spark):
     body = '{"u": {"date": "7월 4일"},' + " " * 140_000_000 + '"v": {}}'
-    dumps = spark.createDataFrame([(1, "a.json", dt.datetime(2024, 7, 5), "")], LEDGER_DUMPS).withColumn(
-        "body", F.concat(F.lit('{"u": {"date": "7월 4일"},'), F.expr("repeat(' ', 140000000)"), F.lit('"v": {}}')))
+    dumps = spark.range(1, 2).select(
+        F.col("id").alias("dump_id"), F.lit("a.json").alias("file_name"), F.lit(dt.datetime(2024, 7, 5)).alias("dumped_at"),
+        F.concat(F.lit('{"u": {"date": "7월 4일"},'), F.expr("repeat(' ', int(id * 140000000))"), F.lit('"v": {}}')).alias("body"))
     entries, quarantine = parse_ledger_dumps(dumps)
     assert read_ledger_body(body)[0] is None
     assert sorted(r["url"] for r in entries.collect()) == ["u", "v"] and quarantine.count() == 0
