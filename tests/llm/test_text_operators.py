@@ -160,3 +160,41 @@ def test_nearest_vectors_like_brute_force(spark, count):
         assert all(abs(score - math.dist(vectors[query], vectors[k])) < 1e-12 for _, k, score in own)
         hits, total = hits + len({k for _, k in best} & {k for _, k, _ in own}), total + len(best)
     assert hits >= 0.9 * total
+
+
+def test_many_copies_of_one_text_share_its_class(spark):
+    """Each copy is near the original but not near most other copies."""
+    rng, original = random.Random(10), words(300, 11)
+    texts = []
+    for _ in range(400):
+        copy = original[:]
+        for _ in range(6):
+            copy[rng.randrange(300)] = "new" + str(rng.randrange(1000))
+        texts.append(" ".join(copy))
+    texts[217] = " ".join(original)
+    assert {r.class_id for r in similar.similar_texts(docs(spark, texts)).collect()} == {0}
+
+
+NO_ROWS = {
+    "licences": lambda d: licenses.license_scan(d),
+    "passages": lambda d: passages.without_repeats(d),
+    "secrets": lambda d: credentials.secret_digest(credentials.secret_scan(d)),
+    "similar": lambda d: similar.similar_texts(d),
+    "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity(d.withColumn("toxic", F.lit(1)))),
+    "pages": lambda d: extraction.extract_text(d.selectExpr("doc_id page_id", "text url", "text html")),
+    "urls": lambda d: urls.judge_urls(d.selectExpr("doc_id page_id", "text url"), [("com/", "allow")]),
+    "vectors": lambda d: neighbours.nearest_vectors(
+        d.selectExpr("doc_id vec_id", "cast(null as array<double>) embedding"), F.lit(True)),
+}
+
+
+@pytest.mark.parametrize("name", NO_ROWS)
+def test_empty_tables_give_empty_results(spark, name):
+    assert NO_ROWS[name](docs(spark, ["x"]).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["licences", "passages", "secrets", "similar", "toxicity", "pages", "urls"])
+def test_repeated_rows_and_null_ids_keep_their_rows(spark, name):
+    twice = docs(spark, ["one two", None, ""])
+    unnamed = twice.withColumn("doc_id", F.lit(None).cast("long"))
+    assert NO_ROWS[name](twice.union(twice).union(unnamed)).count() == 9

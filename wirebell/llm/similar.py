@@ -78,21 +78,30 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def candidates(texts: DataFrame, depth: int) -> DataFrame:
-    """Pairs (a, b) of ids that share a branch, from (id, paths)."""
+    """Pairs (a, b) of ids that share a branch, from (id, paths).
+
+    In a branch with too many texts to pair all, each is paired with the
+    central one: the text that shares its branches with most others.  Edits
+    move a copy out of branches, so this is the original that the copies are
+    nearest to, or the copy closest to it.
+    """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     rows = texts.select("id", "paths", tree).select("id", "tree", F.slice("paths", F.col("tree") * DEPTH + 1, DEPTH).alias("path"))
     pairs = None
     for level in range(depth, DEPTH + 1):
         keyed = rows.withColumn("branch", F.xxhash64("tree", F.slice("path", 1, level)))
-        branches = (keyed.groupBy("branch").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lead"))
-                    .filter("n > 1"))
+        branches = keyed.groupBy("branch").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         shared = settle(keyed.join(branches, "branch"))
         small = shared.filter(F.col("n") <= BRANCH).groupBy("branch").agg(F.array_sort(F.collect_list("id")).alias("ids"))
         later = F.transform("ids", lambda a, k: F.transform(
             F.slice("ids", k + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
         found = small.select(F.explode(F.flatten(later)).alias("pair")).select("pair.*")
         large = shared.filter(F.col("n") > BRANCH)
-        found = found.union(large.filter("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")))
+        company = large.groupBy("id").agg(F.sum("n").alias("company"))
+        centres = (large.select("id", "branch").join(company, "id")
+                   .groupBy("branch").agg(F.max_by("id", F.struct("company", "id")).alias("centre")))
+        found = found.union(large.select("id", "branch").join(centres, "branch").filter("id <> centre")
+                            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
         pairs = found if pairs is None else pairs.union(found)
         rows = large.select("id", "tree", "path")
         if not rows.limit(1).count():
