@@ -11,7 +11,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-OWN_TABLES = ("listings", "bars", "runs", "requests", "crawl", "ledger", "ledger_dumps", "receipts")
+OWN_TABLES = ("listings", "bars", "runs", "requests", "crawl", "ledger", "ledger_dumps", "receipts",
+              "history_files", "corporate_actions")
 
 
 def data_dir(sf: str) -> str:

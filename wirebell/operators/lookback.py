@@ -39,6 +39,19 @@ def attach_runs(bars: DataFrame, runs: DataFrame, days: int = LOOKBACK_DAYS) ->
         & (F.col("trade_date") >= F.date_sub("as_of", days))).drop("_wk")
 
 
+def attach_latest(bars: DataFrame, runs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each run with every code's latest bar of the look-back; ``next_date`` is the date of the code's next bar.
+
+    A bar is only expanded to the weeks in which it is the latest one, so the
+    join makes about one row per run and code.
+    """
+    last = F.least(F.date_add("trade_date", days), F.date_sub("next_date", 1))
+    expanded = bars.withColumn("_last", last).withColumn(
+        "_wk", F.explode(F.sequence(week_bucket(F.col("trade_date")), week_bucket(F.col("_last")))))
+    joined = expanded.join(runs.select("as_of", week_bucket(F.col("as_of")).alias("_wk")), "_wk")
+    return joined.where(F.col("as_of").between(F.col("trade_date"), F.col("_last"))).drop("_wk", "_last")
+
+
 def lookback_rows(bars: DataFrame, runs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Look-back bars of every run with ``age``: later bars in the same window.
 

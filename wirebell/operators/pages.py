@@ -154,3 +154,24 @@ def fetch_index(crawl: DataFrame) -> DataFrame:
                          F.col("html").isNotNull().alias("has_body"),
                          F.octet_length("html").alias("body_bytes"))
             .dropDuplicates(["fetch_id"]))
+
+
+def crawl_retries(crawl: DataFrame, search_urls: DataFrame) -> DataFrame:
+    """Per article URL: failed fetches before the first success, and the delay they caused.
+
+    Search pages are left out.  A URL that never succeeded counts all its
+    fetches and has no delay.
+    """
+    ok = (F.col("status") == 200) & F.col("html").isNotNull()
+    fetches = (crawl.select("fetch_id", "url", F.coalesce(ok, F.lit(False)).alias("ok"),
+                            F.struct("fetched_at", "fetch_id").alias("turn")).dropDuplicates(["fetch_id"])
+               .join(search_urls, F.col("url") == F.col("search_url"), "left_anti"))
+    first = fetches.groupBy("url").agg(F.min(F.when(F.col("ok"), F.col("turn"))).alias("success"))
+    early = F.col("success").isNull() | (F.col("turn") < F.col("success"))
+    failed = (fetches.where(~F.col("ok")).join(first, "url").where(early)
+              .groupBy("url").agg(F.count("*").alias("n_failed"), F.min("turn")["fetched_at"].alias("failed_at")))
+    delay = (F.unix_micros("success.fetched_at") - F.unix_micros("failed_at")) / 1e6
+    return first.join(failed, "url", "left").select(
+        "url", F.coalesce("n_failed", F.lit(0)).cast("long").alias("n_failed"),
+        F.col("success.fetched_at").alias("first_success_at"),
+        F.when(F.col("success").isNotNull(), F.coalesce(delay, F.lit(0.0))).alias("delay_seconds"))

@@ -259,3 +259,49 @@ def quiz_digest(unseen: DataFrame, facts: DataFrame, pairs: DataFrame) -> DataFr
                        F.col("url"), F.lit(QUIZ_DATE_PREFIX), F.col("date_label"), F.lit(QUIZ_DATE_SUFFIX), body)
     return joined.select(F.col("url").alias("message_id"), "date_label",
                          F.size(items).cast("int").alias("n_pairs"), content.alias("content"))
+
+
+def changed_articles(crawl: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``(url, old_id, new_id)``: the fetch before delivery and the latest one, of articles fetched again since."""
+    delivered = ledger.groupBy("url").agg(F.min("processed_at").alias("delivered_at"))
+    turn = F.struct("fetched_at", "fetch_id")
+    ends = (page_ops.ok_fetches(crawl).select("url", "fetched_at", "fetch_id").join(delivered, "url").groupBy("url").agg(
+        F.max(F.when(F.col("fetched_at") <= F.col("delivered_at"), turn))["fetch_id"].alias("old_id"),
+        F.max(turn)["fetch_id"].alias("new_id")))
+    return ends.where(F.col("old_id") != F.col("new_id"))
+
+
+def answer_corrections(changed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Answers of the new page that the old page lacks, with the old page's answers to the same title."""
+    side = lambda name: changed.select("url", F.col(name).alias("fetch_id")).join(pairs, "fetch_id")
+    old = side("old_id").groupBy("url", "title").agg(F.array_sort(F.collect_set("answer")).alias("old_answers"))
+    new = side("new_id").select("url", "title", "answer").distinct()
+    both = new.join(old, ["url", "title"], "left").withColumn(
+        "old_answers", F.coalesce("old_answers", F.array().cast("array<string>")))
+    change = F.when(F.size("old_answers") == 0, "added").otherwise("changed")
+    return (both.where(~F.array_contains("old_answers", F.col("answer")))
+            .select("url", "title", "answer", change.alias("change"), "old_answers"))
+
+
+def plain(text: Column) -> Column:
+    """Text with the escapes of markup undone and every run of white space as one space."""
+    for name, character in (("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", "\u00a0"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(name), F.lit(character))
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
+
+
+def daily_answers(pairs: DataFrame, crawl: DataFrame) -> DataFrame:
+    """Per day and question, the answer that most hosts give; on a tie the smallest.
+
+    An article belongs to the Korean date of its first successful fetch.
+    """
+    seen = page_ops.ok_fetches(crawl).groupBy("url").agg(
+        kst_date(F.min("fetched_at")).alias("quiz_date"),
+        F.max_by("host", F.struct("fetched_at", "fetch_id")).alias("host"))
+    given = (pairs.select("url", plain(F.col("title")).alias("title"), plain(F.col("answer")).alias("answer"))
+             .where("title <> '' and answer <> ''").join(seen, "url")
+             .select("quiz_date", "title", "answer", "host").distinct())
+    support = given.groupBy("quiz_date", "title", "answer").agg(F.count("*").alias("n"))
+    return support.groupBy("quiz_date", "title").agg(
+        F.min_by("answer", F.struct(-F.col("n"), "answer")).alias("answer"),
+        F.max("n").alias("n_hosts"), F.count("*").alias("n_answers"))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirebell.functions.time import kst_clock_text
 from wirebell.operators.bars import DEFAULT, IndicatorParams
+from wirebell.operators.lookback import attach_latest
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,29 @@ def backtest(profile: DataFrame, universe: DataFrame, leads=(1, 5, 20),
     return passed.select("as_of", "code", "name", "close", *[ret(k) for k in leads])
 
 
+def performance(adjusted: DataFrame, runs: DataFrame, matched: DataFrame, horizons=(1, 5, 20)) -> DataFrame:
+    """Per run and horizon: the mean return of the matches and of all codes in ``adjusted``.
+
+    ``adjusted`` holds the split-adjusted bars of the market, ``matched`` the
+    distinct ``(as_of, code)`` of the screen's matches.
+    """
+    w = Window.partitionBy("code").orderBy("trade_date")
+    ends = adjusted.select("code", "trade_date", "close", F.lead("trade_date").over(w).alias("next_date"),
+                           *[F.lead("close", k).over(w).alias(f"end_{k}") for k in horizons])
+    gains = F.array(*[F.struct(F.lit(k).alias("horizon"), F.when(
+        F.col("close") != 0, F.col(f"end_{k}") / F.col("close") - 1).alias("gain")) for k in horizons])
+    measured = (attach_latest(ends, runs).join(matched.withColumn("hit", F.lit(True)), ["as_of", "code"], "left")
+                .select("as_of", "hit", F.inline(gains)))
+    means = measured.groupBy("as_of", "horizon").agg(
+        F.count(F.when(F.col("hit"), F.col("gain"))).alias("n_measured"),
+        F.avg(F.when(F.col("hit"), F.col("gain"))).alias("match_return"), F.avg("gain").alias("market_return"))
+    counts = matched.groupBy("as_of").agg(F.count("*").alias("n_matches"))
+    rows = runs.select("as_of", F.explode(F.array(*map(F.lit, horizons))).alias("horizon"))
+    return (rows.join(counts, "as_of", "left").join(means, ["as_of", "horizon"], "left")
+            .select("as_of", "horizon", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_matches", "n_measured")],
+                    "match_return", "market_return"))
+
+
 def screen_header(p: ScreenParams = DEFAULT_SCREEN, i: IndicatorParams = DEFAULT) -> str:
     """What a match has to meet, in words, from the parameters in use."""
     return (f"종목 선별 기준\n"

@@ -90,3 +90,14 @@ FETCH_INDEX_SQL = """
 SELECT fetch_id, url, host, fetched_at, status, html IS NOT NULL AS has_body,
        octet_length(encode(html)) AS body_bytes
 FROM (SELECT DISTINCT ON (fetch_id) * FROM crawl)"""
+
+CRAWL_RETRIES_SQL = """
+WITH fetches AS (
+  SELECT DISTINCT fetch_id, url, fetched_at, coalesce(status = 200 AND html IS NOT NULL, false) AS ok
+  FROM crawl WHERE url NOT IN (SELECT search_url FROM requests)),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS no FROM fetches),
+firsts AS (SELECT url, min(no) FILTER (ok) AS no, min(fetched_at) FILTER (ok) AS at FROM numbered GROUP BY url)
+SELECT f.url, count(*) FILTER (NOT n.ok AND (f.no IS NULL OR n.no < f.no)) AS n_failed, f.at AS first_success_at,
+       CASE WHEN f.no IS NOT NULL THEN coalesce(
+         (epoch_us(f.at) - epoch_us(min(n.fetched_at) FILTER (NOT n.ok AND n.no < f.no))) / 1e6, 0) END AS delay_seconds
+FROM firsts f JOIN numbered n ON n.url = f.url GROUP BY f.url, f.no, f.at"""

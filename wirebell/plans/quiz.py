@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirebell.operators import delivery, pages as page_ops, quiz
+from wirebell.operators import delivery, pages as page_ops, quiz, replay
 from wirebell.operators.outbox import outbox_rows, queue_messages, read_outbox
 from wirebell.session import checkpoint_root, scratch_path
 from wirebell.sources import tables
@@ -200,3 +200,37 @@ def fetch_index(spark: SparkSession, tables_dir: str, target: str | None = None)
     page_ops.fetch_index(tables.read_crawl(spark, tables_dir)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("fetch_id", "url", "host", "fetched_at", "status",
                                              "has_body", "body_bytes")
+
+
+def crawl_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per article URL: failures before the first successful fetch and the delay they caused."""
+    searches = tables.read_requests(spark, tables_dir).select("search_url").distinct()
+    return page_ops.crawl_retries(tables.read_crawl(spark, tables_dir), searches)
+
+
+def answer_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers added or changed on an article after it was delivered."""
+    checkpoint_root(spark)
+    crawl = tables.read_crawl(spark, tables_dir)
+    changed = quiz.changed_articles(crawl, tables.read_ledger(spark, tables_dir)).checkpoint(eager=True)
+    _, pairs = quiz.fetch_pairs(crawl, changed.select(F.explode(F.array("old_id", "new_id")).alias("fetch_id")))
+    return quiz.answer_corrections(changed, pairs)
+
+
+def daily_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One answer sheet per day from all sites' articles."""
+    return quiz.daily_answers(page_pairs(spark, tables_dir), tables.read_crawl(spark, tables_dir))
+
+
+def quiz_replay(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """The outcome of every request, had they all run in time order against one ledger.
+
+    Writes the ledger as the last request leaves it to a new folder.
+    """
+    ledger_path = ledger_path or scratch_path(spark, "replayed_ledger")
+    ledger = tables.read_ledger(spark, tables_dir)
+    outcomes = replay.replay(tables.read_requests(spark, tables_dir), resolved_articles(spark, tables_dir), ledger,
+                             tables.read_receipts(spark, tables_dir)).checkpoint(eager=True)
+    sent = outcomes.where("outcome = 'sent'").select("url", "date_label", F.col("requested_at").alias("processed_at"))
+    ledger.unionByName(sent).write.mode("errorifexists").parquet(ledger_path)
+    return outcomes.select("request_id", "url", "outcome", "send_no")

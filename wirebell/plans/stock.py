@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirebell.operators import adjust, backfill
 from wirebell.operators import bars as bar_ops
 from wirebell.operators import listings as listing_ops
 from wirebell.operators import lookback, screen
 from wirebell.operators.outbox import outbox_rows, queue_messages, read_outbox
-from wirebell.session import scratch_path
+from wirebell.session import checkpoint_root, scratch_path
 from wirebell.sources import tables
 
 
@@ -204,6 +205,35 @@ def screen_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screen.backtest(run_profile(spark, tables_dir, universe=universe, later_bars=True), universe)
 
 
+def adjusted_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars adjusted for splits and share issues, with the factor used."""
+    return adjust.adjusted_bars(clean_bars(spark, tables_dir), tables.read_table(spark, tables_dir, "corporate_actions"))
+
+
+def screen_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and horizon: split-adjusted returns of the screen's matches against the whole market."""
+    checkpoint_root(spark)
+    matched = stock_screen(spark, tables_dir).select("as_of", "code").distinct().checkpoint(eager=True)
+    market = screen.restrict_to_codes(adjusted_bars(spark, tables_dir), screen.listed_codes(_universe(spark, tables_dir)))
+    return screen.performance(market, tables.read_runs(spark, tables_dir), matched)
+
+
+def history_backfill(spark: SparkSession, tables_dir: str, target: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """Load the newest text history of every symbol into a new bars table and return it read back.
+
+    A symbol whose file can't be read goes to quarantine whole, with its file's id.
+    """
+    target = target or scratch_path(spark, "history_bars")
+    quarantine_path = quarantine_path or scratch_path(spark, "history_quarantine")
+    checkpoint_root(spark)
+    files = tables.read_table(spark, tables_dir, "history_files")
+    parsed = backfill.parse_histories(backfill.latest_files(files)).checkpoint(eager=True)
+    parsed.where("not good").select("code", "file_id").write.mode("errorifexists").parquet(quarantine_path)
+    backfill.history_bars(parsed).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def screen_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One rendered digest per run date: the match lines, count and run time, or a no-match message."""
     return screen.screen_digest(stock_screen(spark, tables_dir), tables.read_runs(spark, tables_dir))

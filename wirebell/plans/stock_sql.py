@@ -307,3 +307,43 @@ def _with_digest_wording(template: str) -> str:
 
 
 SCREEN_DIGEST_SQL = _with_digest_wording(_SCREEN_DIGEST_TEMPLATE)
+
+#: Clean bars with the product of the ratios that took effect later, up to the code's latest bar.
+ADJUSTED = """
+acts AS (
+  SELECT code, ex_date, CASE WHEN isfinite(r) AND r > 0 THEN r ELSE 1 END AS ratio
+  FROM (SELECT code, ex_date, first(ratio ORDER BY announced_at DESC) AS r FROM corporate_actions GROUP BY ALL)),
+factors AS (
+  SELECT b.code, b.trade_date, product(a.ratio) AS f
+  FROM clean b JOIN acts a ON a.code = b.code AND a.ex_date > b.trade_date
+   AND a.ex_date <= (SELECT max(trade_date) FROM clean m WHERE m.code = b.code)
+  GROUP BY ALL),
+adjusted AS (
+  SELECT b.code, b.trade_date, open / coalesce(f, 1) AS open, high / coalesce(f, 1) AS high, low / coalesce(f, 1) AS low,
+         close / coalesce(f, 1) AS close, volume * coalesce(f, 1) AS volume, coalesce(f, 1) AS factor
+  FROM clean b LEFT JOIN factors USING (code, trade_date))"""
+
+ADJUSTED_BARS_SQL = "WITH " + CLEAN_BARS + "," + ADJUSTED + """
+SELECT * FROM adjusted"""
+
+SCREEN_PERFORMANCE_SQL = ("WITH " + LOOKBACK_INDICATORS + "," + UNIVERSE + "," + ADJUSTED + """,
+hits AS (
+  SELECT DISTINCT p.as_of, p.code FROM prof p JOIN universe u ON u.code = p.code
+  WHERE""" + SCREEN_PASSES + """),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY code ORDER BY trade_date) AS no FROM adjusted),
+starts AS (
+  SELECT r.as_of, n.code, max(n.no) AS no
+  FROM runs r JOIN numbered n ON n.trade_date BETWEEN r.as_of - 121 AND r.as_of
+  WHERE n.code IN (SELECT code FROM universe) GROUP BY ALL),
+gains AS (
+  SELECT s.as_of, s.code, h.horizon, CASE WHEN a.close <> 0 THEN b.close / a.close - 1 END AS gain
+  FROM starts s CROSS JOIN (VALUES (1), (5), (20)) h(horizon)
+  JOIN numbered a ON a.code = s.code AND a.no = s.no
+  LEFT JOIN numbered b ON b.code = s.code AND b.no = s.no + h.horizon)
+SELECT r.as_of, h.horizon, (SELECT count(*) FROM hits WHERE hits.as_of = r.as_of) AS n_matches,
+       count(g.gain) FILTER (hits.code IS NOT NULL) AS n_measured,
+       avg(g.gain) FILTER (hits.code IS NOT NULL) AS match_return, avg(g.gain) AS market_return
+FROM runs r CROSS JOIN (VALUES (1), (5), (20)) h(horizon)
+LEFT JOIN gains g ON g.as_of = r.as_of AND g.horizon = h.horizon
+LEFT JOIN hits ON hits.as_of = g.as_of AND hits.code = g.code
+GROUP BY r.as_of, h.horizon""")

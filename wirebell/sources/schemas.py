@@ -66,6 +66,20 @@ RECEIPTS = T.StructType([
     T.StructField("sent_at", T.TimestampType()),
 ])
 
+HISTORY_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+CORPORATE_ACTIONS = T.StructType([
+    T.StructField("code", T.StringType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("ratio", T.DoubleType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
 OUTBOX = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("topic", T.StringType()),
@@ -83,6 +97,8 @@ SCHEMAS = {
     "ledger": LEDGER,
     "ledger_dumps": LEDGER_DUMPS,
     "receipts": RECEIPTS,
+    "history_files": HISTORY_FILES,
+    "corporate_actions": CORPORATE_ACTIONS,
 }
 
 PAGES = T.StructType([
