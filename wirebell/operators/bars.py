@@ -94,12 +94,10 @@ def bar_features(bars: DataFrame, p: IndicatorParams = DEFAULT) -> DataFrame:
 
     Columns: the bar, ``rn`` (1-based position in the code's history), ``ma_fast``,
     ``ma_slow``, ``conversion_line``, ``base_line``, ``leading_span1``,
-    ``leading_span2``, ``is_cross``, ``cloud1``, ``cloud2``, the trailing
-    volume statistics, forward closes, and the frame-start dates used to
-    restrict values to a look-back window.
+    ``leading_span2``, ``is_cross``, ``cloud1``, ``cloud2``, forward closes,
+    and the frame-start dates used to restrict values to a look-back window.
     """
     w = _by_code()
-    vol = _frame(p.recent_volume)
     step1 = bars.select(
         "*",
         F.row_number().over(w).alias("rn"),
@@ -108,10 +106,6 @@ def bar_features(bars: DataFrame, p: IndicatorParams = DEFAULT) -> DataFrame:
         channel_midpoint(p.conversion).alias("conversion_line"),
         channel_midpoint(p.base).alias("base_line"),
         channel_midpoint(p.span2).alias("leading_span2"),
-        F.count("volume").over(vol).alias("recent_vol_n"),
-        F.sum("volume").over(vol).alias("recent_vol_sum"),
-        F.max("volume").over(vol).alias("recent_vol_max"),
-        frame_start(p.recent_volume).alias("recent_vol_start"),
         # previous bar's slow frame starts p.slow bars back
         F.lag("trade_date", p.slow).over(w).alias("cross_start"),
         # the displaced spans' frames start displacement + length - 1 bars back

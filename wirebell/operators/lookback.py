@@ -8,12 +8,10 @@ of those buckets, and the exact date range is applied as a residual filter.
 Runs are unique per date, so a bar meets at most ``days + 1`` runs and the
 expansion is bounded whatever the number of runs.
 
-``run_profile`` then reduces each ``(as_of, code)`` group to one row with a
-single aggregation.  Grouped aggregates are partial-aggregated right after the
-broadcast join, so the exchange carries one row per group and map task, not
-the expanded bars.  Values that belong to the latest bar (age 0) are read with
-``max_by(..., trade_date)`` and checked against the look-back start using the
-frame-start dates from ``bar_features``.
+``run_profile`` needs no such pairs.  It joins each run to every code's latest
+bar only, which already carries what the screen tests: values over the whole
+history, checked against the look-back start by their frame-start dates, and
+the dates and volumes of the days before it.
 """
 
 from __future__ import annotations
@@ -74,10 +72,6 @@ def last_bars(bars: DataFrame, runs: DataFrame, n: int = 90, days: int = LOOKBAC
     return rows.where(F.col("age") < n).select("as_of", "code", "trade_date", "age", "close", "volume")
 
 
-_LATEST_COLS = ("close", "recent_vol_n", "recent_vol_sum", "recent_vol_max", "recent_vol_start",
-                "recent_cross_start", "cloud1", "cloud2", "cloud1_start", "cloud2_start")
-
-
 def run_profile(features: DataFrame, runs: DataFrame, p: IndicatorParams = DEFAULT,
                 days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row per run and code with look-back bars: every screen input.
@@ -86,30 +80,25 @@ def run_profile(features: DataFrame, runs: DataFrame, p: IndicatorParams = DEFAU
     ``has_cross``, ``last_date``, ``close`` (age 0), ``cloud1``, ``cloud2``
     (spans at age ``displacement``), and the forward closes of the age-0 bar.
     """
-    lead_cols = tuple(f"close_next_{k}" for k in p.leads)
-    pairs = attach_runs(features.select("code", "trade_date", "volume", *_LATEST_COLS, *lead_cols), runs, days)
-    grouped = pairs.groupBy("as_of", "code").agg(
-        F.count("*").alias("n_bars"),
-        F.count("volume").alias("all_vol_n"),
-        F.sum("volume").alias("all_vol_sum"),
-        F.max("volume").alias("all_vol_max"),
-        F.max("trade_date").alias("last_date"),
-        *[F.max_by(c, "trade_date").alias(c) for c in _LATEST_COLS + lead_cols],
-    )
+    lead_cols = [f"close_next_{k}" for k in p.leads]
+    w = Window.partitionBy("code").orderBy("trade_date")
+    # a code has at most one bar a day, so the last days + 1 bars hold the whole look-back
+    bars = features.select(
+        "code", "trade_date", "close", "recent_cross_start", "cloud1", "cloud2", "cloud1_start", "cloud2_start", *lead_cols,
+        F.lead("trade_date").over(w).alias("next_date"),
+        F.collect_list(F.struct("trade_date", "volume")).over(w.rowsBetween(-days, 0)).alias("seen"))
     start = F.date_sub("as_of", days)
-    # the trailing-volume frame lies inside the look-back: use it; otherwise the
-    # look-back holds fewer bars than the frame and all of them count
-    inside = F.col("recent_vol_start") >= start
-    vol_n = F.when(inside, F.col("recent_vol_n")).otherwise(F.col("all_vol_n"))
-    vol_sum = F.when(inside, F.col("recent_vol_sum")).otherwise(F.col("all_vol_sum"))
-    vol_max = F.when(inside, F.col("recent_vol_max")).otherwise(F.col("all_vol_max"))
-    return grouped.select(
-        "as_of", "code", "n_bars",
-        F.when(vol_n > 0, vol_sum / vol_n).alias("avg_volume"),
-        vol_max.alias("max_volume"),
+    latest = attach_latest(bars, runs, days).withColumn("seen", F.filter("seen", lambda b: b["trade_date"] >= start))
+    n_bars = F.size("seen")
+    recent = F.slice("seen", F.greatest(n_bars - p.recent_volume + 1, F.lit(1)), p.recent_volume)
+    volumes = F.filter(F.transform(recent, lambda b: b["volume"]), lambda v: v.isNotNull())
+    total = F.aggregate("volumes", F.lit(0).cast("long"), lambda total, v: total + v)
+    return latest.withColumn("volumes", volumes).select(
+        "as_of", "code", n_bars.cast("long").alias("n_bars"),
+        F.when(F.size("volumes") > 0, total / F.size("volumes")).alias("avg_volume"),
+        F.array_max("volumes").alias("max_volume"),
         F.coalesce(F.col("recent_cross_start") >= start, F.lit(False)).alias("has_cross"),
-        "last_date", "close",
+        F.col("trade_date").alias("last_date"), "close",
         F.when(F.col("cloud1_start") >= start, F.col("cloud1")).alias("cloud1"),
         F.when(F.col("cloud2_start") >= start, F.col("cloud2")).alias("cloud2"),
-        *lead_cols,
-    )
+        *lead_cols)
