@@ -8,7 +8,8 @@ from wirebell.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(app_name="wirebell-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session(app_name="wirebell-tests", master="local[4]", shuffle_partitions=4,
+                            extra_conf={"spark.driver.memory": "6g"})  # one test reads a file of 140 MB
     session.sparkContext.setLogLevel("ERROR")
     sc = session.sparkContext
     if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
