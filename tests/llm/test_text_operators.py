@@ -175,6 +175,34 @@ def test_many_copies_of_one_text_share_its_class(spark):
     assert {r.class_id for r in similar.similar_texts(docs(spark, texts)).collect()} == {0}
 
 
+def test_copies_without_their_original_like_brute_force(spark):
+    """More copies than a branch pairs one by one, in several blocks; most are near only some of the others."""
+    rng, original, texts = random.Random(12), words(300, 13), []
+    for _ in range(700):
+        copy = original[:]
+        for place in rng.sample(range(300), 4):
+            copy[place] = "new" + str(rng.randrange(10**6))
+        texts.append(" ".join(copy))
+    grams = [{hash(tuple(own[i:i + 5])) for i in range(len(own) - 4)} for own in map(str.split, texts)]
+    near = {k: [] for k in range(len(texts))}
+    for a in near:
+        for b in range(a):
+            both = len(grams[a] & grams[b])
+            if both / (len(grams[a]) + len(grams[b]) - both) >= 0.8:
+                near[a].append(b)
+                near[b].append(a)
+    root = {}
+    for start in near:
+        todo = [start] if start not in root else []
+        while todo:
+            if (k := todo.pop()) not in root:
+                root[k] = start
+                todo += near[k]
+    assert sum(map(len, near.values())) > 10_000
+    got = rows(similar.similar_texts(docs(spark, texts)))
+    assert {k: (r.class_id, r.n_links) for k, r in got.items()} == {k: (root[k], len(near[k])) for k in near}
+
+
 NO_ROWS = {
     "licences": lambda d: licenses.license_scan(d),
     "passages": lambda d: passages.without_repeats(d),
