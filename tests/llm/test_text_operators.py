@@ -1,6 +1,7 @@
 """Text operators against plain versions of themselves; texts, credentials and pages are made up for the tests."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -47,6 +48,15 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert decontaminate.benchmark_overlap(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_wherever_words_are_changed(spark):
+    item, texts = words(15, 20), []
+    for changed in itertools.combinations(range(15), 3):
+        texts.append(" ".join(["before", *("other" if k in changed else word for k, word in enumerate(item)), "after"]))
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = decontaminate.benchmark_overlap(docs(spark, texts), bench).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_equal) for r in got) == [(k, 1, 12) for k in range(len(texts))]
+
+
 def test_main_text_of_pages(spark):
     html = ("<body><nav><a href=/>Home</a></nav><div class=ad>Buy this now</div><article><h1>A &amp; B</h1><p>One\n two<p>Yes."
             "<div class='comments'><p>Nice story, thanks</p></div></article><footer>(c)</footer></body>")

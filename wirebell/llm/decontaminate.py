@@ -2,9 +2,9 @@
 
 Spaced seeds are masks over consecutive words that ignore some places, so a
 changed word at an ignored place does no harm.  The hashes of all masks at all
-places of the benchmark are joined with those of the training texts.  Hits of
-one item on the same alignment are then put together: the item's words that
-they prove equal are the overlap.  Everything is DataFrame expressions.
+places of the benchmark are joined with those of the training texts.  A hit
+tells where a text may hold an item; all words of the item are then compared
+with the text's words there.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wirebell.llm.common import text_or_empty
 
-#: 1 compares the word at that place, 0 ignores it.
-MASKS = ("1110111", "11011011")
+#: 1 compares the word at that place, 0 ignores it.  Any item of 3 or more words, of which at most a fifth
+#: are changed, has three equal words in a row, or is one of 5 words with the middle one changed.
+MASKS = ("111", "11011")
 #: Seeds of the benchmark that one join sends to every executor, at most.
 BLOCK_SEEDS = 400_000
 
@@ -49,28 +50,32 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """One row per document, item and place where the document holds (most of) the item.
 
     An overlap counts from ``least_words`` equal words at equal distances, or
-    from ``least_share`` of the item's words.  Items shorter than a mask hold
-    no seed and aren't searched; null and empty texts match nothing.  Repeated
+    from ``least_share`` of the item's words.  Places are found by three equal
+    words in a row, or by two on either side of a changed one.  Items of one or
+    two words aren't searched; null and empty texts match nothing.  Repeated
     rows give the same overlaps once.  The benchmark is joined in blocks of
     bounded size, each sent to every executor.
     """
-    # one row per item and place, and every item in one block
     items = (benchmark.select(F.col(item_col).alias("item"), words_of(text_or_empty(item_text_col)).alias("words"))
-             .withColumn("n_item", F.size("words")))
-    total = items.agg(F.sum("n_item")).first()[0] or 0
+             .withColumn("item_key", F.xxhash64("item", "words")))
+    total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = -(-total * len(MASKS) // BLOCK_SEEDS) or 1
-    texts = docs.select(F.col(id_col).alias("id"), words_of(text_or_empty(text_col)).alias("words"))
+    text = text_or_empty(text_col)
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), words_of(text).alias("words"))
     found = None
     for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
-        wanted = seeds(part, ["item", "n_item"]).withColumnRenamed("place", "item_place").distinct()
-        hits = seeds(texts, ["id"]).join(F.broadcast(wanted), ["mask", "seed"])
+        # every item is in one block as a whole
+        part = items.filter(F.pmod("item_key", F.lit(blocks)) == block)
+        wanted = seeds(part, ["item_key"]).withColumnRenamed("place", "item_place").distinct()
+        hits = seeds(texts, ["id", "text_key"]).join(F.broadcast(wanted), ["mask", "seed"])
         found = hits if found is None else found.unionByName(hits)
-    offsets = F.array(*(F.array(*(F.lit(k) for k, bit in enumerate(mask) if bit == "1")) for mask in MASKS))
-    equal = F.transform(F.element_at(offsets, F.col("mask") + 1), lambda k: F.col("item_place") + k)
-    overlaps = (found.select("id", "item", "n_item", (F.col("place") - F.col("item_place")).alias("first_word"),
-                             F.explode(equal).alias("word"))
-                .groupBy("id", "item", "n_item", "first_word").agg(F.size(F.collect_set("word")).alias("n_equal"))
+    places = (found.select(F.col("id").alias("found_id"), F.col("text_key").alias("found_key"), "item_key",
+                           (F.col("place") - F.col("item_place")).alias("first_word")).distinct()
+              .join(items.select("item_key", "item", F.col("words").alias("item_words")).dropDuplicates(["item_key"]), "item_key"))
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    equal = F.filter("item_words", lambda word, k: F.get("words", F.col("first_word") + k) == word)
+    overlaps = (texts.join(places, same).select("id", "item", "first_word", F.size(equal).alias("n_equal"),
+                                                F.size("item_words").alias("n_item"))
                 .withColumn("share", F.col("n_equal") / F.col("n_item")))
     return (overlaps.filter((F.col("n_equal") >= least_words) | (F.col("share") >= least_share))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "first_word", "n_equal", "share"))
+            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "first_word", "n_equal", "share").distinct())
