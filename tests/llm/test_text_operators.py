@@ -96,6 +96,16 @@ def test_secrets_and_their_owners(spark):
     assert [got[k].spans for k in (5, 6, 7)] == ["", "", ""]
 
 
+def test_values_in_many_repositories_of_one_owner_are_examples(spark):
+    """The credentials are made up for the test."""
+    copied, live, opaque = "AKIA" + "Z9" * 8, "AKIA" + "Q7" * 8, "Zq7_" * 9
+    texts = [*[f"key {copied} {opaque}"] * 40, *[f"key {live} {opaque[1:]}"] * 2]
+    one_owner = docs(spark, texts).withColumn("source", F.lit("hot"))
+    got = rows(credentials.secret_digest(credentials.secret_scan(one_owner)))
+    assert {(got[k].spans, got[k].n_live, got[k].n_example) for k in range(40)} == {("access:4:24", 0, 1)}
+    assert {(got[k].spans, got[k].n_live, got[k].n_example) for k in (40, 41)} == {("access:4:24,opaque:25:60", 2, 0)}
+
+
 def test_encoding_equals_one_call_of_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, rng = Tokenizer.from_file(path), random.Random(6)

@@ -1,8 +1,8 @@
 """Find credentials in texts and tell live-looking ones from copied examples.
 
 Three fixed patterns find candidates anywhere.  Each candidate's value is then
-counted over the whole corpus: a value that many owners publish is an example
-from documentation, one that a single owner publishes looks live.  Long mixed
+counted over the whole corpus: a value that many owners publish, or that stands
+in many repositories, is an example from documentation; others look live.  Long mixed
 tokens are too common to report by pattern alone, so they count as secrets
 only where that ownership test singles them out.  Everything is DataFrame
 expressions; no Python runs on the executors.
@@ -79,13 +79,14 @@ def written(spans: Column) -> Column:
 
 
 def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id",
-                owner_col: str = "source", example_owners: int = 3) -> DataFrame:
+                owner_col: str = "source", example_owners: int = 3, example_repos: int = 10) -> DataFrame:
     """One row per input row: its secrets, and which of them look live.
 
     ``base`` holds the spans of the certain kinds, ``secrets`` these and the
-    opaque tokens of a single owner; both are ordered by start, then kind.
-    ``n_live`` counts values published by fewer than ``example_owners`` owners,
-    ``n_example`` the others.  A null or empty text has none.  Null owners or
+    opaque tokens of a single owner that aren't examples; both are ordered by
+    start, then kind.  A value is an example from ``example_owners`` owners on,
+    or from ``example_repos`` repositories on, even if one owner holds them all.
+    ``n_example`` counts these, ``n_live`` the others.  A null or empty text has none.  Null owners or
     repositories count as one unnamed owner or repository.  Repeated rows give
     repeated results.
     """
@@ -98,16 +99,17 @@ def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "*", F.col("span.value").alias("value"))
     judged = (each.join(ownership(each), "value")
               .groupBy(F.col("id").alias("judged_id"), F.col("text_hash").alias("judged_hash"))
-              .agg(F.array_sort(F.collect_set(F.struct("span.*", "owners"))).alias("judged")))
+              .agg(F.array_sort(F.collect_set(F.struct("span.*", "owners", "repos"))).alias("judged")))
     same = F.col("id").eqNullSafe(F.col("judged_id")) & (F.col("text_hash") == F.col("judged_hash"))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:bigint,owners:bigint>>")
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:bigint,owners:bigint,repos:bigint>>")
     sure = lambda s: s["kind"].isin(*CERTAIN)
+    example = lambda s: (s["owners"] >= example_owners) | (s["repos"] >= example_repos)
     result = (found.join(judged, same, "left").withColumn("judged", F.coalesce("judged", none))
-              .withColumn("secrets", F.filter("judged", lambda s: sure(s) | (s["owners"] == 1))))
+              .withColumn("secrets", F.filter("judged", lambda s: sure(s) | ((s["owners"] == 1) & ~example(s)))))
     return result.select(
         F.col("id").alias(id_col), F.filter("judged", sure).alias("base"), "secrets",
-        F.size(F.filter("secrets", lambda s: s["owners"] < example_owners)).alias("n_live"),
-        F.size(F.filter("secrets", lambda s: s["owners"] >= example_owners)).alias("n_example"))
+        F.size(F.filter("secrets", lambda s: ~example(s))).alias("n_live"),
+        F.size(F.filter("secrets", example)).alias("n_example"))
 
 
 def secret_digest(scanned: DataFrame, id_col: str = "doc_id") -> DataFrame:
