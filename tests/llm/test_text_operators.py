@@ -165,6 +165,15 @@ def test_url_rules_and_words(spark):
     assert got[3].words == ["free", "casino", "bets", "win"] and (got[5].host, got[6].path) == ("", "")
 
 
+def test_names_are_split_at_words_of_the_pages(spark):
+    """The page texts are made up for the test."""
+    html = "<p class=wide>The purple lantern and the casino stood near a quiet harbour</p>"
+    given = [(k, f"http://site{k}.org/", html) for k in range(20)]
+    given += [(k, "http://purplelanterncasino.org/", "<p>purplelanterncasino</p>") for k in range(20, 40)]
+    got = rows(urls.judge_urls(spark.createDataFrame(given, "page_id int, url string, html string"), []), "page_id")
+    assert got[20].words == ["purple", "lantern", "casino"]
+
+
 @pytest.mark.parametrize("count", [3, 600])
 def test_nearest_vectors_like_brute_force(spark, count):
     rng = random.Random(9)

@@ -2,7 +2,8 @@
 
 Host names run words together ("freecasinobets").  A unigram model splits them
 at the most probable word borders (Viterbi), and multinomial naive Bayes scores
-the words of host and path.  Both are trained on labelled URLs.
+the words of host and path.  Word frequencies come from the pages themselves,
+the weights for judging from labelled names.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirebell.llm.common import map_rows
+from wirebell.llm.common import map_rows, settle, text_or_empty
 
 #: Labelled names for training, words separated by spaces: unwanted sites, then wanted ones.
 BLOCKED = """casino win; free casino; online casino bonus; poker king; slots jackpot; free bets; best bets; sports betting;
@@ -32,18 +33,24 @@ mobile; english; article; page; index; about; contact; win the cup; best practic
 
 LETTERS = re.compile(r"[^\W\d_]+")
 MAX_WORD = 24
+#: Words whose frequency the model knows, at most: the most frequent ones.
+VOCABULARY = 50_000
+#: A run of letters in a name is a word if so many sites use it; else it may be several words run together.
+WORD_SITES = 3
 
 
 class UrlModel:
     """Word costs for splitting names, and word weights for judging them; small and picklable."""
 
-    def __init__(self, blocked: Sequence[str], allowed: Sequence[str]):
+    def __init__(self, blocked: Sequence[str], allowed: Sequence[str], counts: Mapping[str, int] | None = None):
         labelled = [Counter(w for name in names for w in LETTERS.findall(name.lower())) for names in (blocked, allowed)]
         words = labelled[0] | labelled[1]
-        total = sum(words.values()) + 1
-        self.costs = {word: math.log(total / n) for word, n in words.items()}
-        self.unknown = math.log(total) + 2
-        sizes = [sum(counts.values()) + len(words) for counts in labelled]
+        # half of the probability goes to the labelled names, so that their words are known in any corpus
+        known = [(c, sum(c.values())) for c in (words, counts or {}) if c]
+        self.costs = {word: -math.log(sum(c.get(word, 0) / total for c, total in known) / len(known))
+                      for c, _ in known for word in c}
+        self.unknown = max(self.costs.values()) + 2
+        sizes = [sum(names.values()) + len(words) for names in labelled]
         self.weights = {word: math.log((labelled[0][word] + 1) / sizes[0]) - math.log((labelled[1][word] + 1) / sizes[1])
                         for word in words}
         #: Names of unwanted sites are the rarer kind.
@@ -75,10 +82,6 @@ class UrlModel:
         return words, self.prior + sum(self.weights.get(word, 0.0) for word in words)
 
 
-def default_model() -> UrlModel:
-    return UrlModel(BLOCKED.split(";"), ALLOWED.split(";"))
-
-
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -91,6 +94,36 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def word_counts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> dict[str, int]:
+    """How often the most frequent words stand in the hosts, paths and texts of the pages.
+
+    A site's own name is not counted in its texts, since it may be several
+    words run together.  Pages without the column ``html_col`` have no texts.
+    """
+    url = F.col(url_col).cast("string")
+    html = text_or_empty(html_col) if html_col in pages.columns else F.lit("")
+    words = lambda text: F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")
+    parts = pages.select(url_host(url).alias("host"), url_path(url).alias("path"), html.alias("html"))
+    site = F.regexp_replace("host", r"^(www|m|blog)\.", "").alias("site")
+    names = (parts.select(site, words(F.concat_ws(" ", F.regexp_replace("host", r"\.[^.]*$", ""), "path")))
+             .groupBy("word", "site").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("sites"))
+             .filter(F.col("sites") >= WORD_SITES).select("word", "n"))
+    shown = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&#?\w+;", " ")
+    texts = (parts.select("host", words(shown)).filter(~F.col("host").contains(F.col("word")))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    counted = settle(names.union(texts).filter(F.length("word").between(1, MAX_WORD))
+                     .groupBy("word").agg(F.sum("n").alias("n")))
+    # the least frequency that leaves no more than VOCABULARY words to collect
+    held, least = 0, None
+    for n, many in sorted(counted.groupBy("n").count().collect(), reverse=True):
+        held += many
+        if held > VOCABULARY:
+            break
+        least = n
+    return {row["word"]: row["n"] for row in counted.filter(F.col("n") >= F.lit(least)).collect()}
+
+
 def rule_verdict(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """Struct (rule, verdict) of the longest rule that fits, else null.
 
@@ -110,9 +143,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
 
     The longest rule that fits decides; otherwise the words do.  A null URL or
     one without ``://`` has an empty host and path, fits no rule and is allowed.
-    Repeated rows give repeated results.
+    Repeated rows give repeated results.  Without a ``model``, one is made from
+    the words of these pages and the labelled names.
     """
-    model = model or default_model()
+    model = model or UrlModel(BLOCKED.split(";"), ALLOWED.split(";"), word_counts(pages, url_col))
 
     def make():
         judge = lru_cache(maxsize=50_000)(model.score)
