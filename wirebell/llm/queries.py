@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirebell.llm import (bpe, credentials, decontaminate, extraction, licenses, neighbours, passages, similar,
-                          toxicity, urls)
+from wirebell.llm import (bpe, collocations, credentials, decontaminate, divergence, exact, extraction, licenses,
+                          neighbours, passages, similar, toxicity, urls)
 
 #: Tokenizer definition used by the encoding jobs, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
@@ -91,3 +91,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every stored page."""
     return extraction.extract_text(read(spark, tables_dir, "pages"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of every group of equal texts stays."""
+    return exact.exact_duplicates(read(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two and three words in every language whose words belong together most."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word frequencies of the sources of each language lie apart, and by which terms."""
+    return divergence.source_divergence(read(spark, tables_dir, "documents"))
