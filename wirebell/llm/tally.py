@@ -14,7 +14,7 @@ from wirebell.llm.hashing import BASE, U, Words, mix
 from wirebell.session import ship_package
 
 #: Different keys that a task holds at a time; beyond that it passes its sums on.
-HELD = 2_000_000
+HELD = 500_000
 
 #: 64-bit keys, the columns that belong to them, and the numbers to add up.
 Counts = tuple[np.ndarray, dict, dict]
