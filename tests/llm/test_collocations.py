@@ -73,10 +73,9 @@ def test_full_slots_change_nothing(spark):
 
 def test_scores_of_huge_counts_are_exact(spark):
     big = 3_000_000_000_017
-    phrases = spark.createDataFrame([("en", "x", 1, 0, 0, big), ("en", "y", 2, 0, 0, big + 5), ("en", None, 1, 2, 0, big - 9)],
-                                    "lang string, word string, a long, b long, c long, n long")
-    row = collocations.scored(phrases).collect()[0]
-    assert row.cut.score == 1_000_000 * (big - 9) ** 2 // (big * (big + 5))
+    counts = spark.createDataFrame([(1, big), (2, big + 5), (3, big - 9)], "phrase long, n long")
+    pair = spark.createDataFrame([(3, 2, big - 9, 1, 2, 1, 2)], "phrase long, size int, n long, l1 long, r1 long, l2 long, r2 long")
+    assert collocations.scored(pair, counts).first().score == 1_000_000 * (big - 9) ** 2 // (big * (big + 5))
 
 
 def test_no_texts(spark):

@@ -7,11 +7,12 @@ the first) have reached the least count, and is then counted in every shard
 once, through one full cycle from where it began.  So single words, pairs and
 triples are counted in the same scans, and phrases with a rare part never are.
 
-Tasks learn what has reached the least count from two tables of fixed size, one
-for words and one for pairs.  Each holds the scan after which any word (or pair)
-of a hash slot got there.  Where others share the slot, a phrase may be counted
+Scans carry each phrase as a hash.  Tasks learn what has reached the least count
+from a table of fixed size, which holds the scan after which any phrase of a
+hash slot got there.  Where others share the slot, a phrase may be counted
 without need, but always through a whole cycle: its start depends only on the
-table, and an entry never changes once it is set.
+table, and an entry never changes once it is set.  A last scan reads the words
+of the phrases that were frequent.
 """
 
 from __future__ import annotations
@@ -22,128 +23,150 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirebell.llm.common import settle, text_or_empty
+from wirebell.llm.common import stored, text_or_empty
 from wirebell.llm.hashing import U, hash_words
 from wirebell.llm.tally import joined, name_hash, summed, tally, texts_at
 
-#: Hash slots of each table, a power of two; more words than that make scans slower, not wrong.
+#: Hash slots of the table, a power of two; more phrases than that make scans slower, not wrong.
 SLOTS = 1 << 24
 NEVER = 255
+#: Different phrases that a task holds at a time.
+HELD = 1_500_000
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 IN_WORD = ~np.isin(np.arange(256), list(BREAKS + b" \t"))
 
-PHRASES = "lang string, word string, a long, b long, c long, start int, n long"
-KEY = ["lang", "word", "a", "b", "c", "start"]
 
+class Phrases:
+    """The words of a batch (lang, text), and the hashes of all phrases of one to three of them.
 
-def phrase_counter(scan: int, shards: int, words_at: np.ndarray, pairs_at: np.ndarray):
-    """Function that counts the phrases of a batch (lang, text) that are active in this scan."""
-    mask = U(len(words_at) - 1)
+    ``keys[size]`` has the phrase that begins at each word, and ``whole[size]`` whether it lies in one piece.
+    Equal words of two langs have different hashes.
+    """
 
+    def __init__(self, batch: pa.RecordBatch):
+        self.words = hash_words(batch.column("text"), IN_WORD)
+        self.langs = batch.column("lang")
+        self.text = np.repeat(np.arange(len(batch)), self.words.count())
+        names = self.langs.to_pylist()
+        codes = {name: name_hash(name) for name in set(names)}
+        self.codes = np.array([codes[name] for name in names], U)
+        word = joined(self.words.hashes, self.codes[self.text])
+        pair = joined(word[:-1], word[1:])
+        self.keys = {1: word, 2: pair, 3: joined(pair[:-1], word[2:])}
+        piece = np.cumsum(IS_BREAK[self.words.data])[self.words.begin] + self.text
+        self.whole = {size: piece[size - 1:] == piece[:len(self.keys[size])] for size in self.keys}
+
+
+def count_active(scan: int, shards: int, reached: np.ndarray):
+    """Function that counts the phrases of a batch that are active in this scan, and (as size 0) the words of each lang."""
     def count(batch):
-        words = hash_words(batch.column("text"), IN_WORD)
-        langs = batch.column("lang").to_pylist()
-        text = np.repeat(np.arange(len(langs)), words.count())
-        codes = {lang: name_hash(lang) for lang in set(langs)}
-        hashes = joined(words.hashes, np.array([codes[lang] for lang in langs], U)[text])
-        piece = np.cumsum(IS_BREAK[words.data])[words.begin] + text
-
-        # scans after which the parts of each phrase had reached the least count
-        reached = {2: words_at[hashes & mask], 3: pairs_at[(hashes[:-1] ^ (hashes[1:] << U(1))) & mask]}
-        places = [np.arange(len(hashes) if scan < shards else 0)]
-        starts = [np.zeros(len(places[0]), np.int64)]
-        for size, parts in reached.items():
-            start = np.maximum(parts[:-1], parts[1:]).astype(np.int64) + 1
-            active = (start <= scan) & (scan < start + shards)
-            places.append(np.flatnonzero(active & (piece[size - 1:] == piece[:len(active)])))
-            starts.append(start[places[-1]])
-        sizes = np.repeat([1, 2, 3], [len(place) for place in places])
-        at = np.concatenate(places)
-
-        padded = np.append(hashes, np.zeros(2, U))
-        a, b, c = (np.where(sizes > k, padded[at + k], U(0)) for k in range(3))
-        keys, columns, numbers = summed((joined(joined(a, b), c), {
-            "at": at, "size": sizes, "start": np.concatenate(starts),
-            "a": a.view(np.int64), "b": b.view(np.int64), "c": c.view(np.int64)}, {"n": np.ones(len(at), np.int64)}))
-        at, single = columns.pop("at"), pa.array(columns.pop("size") == 1)
-        columns["lang"] = batch.column("lang").take(pa.array(text[at]))
-        columns["word"] = pc.if_else(single, texts_at(words, at), pa.scalar(None, pa.string()))
-        return keys, columns, numbers
+        phrases = Phrases(batch)
+        keys, starts = [], []
+        if scan < shards:
+            keys = [phrases.codes[phrases.text], phrases.keys[1]]
+            starts = [np.zeros(len(part), np.int8) for part in keys]
+        sizes = [0, 1][:len(keys)]
+        for size in (2, 3):
+            parts = reached[phrases.keys[size - 1] & U(len(reached) - 1)]
+            start = np.maximum(parts[:-1], parts[1:]).astype(np.int16) + 1
+            active = phrases.whole[size] & (start <= scan) & (scan < start + shards)
+            keys.append(phrases.keys[size][active])
+            starts.append(start[active].astype(np.int8))
+            sizes.append(size)
+        size = np.repeat(np.array(sizes, np.int8), [len(part) for part in keys])
+        keys = np.concatenate(keys)
+        return summed((keys, {"phrase": keys.view(np.int64), "size": size, "start": np.concatenate(starts)},
+                       {"n": np.ones(len(keys), np.int64)}))
 
     return count
 
 
-def active_phrases(docs: DataFrame, scan: int, shards: int, words_at: np.ndarray, pairs_at: np.ndarray) -> DataFrame:
-    """Counts of the active phrases in the shard that this scan is due to read."""
-    shard = docs.where(F.col("shard") == scan % shards).select("lang", "text")
-    counted = tally(shard, "text", lambda: phrase_counter(scan, shards, words_at, pairs_at), PHRASES)
-    return counted.groupBy(*KEY).agg(F.sum("n").alias("n"))
-
-
-def mark_reached(table: np.ndarray, phrases: DataFrame, slot, scan: int) -> bool:
+def name_frequent(reached: np.ndarray):
+    """Function that gives the words of the frequent phrases of a batch, and the hashes of their parts."""
+    def name(batch):
+        phrases = Phrases(batch)
+        keys, columns = [], {name: [] for name in ("l1", "r1", "l2", "r2", "at", "size")}
+        for size in (2, 3):
+            own = phrases.keys[size]
+            at = np.flatnonzero(phrases.whole[size] & (reached[own & U(len(reached) - 1)] != NEVER))
+            keys.append(own[at])
+            # cut after the first word, and after the second
+            cuts = {"l1": (1, at), "r1": (size - 1, at + 1), "l2": (size - 1, at), "r2": (1, at + size - 1)}
+            for side, (part, places) in cuts.items():
+                columns[side].append(phrases.keys[part][places].view(np.int64))
+            columns["at"].append(at)
+            columns["size"].append(np.full(len(at), size, np.int8))
+        keys = np.concatenate(keys)
+        keys, columns, _ = summed((keys, {"phrase": keys.view(np.int64)} | {
+            side: np.concatenate(parts) for side, parts in columns.items()}, {}))
+        at = columns.pop("at")
+        last = np.minimum(at + 2, max(len(phrases.text) - 1, 0))
+        third = pc.if_else(pa.array(columns["size"] == 3), texts_at(phrases.words, last), pa.scalar(None, pa.string()))
+        columns["words"] = pc.binary_join_element_wise(
+            texts_at(phrases.words, at), texts_at(phrases.words, at + 1), third, " ", null_handling="skip")
+        columns["lang"] = phrases.langs.take(pa.array(phrases.text[at]))
+        columns["lang_code"] = phrases.codes[phrases.text[at]].view(np.int64)
+        return keys, columns, {}
+
+    return name
+
+
+def mark_reached(table: np.ndarray, phrases: DataFrame, scan: int) -> bool:
     """Enter the slots of these phrases; whether any was new.
 
     The slots come as bits, so at most an eighth of the table reaches the driver.
     """
-    bits = phrases.select(slot.bitwiseAND(len(table) - 1).cast("int").alias("slot")).groupBy(
+    bits = phrases.select(F.col("phrase").bitwiseAND(len(table) - 1).cast("int").alias("slot")).groupBy(
         F.shiftright("slot", 6).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits")).toPandas()
-    if bits.empty:
-        return False
     cells = np.zeros(len(table) // 64, np.int64)
-    cells[bits["cell"].to_numpy()] = bits["bits"].to_numpy()
+    cells[bits["cell"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     new = (np.unpackbits(cells.view(np.uint8), bitorder="little") == 1) & (table == NEVER)
     table[new] = scan
     return bool(new.any())
 
 
-def frequent_phrases(docs: DataFrame, least: int, shards: int, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
-    """All phrases of one to three words with at least ``least`` places, and the number of words per lang."""
-    words_at, pairs_at = np.full(slots, NEVER, np.uint8), np.full(slots, NEVER, np.uint8)
-    scan, last, known, totals = 0, 0, None, None
+def frequent_phrases(docs: DataFrame, least: int, shards: int, slots: int = SLOTS) -> tuple[DataFrame, np.ndarray]:
+    """``phrase``, ``size`` and ``n`` of all with at least ``least`` places, of langs as size 0, and the table of their slots."""
+    reached = np.full(slots, NEVER, np.uint8)
+    scan, last, known = 0, 0, None
     while scan < shards or scan <= last + shards:
-        found = active_phrases(docs, scan, shards, words_at, pairs_at)
-        if known is not None:
-            found = known.union(found).groupBy(*KEY).agg(F.sum("n").alias("n"))
-        found = settle(found)
-        if scan == shards - 1:  # all words are counted now, rare ones too
-            totals = settle(found.where("word IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n")))
-        reached = found.where(F.col("n") >= least)
-        new = [mark_reached(words_at, reached.where("b = 0"), F.col("a"), scan),
-               mark_reached(pairs_at, reached.where("b <> 0 AND c = 0"), F.expr("a ^ shiftleft(b, 1)"), scan)]
-        last = scan if any(new) else last
+        shard = docs.where(F.col("shard") == scan % shards).select("lang", "text")
+        counter = lambda scan=scan: count_active(scan, shards, reached)
+        found = tally(shard, "text", counter, "phrase long, size tinyint, start tinyint, n long", HELD)
+        # tasks have added up their own counts, so all go straight to where they belong
+        found = (known.union(found) if known is not None else found).repartition("phrase")
+        found = stored(found.groupBy("phrase", "size", "start").agg(F.sum("n").alias("n")), "phrases")
+        last = scan if mark_reached(reached, found.where(F.col("n") >= least).where("size IN (1, 2)"), scan) else last
         # what was counted through its cycle and stayed rare is forgotten
-        known = found.where((F.col("n") >= least) | (F.col("start") + shards - 1 > scan))
+        known = found.where((F.col("n") >= least) | (F.col("size") == 0) | (F.col("start") + shards - 1 > scan))
         scan += 1
-    return settle(known.where(F.col("n") >= least).drop("start")), totals
-
-
-def scored(phrases: DataFrame) -> DataFrame:
-    """Pairs and triples with their weakest cut: score, l and r."""
-    parts = phrases.where("c = 0")
-    left, right = (parts.select(F.col("a").alias(f"{side}1"), F.col("b").alias(f"{side}2"), F.col("n").alias(side))
-                   for side in "lr")
-    cut = lambda k, l1, l2, r1, r2: F.struct(F.lit(k).alias("k"), *[F.expr(value).alias(name) for name, value in (
-        ("l1", l1), ("l2", l2), ("r1", r1), ("r2", r2))])
-    cuts = F.when(F.col("c") == 0, F.array(cut(1, "a", "0L", "b", "0L"))).otherwise(
-        F.array(cut(1, "a", "0L", "b", "c"), cut(2, "a", "b", "c", "0L")))
-    rows = phrases.where("b <> 0").select("lang", "a", "b", "c", "n", F.inline(cuts))
-    # three factors of up to 38 digits in all; div is exact on decimals
+    found = known.where((F.col("n") >= least) | (F.col("size") == 0)).drop("start")
+    mark_reached(reached, found.where("size = 3"), scan)
+    return found, reached
+
+
+def scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """``phrases`` with ``l``, ``r`` and ``score`` of the weakest cut; ``counts`` has the places of all parts."""
+    side = lambda name: counts.select(F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
+    cut = lambda k: F.struct(F.lit(k).alias("k"), F.col(f"l{k}").alias("l_part"), F.col(f"r{k}").alias("r_part"))
+    cuts = F.when(F.col("size") == 2, F.array(cut(1))).otherwise(F.array(cut(1), cut(2)))
+    # div is exact on decimals, which hold 38 digits
     score = F.expr("cast(cast(n AS decimal(16,0)) * cast(n AS decimal(16,0)) * 1000000 div "
                    "(cast(l AS decimal(18,0)) * cast(r AS decimal(18,0))) AS long)")
-    return (rows.join(left, ["l1", "l2"]).join(right, ["r1", "r2"]).groupBy("lang", "a", "b", "c", "n")
-            .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
+    weakest = (phrases.select("phrase", "n", F.inline(cuts)).join(side("l"), "l_part").join(side("r"), "r_part")
+               .groupBy("phrase").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
+    return phrases.join(weakest, "phrase").select(*phrases.columns, "cut.l", "cut.r", "cut.score")
 
 
-def without_fragments(candidates: DataFrame, share: int) -> DataFrame:
+def without_fragments(phrases: DataFrame, share: int) -> DataFrame:
     """Leave out pairs that stand inside one triple in at least ``share`` percent of their places."""
-    longer = candidates.where("c <> 0").select(
-        F.col("n").alias("longer"), F.inline(F.expr("array(struct(a, b), struct(b AS a, c AS b))")))
-    most = longer.groupBy("a", "b").agg(F.max("longer").alias("longer"), F.lit(0).cast("long").alias("c"))
+    longer = phrases.where("size = 3").select(F.explode(F.array("l2", "r1")).alias("phrase"), F.col("n").alias("longer"))
+    most = longer.groupBy("phrase").agg(F.max("longer").alias("longer"))
     whole = F.coalesce(F.col("longer") * 100 < F.col("n") * share, F.lit(True))
-    return candidates.join(most, ["a", "b", "c"], "left").where(whole).drop("longer")
+    return phrases.join(most, "phrase", "left").where(whole).drop("longer")
 
 
 def collocations(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -164,14 +187,14 @@ def collocations(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(shards)).cast("int").alias("shard"),
                         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         text_or_empty(text_col).alias("text"))
-    phrases, totals = frequent_phrases(dealt, least, shards, slots)
-    kept = without_fragments(scored(phrases), share).select("lang", "a", "b", "c", F.col("n").alias("count"), "cut.*")
-    order = [F.desc("score"), F.desc("count")]
-    # ties may need the words, so they stay until those are known
-    top = kept.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= best)
-    for name in "abc":
-        top = top.join(phrases.where("b = 0").select(F.col("a").alias(name), F.col("word").alias(f"word_{name}")), name, "left")
-    named = top.withColumn("phrase", F.concat_ws(" ", "word_a", "word_b", "word_c"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))
-    return named.withColumn("rank", rank).where(F.col("rank") <= best).join(totals, "lang").select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("count").alias("a"), "l", "r", "n", "score")
+    counts, reached = frequent_phrases(dealt, least, shards, slots)
+    schema = "phrase long, size tinyint, lang string, lang_code long, words string, l1 long, r1 long, l2 long, r2 long"
+    named = tally(dealt.select("lang", "text"), "text", lambda: name_frequent(reached), schema).dropDuplicates(["phrase"])
+    phrases = stored(named.join(counts.where("size > 1").select("phrase", "n"), "phrase"), "phrases")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    totals = counts.where("size = 0").select(F.col("phrase").alias("lang_code"), F.col("n").alias("total"))
+    return (without_fragments(scored(phrases, counts), share)
+            .select("lang", "lang_code", F.col("words").alias("phrase"), F.col("n").alias("a"), "l", "r", "score")
+            .withColumn("rank", rank).where(F.col("rank") <= best).join(totals, "lang_code").select(
+                "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r",
+                F.col("total").alias("n"), "score"))

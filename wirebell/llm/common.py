@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirebell.session import checkpoint_root, ship_package
+from wirebell.session import checkpoint_root, scratch_path, ship_package
 
 #: Bytes of text handed to a per-batch function at a time; a longer text is passed alone.
 BATCH_CHARS = 1_000_000
@@ -21,6 +21,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``settle``, as a compressed table in the same folder: for many narrow rows."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_or_empty(column: str) -> Column:
     """The column as a string, a null as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -171,9 +171,11 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
         "lang", "source", "term", "base", share("n", "total", "terms").alias("share"),
         share("all", "lang_total", "terms").alias("lang_share"), "all"))
     entry = F.struct("source", "base", "share")
-    # terms of few sources, and then those of the same sources with equal shares, come to stand side by side
+    # terms of few sources, and then those of the same sources with equal shares, come to stand side by side;
+    # ranges go by the first two sources only, as samples of the range keys are sent to Spark's driver
     ordered = shares.groupBy("lang", "term").agg(F.array_sort(F.collect_list(entry)).alias("shares")).withColumn(
-        "spread", F.size("shares")).repartitionByRange("lang", "spread", "shares").sortWithinPartitions(
+        "spread", F.size("shares")).repartitionByRange(
+        "lang", "spread", F.get("shares", F.lit(0)), F.get("shares", F.lit(1))).sortWithinPartitions(
         "lang", "spread", "shares").select("lang", "shares")
     columns = settle(run_columns(ordered))
 

@@ -62,7 +62,8 @@ def together(parts: list[Counts]) -> Counts:
                    {name: np.concatenate([part[2][name] for part in parts]) for name in parts[0][2]}))
 
 
-def tally(df: DataFrame, text: str, make: Callable[[], Callable[[pa.RecordBatch], Counts]], schema: str) -> DataFrame:
+def tally(df: DataFrame, text: str, make: Callable[[], Callable[[pa.RecordBatch], Counts]], schema: str,
+          limit: int = HELD) -> DataFrame:
     """Rows of ``schema`` with the sums of each task; ``make`` builds the function that counts one batch
     and returns one entry for each key.
 
@@ -81,10 +82,10 @@ def tally(df: DataFrame, text: str, make: Callable[[], Callable[[pa.RecordBatch]
         for batch in small_batches(batches, text):
             held.append(count(batch))
             size += len(held[-1][0])
-            if size > HELD:
+            if size > limit:
                 held = [together(held)]
                 size = len(held[0][0])
-                if size > HELD // 2:
+                if size > limit // 2:
                     yield batch_of(held.pop())
                     size = 0
         if held:
