@@ -119,6 +119,23 @@ def test_encoding_equals_one_call_of_the_tokenizer(spark):
         assert digest[k].decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
 
 
+def test_token_digests_equal_the_tokenizer(spark):
+    """Also while the memory for words is full all the time."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [" ".join(words(60, k)) + " it's Ünï 深圳 <|endoftext|>" for k in range(30)] + [None, "", " ", "x" * 3000]
+    encoder = bpe.Encoder(bpe.read_definition(path))
+    got = rows(bpe.round_trip_digest(docs(spark, texts), path))
+    for k, text in enumerate(texts):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        data = b"".join(i.to_bytes(4, "little") for i in ids)
+        assert tuple(got[k]) == (k, len(ids), hashlib.sha256(data).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+        encoder.ids.update((f"unused {k} {j}", b"") for j in range(bpe.REMEMBERED))
+        own, back = encoder.round_trip([text or ""])[0]
+        assert (own.tolist(), back) == (ids, decoded)
+
+
 def test_similar_texts_like_brute_force(spark):
     rng, texts = random.Random(7), [None, "", "...", "two words", "Two, words!"]
     for group in range(12):

@@ -11,6 +11,7 @@ result equals that of the whole stretch.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -25,8 +26,8 @@ from wirebell.llm.common import map_rows, text_or_empty
 STRETCH = re.compile(r"[^ \t\n\r]+")
 #: Characters of the leaves of the tree, and of the first window on each side of a join.
 LEAF, REACH = 512, 32
-#: Words remembered by a task; the memory is emptied when full.
-REMEMBERED = 150_000
+#: Words in each half of a task's memory.
+REMEMBERED = 200_000
 
 Tokens = list[tuple[int, int, int]]
 
@@ -75,6 +76,8 @@ def encode_tree(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> list[int]:
 
 @lru_cache(maxsize=4)
 def tokenizer_of(definition: str) -> Tokenizer:
+    # every core has a task of its own, so threads inside a task would only wait for each other
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -82,23 +85,33 @@ def tokenizer_of(definition: str) -> Tokenizer:
 
 
 class Encoder:
-    """Encodes and decodes whole texts; remembers the ids of words seen before, and what they decode to."""
+    """Encodes and decodes whole texts; remembers the ids of words seen before, and what they decode to.
+
+    When ``ids`` and ``texts`` are full they become ``older``, and what was there
+    is forgotten.  A word that is used again moves back, so frequent words stay.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = tokenizer_of(definition)
-        self.known: dict[str, tuple[bytes, str]] = {}
+        # dicts of plain values, which the garbage collector needn't visit
+        self.ids: dict[str, bytes] = {}
+        self.texts: dict[str, str] = {}
+        self.older = self.ids, self.texts
 
     def learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {word: self.known[word] for word in words if word in self.known}
+        new = words.difference(self.ids)
+        if len(self.ids) + len(new) > REMEMBERED:
+            self.older, self.ids, self.texts, new = (self.ids, self.texts), {}, {}, words
+        again = new.intersection(self.older[0])
+        for known, older in zip((self.ids, self.texts), self.older):
+            known.update(zip(again, map(older.__getitem__, again)))
+        new = new - again
         short = [word for word in new if len(word) <= LEAF]
-        ids = {word: got.ids for word, got in
-               zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False))}
-        ids |= {word: encode_tree(self.tokenizer, word) for word in new if len(word) > LEAF}
-        texts = self.tokenizer.decode_batch(list(ids.values()), skip_special_tokens=False)
-        for (word, row), text in zip(ids.items(), texts):
-            self.known[word] = array("I", row).tobytes(), text
+        long = [word for word in new if len(word) > LEAF]
+        rows = [got.ids for got in self.tokenizer.encode_batch_fast(short, add_special_tokens=False)]
+        rows += [encode_tree(self.tokenizer, word) for word in long]
+        self.ids.update(zip(short + long, [array("I", row).tobytes() for row in rows]))
+        self.texts.update(zip(short + long, self.tokenizer.decode_batch(rows, skip_special_tokens=False)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [ids for ids, _ in self.round_trip(texts)]
@@ -106,13 +119,12 @@ class Encoder:
     def round_trip(self, texts: list[str]) -> list[tuple[np.ndarray, str]]:
         """The ids of each text and the text that they decode to."""
         words = [STRETCH.findall(text) for text in texts]
-        self.learn({word for row in words for word in row})
+        self.learn(set().union(*words))
         rows = []
         for row in words:
-            got = [self.known[word] for word in row]
-            ids = np.frombuffer(b"".join([ids for ids, _ in got]), "<u4")
-            # without a decoder, tokens are joined by spaces, so words can be too
-            text = (" ".join([text for ids, text in got if ids]) if self.tokenizer.decoder is None
+            ids = np.frombuffer(b"".join(map(self.ids.__getitem__, row)), "<u4")
+            # without a decoder, tokens are joined by spaces, so words can be too; those without tokens are empty
+            text = (" ".join(filter(None, map(self.texts.__getitem__, row))) if self.tokenizer.decoder is None
                     else self.tokenizer.decode(ids.tolist(), skip_special_tokens=False))
             rows.append((ids, text))
         return rows
