@@ -12,7 +12,8 @@ from a table of fixed size, which holds the scan after which any phrase of a
 hash slot got there.  Where others share the slot, a phrase may be counted
 without need, but always through a whole cycle: its start depends only on the
 table, and an entry never changes once it is set.  A last scan reads the words
-of the phrases that were frequent.
+of the phrases that were frequent: an eighth of the texts names most of them, and
+the rest is searched for the others only.
 """
 
 from __future__ import annotations
@@ -133,7 +134,7 @@ def frequent_phrases(docs: DataFrame, least: int, shards: int, slots: int = SLOT
     reached = np.full(slots, NEVER, np.uint8)
     scan, last, known = 0, 0, None
     while scan < shards or scan <= last + shards:
-        shard = docs.where(F.col("shard") == scan % shards).select("lang", "text")
+        shard = docs.where(F.col("deal") % shards == scan % shards).select("lang", "text")
         counter = lambda scan=scan: count_active(scan, shards, reached)
         found = tally(shard, "text", counter, "phrase long, size tinyint, start tinyint, n long", HELD)
         # tasks have added up their own counts, so all go straight to where they belong
@@ -148,6 +149,21 @@ def frequent_phrases(docs: DataFrame, least: int, shards: int, slots: int = SLOT
     return found, reached
 
 
+def named_phrases(docs: DataFrame, wanted: DataFrame, reached: np.ndarray, shards: int) -> DataFrame:
+    """``wanted`` phrases with their lang and words, and the hashes of their parts."""
+    schema = "phrase long, size tinyint, lang string, lang_code long, words string, l1 long, r1 long, l2 long, r2 long"
+
+    def names(part, table, phrases):
+        found = tally(docs.where(part).select("lang", "text"), "text", lambda: name_frequent(table), schema, HELD // 3)
+        return stored(found.distinct().join(phrases, "phrase"), "phrases")
+
+    first = names(F.col("deal") < shards, reached, wanted)
+    others = wanted.join(first, "phrase", "left_anti")
+    left = np.full(len(reached), NEVER, np.uint8)
+    mark_reached(left, others, 0)
+    return first.union(names(F.col("deal") >= shards, left, others))
+
+
 def scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     """``phrases`` with ``l``, ``r`` and ``score`` of the weakest cut; ``counts`` has the places of all parts."""
     side = lambda name: counts.select(F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
@@ -184,13 +200,11 @@ def collocations(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A null lang is ``und``; null and empty texts hold no words; repeated rows
     count as often as they stand there.  ``id_col`` only deals rows into shards.
     """
-    dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(shards)).cast("int").alias("shard"),
+    dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(8 * shards)).cast("int").alias("deal"),
                         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         text_or_empty(text_col).alias("text"))
     counts, reached = frequent_phrases(dealt, least, shards, slots)
-    schema = "phrase long, size tinyint, lang string, lang_code long, words string, l1 long, r1 long, l2 long, r2 long"
-    named = tally(dealt.select("lang", "text"), "text", lambda: name_frequent(reached), schema).dropDuplicates(["phrase"])
-    phrases = stored(named.join(counts.where("size > 1").select("phrase", "n"), "phrase"), "phrases")
+    phrases = named_phrases(dealt, counts.where("size > 1").select("phrase", "n"), reached, shards)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     totals = counts.where("size = 0").select(F.col("phrase").alias("lang_code"), F.col("n").alias("total"))
     return (without_fragments(scored(phrases, counts), share)
