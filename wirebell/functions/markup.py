@@ -2,8 +2,7 @@
 
 Spark has no HTML parser (``xpath`` rejects unclosed ``<br>``), so page
 extraction runs this scanner inside ``mapInPandas``: each task scans its own
-pages in one pass.  Tokens come from one compiled regular expression (tags,
-comments, declarations, text; script and style bodies are raw text), and
+pages in one pass.  ``wirebell.functions.tags`` cuts the page into tokens, and
 entities are decoded with the standard library's HTML5 rules.  Tree building
 follows HTML5 closely enough for news pages: void elements, end tags that
 close open descendants, an implied ``</p>`` before block elements, one open
@@ -27,9 +26,12 @@ attributes double-quoted, and ``&``, ``<``, ``>`` and NBSP escaped in text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from html.entities import html5
 
+from wirebell.functions.tags import tokens
+
 # JavaScript's white space for String.prototype.trim: tab, LF, VT, FF, CR,
 # space separators (Zs), line and paragraph separators, and the BOM.
 JS_WHITESPACE = ("\t\n\x0b\x0c\r \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -97,16 +99,8 @@ def _has_class(attrs, classes) -> bool:
     return False
 
 
-_TOKEN = re.compile(
-    r"<!--(?P<comment>.*?)(?:-->|\Z)"
-    r"|<(?P<end>/)?(?P<tag>[A-Za-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
-    re.S)
-_PARTIAL_TAG = re.compile(r"<[A-Za-z/!?]")
 _ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in ("script", "style", "xmp", "iframe",
-                                                               "noembed", "noframes", "textarea", "title")}
-# elements whose content is text up to their end tag (raw or with entities decoded)
+# raw elements in whose contents references are decoded
 _RAW_TEXT_DECODED = frozenset({"textarea", "title"})
 
 
@@ -153,6 +147,7 @@ class PageScanner:
         self.container_tags, self.container_classes = container_tags, container_classes
         self.block_tag = block_tag
         self.stack: list[tuple[str, _Record | None]] = []
+        self.open_tags: Counter[str] = Counter()  # of the stack
         self.collectors: list[_Record] = []
         self.anchors: list[_Record] = []
         self.blocks: list[_Record] = []
@@ -175,11 +170,15 @@ class PageScanner:
             if record is not None and record is self.container:
                 self.container_open = False
             return
+        self._push(tag, record)
+        if tag in RAW_TEXT_ELEMENTS:
+            self.raw_depth += 1
+
+    def _push(self, tag, record):
         self.stack.append((tag, record))
+        self.open_tags[tag] += 1
         if record is not None:
             self.collectors.append(record)
-        if tag in RAW_TEXT_ELEMENTS:
-            self.raw_depth += 1
 
     def _record_for(self, tag, attrs):
         record = None
@@ -215,6 +214,7 @@ class PageScanner:
 
     def _close_top(self):
         tag, record = self.stack.pop()
+        self.open_tags[tag] -= 1
         if record is not None:
             self.collectors.remove(record)
             if record is self.container:
@@ -228,34 +228,31 @@ class PageScanner:
                 rec.html.append(f"</{tag}>")
 
     def _close_until(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                while len(self.stack) > i:
-                    self._close_top()
-                return True
-        return False
+        if self.open_tags[tag]:
+            while self.stack[-1][0] != tag:
+                self._close_top()
+            self._close_top()
 
     def _implied_body(self):
         if self.body is None and self.want_article:
             self.body = _Record("body", [], True)
             self.body_open = True
-            self.stack.append(("body", self.body))
-            self.collectors.append(self.body)
+            self._push("body", self.body)
 
     # -- parser callbacks ---------------------------------------------
     def handle_starttag(self, tag, attrs):
         if tag not in HEAD_ELEMENTS and tag != "body":
             self._implied_body()
-        if tag in CLOSES_P and any(t == "p" for t, _ in self.stack):
+        if tag in CLOSES_P:
             self._close_until("p")
-        if tag == "li":
+        if tag == "li" and self.open_tags["li"]:
             for t, _ in reversed(self.stack):
                 if t in ("ul", "ol"):
                     break
                 if t == "li":
                     self._close_until("li")
                     break
-        if tag == "a" and any(t == "a" for t, _ in self.stack):
+        if tag == "a":
             self._close_until("a")
         self._open(tag, attrs)
 
@@ -280,7 +277,7 @@ class PageScanner:
                 rec.html.append(data if raw else escape_text(data))
 
     def stack_has_head(self):
-        return any(t in ("head", "title", "script", "style") for t, _ in self.stack)
+        return any(self.open_tags[t] for t in ("head", "title", "script", "style"))
 
     def handle_comment(self, data):
         for rec in self.collectors:
@@ -288,49 +285,18 @@ class PageScanner:
                 rec.html.append(f"<!--{data}-->")
 
     def feed(self, html: str) -> None:
-        """Tokenise the whole page and build the tree as tokens arrive."""
-        pos, n = 0, len(html)
-        while pos < n:
-            m = _TOKEN.search(html, pos)
-            if m is None:
-                rest = html[pos:]
-                # a tag cut off by the end of the page is dropped, not read as text
-                cut = _PARTIAL_TAG.search(rest)
-                if cut is not None:
-                    rest = rest[:cut.start()]
-                if rest:
-                    self.handle_data(unescape(rest))
-                break
-            if m.start() > pos:
-                self.handle_data(unescape(html[pos:m.start()]))
-            pos = m.end()
-            if m.group("comment") is not None:
-                self.handle_comment(m.group("comment"))
-                continue
-            tag = m.group("tag")
-            if tag is None:
-                continue
-            tag = tag.lower()
-            if m.group("end"):
-                self.handle_endtag(tag)
-                continue
-            attrs = m.group("attrs")
-            if attrs.endswith("/") and (len(attrs) == 1 or attrs[-2] in " \t\n\r\f\"'"):
-                attrs = attrs[:-1]  # self-closing syntax; void elements close themselves
-            self.handle_starttag(tag, _attributes(attrs) if attrs else [])
-            end_re = _RAW_END.get(tag)
-            if end_re is not None and tag in self._open_tags():
-                close = end_re.search(html, pos)
-                stop = close.start() if close else n
-                body = html[pos:stop]
-                self.handle_data(unescape(body) if tag in _RAW_TEXT_DECODED else body)
-                pos = stop
-
-    def close(self) -> None:
-        """Nothing is buffered; open elements simply end with the page."""
-
-    def _open_tags(self):
-        return {t for t, _ in self.stack[-1:]}
+        """Build the tree of the whole page as its tokens arrive."""
+        for kind, name, text in tokens(html):
+            if kind == "start":
+                if text.endswith("/") and (len(text) == 1 or text[-2] in " \t\n\r\f\"'"):
+                    text = text[:-1]  # self-closing syntax; void elements close themselves
+                self.handle_starttag(name, _attributes(text) if text else [])
+            elif kind == "end":
+                self.handle_endtag(name)
+            elif kind == "comment":
+                self.handle_comment(text)
+            else:
+                self.handle_data(text if kind == "raw" and name not in _RAW_TEXT_DECODED else unescape(text))
 
     # -- results -------------------------------------------------------
     def anchor_rows(self):
@@ -373,5 +339,4 @@ def scan(html: str | None, anchors: bool = True, article: bool = True) -> PageSc
     scanner = PageScanner(anchors=anchors, article=article)
     if html:
         scanner.feed(html)
-        scanner.close()
     return scanner
