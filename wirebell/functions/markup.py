@@ -26,7 +26,7 @@ attributes double-quoted, and ``&``, ``<``, ``>`` and NBSP escaped in text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
@@ -147,7 +147,7 @@ class PageScanner:
         self.container_tags, self.container_classes = container_tags, container_classes
         self.block_tag = block_tag
         self.stack: list[tuple[str, _Record | None]] = []
-        self.open_tags: Counter[str] = Counter()  # of the stack
+        self.opened: dict[str, list[int]] = defaultdict(list)  # places in the stack, by tag
         self.collectors: list[_Record] = []
         self.anchors: list[_Record] = []
         self.blocks: list[_Record] = []
@@ -175,8 +175,8 @@ class PageScanner:
             self.raw_depth += 1
 
     def _push(self, tag, record):
+        self.opened[tag].append(len(self.stack))
         self.stack.append((tag, record))
-        self.open_tags[tag] += 1
         if record is not None:
             self.collectors.append(record)
 
@@ -214,7 +214,7 @@ class PageScanner:
 
     def _close_top(self):
         tag, record = self.stack.pop()
-        self.open_tags[tag] -= 1
+        self.opened[tag].pop()
         if record is not None:
             self.collectors.remove(record)
             if record is self.container:
@@ -228,10 +228,10 @@ class PageScanner:
                 rec.html.append(f"</{tag}>")
 
     def _close_until(self, tag):
-        if self.open_tags[tag]:
-            while self.stack[-1][0] != tag:
+        if self.opened[tag]:
+            place = self.opened[tag][-1]
+            while len(self.stack) > place:
                 self._close_top()
-            self._close_top()
 
     def _implied_body(self):
         if self.body is None and self.want_article:
@@ -245,13 +245,8 @@ class PageScanner:
             self._implied_body()
         if tag in CLOSES_P:
             self._close_until("p")
-        if tag == "li" and self.open_tags["li"]:
-            for t, _ in reversed(self.stack):
-                if t in ("ul", "ol"):
-                    break
-                if t == "li":
-                    self._close_until("li")
-                    break
+        if tag == "li" and self.opened["li"][-1:] > max(self.opened["ul"][-1:], self.opened["ol"][-1:]):
+            self._close_until("li")
         if tag == "a":
             self._close_until("a")
         self._open(tag, attrs)
@@ -277,7 +272,7 @@ class PageScanner:
                 rec.html.append(data if raw else escape_text(data))
 
     def stack_has_head(self):
-        return any(self.open_tags[t] for t in ("head", "title", "script", "style"))
+        return any(self.opened[t] for t in ("head", "title", "script", "style"))
 
     def handle_comment(self, data):
         for rec in self.collectors:
