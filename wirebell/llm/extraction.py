@@ -2,8 +2,9 @@
 
 Every block element is a node that is main text or not.  A node's own evidence
 is its tag, its class and id words, how long its text is and how much of it is
-links.  Parent and child influence each other through a potential.  Messages
-passed up the tree and down again (sum-product) give each node's probability.
+links.  Parent and child influence each other through a potential, which is
+stronger for a child whose tag and names say nothing.  Messages passed up the
+tree and down again (sum-product) give each node's probability.
 Both kinds of potentials are counted on labelled pages.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -20,10 +21,10 @@ from html import unescape
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirebell.functions.tags import RAW_ELEMENTS, tokens
 from wirebell.llm.common import map_rows, text_or_empty
 from wirebell.llm.markup_pages import labelled_pages
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(?=/?[a-zA-Z])[^<]*\Z""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME = re.compile(r"[a-z]+|[0-9]+")
 
@@ -39,7 +40,8 @@ ENDS = {
     "tr": ({"tr", "td", "th", "p"}, {"table"}), "td": ({"td", "th", "p"}, {"tr", "table"}), "th": ({"td", "th", "p"}, {"tr", "table"}),
 }
 #: Elements as common in main text as around it; they say nothing by themselves.
-ANYWHERE = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tbody", "tr", "td", "th"}
+ANYWHERE = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot",
+            "tr", "td", "th", "caption"}
 #: Odds that a page holds nothing but main text.
 ROOT = 0.02
 CLOSES_P = ({"p"}, {"td", "th", "li", "dd", "table", "button", "object"})
@@ -67,100 +69,103 @@ class Page:
 
 def read_page(html: str) -> Page:
     """Build the tree of block elements; unclosed and stray tags are handled as browsers do."""
-    page, at, run, links, position = Page(), 0, [], 0, 0
-    silent = None
+    page, at, run, links = Page(), 0, [], 0
+    nodes, silent = page.nodes, None
+    opened: dict[str, list[int]] = defaultdict(list)  # places of the open elements, by tag
 
     def end_block():
         text = " ".join("".join(run).split())
         if text:
             page.blocks.append((at, text))
-            page.nodes[at].letters += len(text)
+            nodes[at].letters += len(text)
         run.clear()
 
-    def add(raw: str):
-        if raw and not silent:
-            text = unescape(raw)
-            run.append(text)
-            page.nodes[at].linked += len(text.strip()) * bool(links)
+    def leave(place: int):
+        """Close the open element at ``place`` and all in it."""
+        nonlocal at
+        while at >= place:
+            opened[nodes[at].tag].pop()
+            at = nodes[at].parent
 
-    for match in MARKUP.finditer(html):
-        if match.start() < position:
-            continue
-        add(html[position:match.start()])
-        position = match.end()
-        closing, tag, attributes = match[1], (match[2] or "").lower(), match[3]
-        if not tag or silent and not (closing and tag == silent):
-            continue
+    for kind, tag, written in tokens(html):
         if silent:
-            silent = None
-        elif closing:
+            if kind == "end" and tag == silent:
+                silent = None
+        elif kind == "text" or kind == "raw" and tag not in SILENT:
+            text = unescape(written) if kind == "text" else written
+            run.append(text)
+            nodes[at].linked += len(text.strip()) * links
+        elif kind == "end":
             if tag == "a":
                 links = 0
-            elif tag not in INLINE:
-                place = at
-                while place > 0 and page.nodes[place].tag != tag:
-                    place = page.nodes[place].parent
-                if place > 0:
-                    end_block()
-                    at, links = page.nodes[place].parent, 0
+            elif tag not in INLINE and opened[tag]:
+                end_block()
+                leave(opened[tag][-1])
+                links = 0
+        elif kind != "start" or tag in RAW_ELEMENTS:
+            continue
         elif tag == "br":
             run.append(" ")
         elif tag in SILENT:
-            silent = tag
+            silent = None if tag == "svg" and written.endswith("/") else tag
         elif tag == "a":
             links = 1
+        elif tag == "hr":
+            end_block()
         elif tag not in INLINE and tag not in VOID:
             end_block()
             ended, within = ENDS.get(tag, CLOSES_P)
-            place = at
-            while place > 0 and page.nodes[place].tag not in within:
-                if page.nodes[place].tag in ended:
-                    at = page.nodes[place].parent
-                place = page.nodes[place].parent
-            found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
+            around = max(opened[name][-1] if opened[name] else 0 for name in within)
+            for name in ended:
+                while opened[name] and opened[name][-1] > around:
+                    leave(opened[name][-1])
+            found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(written)} if written else {}
             label = found.pop("data-label", None)
             names = tuple(NAME.findall(" ".join(found.values()).lower()))
-            page.nodes.append(Node(tag, at, names, label and int(label)))
-            at, links = len(page.nodes) - 1, 0
-        elif tag == "hr":
-            end_block()
-    add(html[position:])
+            nodes.append(Node(tag, at, names, label and int(label)))
+            at, links = len(nodes) - 1, 0
+            opened[tag].append(at)
     end_block()
     return page
 
 
-def evidence(node: Node) -> list[str]:
-    """What a node shows on its own."""
+def marks(node: Node) -> list[str]:
+    """What a node is called."""
     found = [f"name {name}" for name in node.names]
-    if node.tag not in ANYWHERE:
-        found.append(f"tag {node.tag}")
-    if node.letters:
-        found.append(f"letters {min(4, int(math.log2(node.letters)) // 2)}")
-        found.append(f"links {round(3 * min(1, node.linked / node.letters))}")
-    return found
+    return found if node.tag in ANYWHERE else [*found, f"tag {node.tag}"]
+
+
+def sizes(node: Node) -> list[str]:
+    """How long a node's own text is, and how much of it is links."""
+    if not node.letters:
+        return []
+    return [f"letters {min(4, int(math.log2(node.letters)) // 2)}", f"links {round(3 * min(1, node.linked / node.letters))}"]
 
 
 @dataclass(frozen=True)
 class PageModel:
-    """Log odds of each piece of evidence, and the parent-child potential by (parent, child) label."""
+    """Log odds of each piece of evidence; parent-child potentials, by whether the child has known marks."""
 
     odds: dict[str, float]
-    potential: tuple[tuple[float, float], tuple[float, float]]
+    potential: tuple[tuple[tuple[float, ...], ...], ...]
 
     def probabilities(self, nodes: list[Node]) -> list[float]:
         """Probability of every node to be main text, by one pass up the tree and one down."""
-        size, table = len(nodes), self.potential
-        own = [math.exp(max(-30.0, min(30.0, sum(self.odds.get(e, 0.0) for e in evidence(node))))) for node in nodes]
+        size, odds = len(nodes), self.odds
+        known = [[odds[mark] for mark in marks(node) if mark in odds] for node in nodes]
+        tables = [self.potential[bool(found)] for found in known]
+        own = [math.exp(max(-30.0, min(30.0, sum(found) + sum(odds.get(e, 0.0) for e in sizes(node)))))
+               for found, node in zip(known, nodes)]
         own[0] = ROOT
         # ratios main : other; children always follow their parents in the list
         below, upward = own[:], [1.0] * size
         for k in range(size - 1, 0, -1):
-            r = below[k]
+            r, table = below[k], tables[k]
             upward[k] = (table[1][0] + table[1][1] * r) / (table[0][0] + table[0][1] * r)
             below[nodes[k].parent] = min(1e30, max(1e-30, below[nodes[k].parent] * upward[k]))
         belief = below[:]
         for k in range(1, size):
-            r = belief[nodes[k].parent] / upward[k]
+            r, table = belief[nodes[k].parent] / upward[k], tables[k]
             down = (table[0][1] + table[1][1] * r) / (table[0][0] + table[1][0] * r)
             belief[k] = min(1e30, max(1e-30, below[k] * down))
         return [b / (1 + b) for b in belief]
@@ -172,28 +177,25 @@ def fit_pages(pages: Iterable[str]) -> PageModel:
     Tags and names are counted where a label is given, since inner elements
     look alike everywhere; length and links are counted on all.
     """
-    shown, sized = (Counter(), Counter()), (Counter(), Counter())
-    pairs, marked, totals = [[1.0, 1.0], [1.0, 1.0]], [1, 1], [1, 1]
+    marked, sized = (Counter(), Counter()), (Counter(), Counter())
+    pairs, given, totals = [[[1.0, 1.0], [1.0, 1.0]] for _ in range(2)], [1, 1], [1, 1]
     for html in pages:
         nodes = read_page(html).nodes
         for node in nodes[1:]:
             above = nodes[node.parent]
-            given = node.label is not None or above.label is None
-            inherited = node.label if node.label is not None else above.label
-            pairs[above.label or 0][inherited or 0] += 1
-            totals[inherited or 0] += 1
-            marked[inherited or 0] += given
-            for sign in evidence(node):
-                if sign.startswith(("tag", "name")):
-                    shown[inherited or 0][sign] += given
-                else:
-                    sized[inherited or 0][sign] += 1
-            node.label = inherited
+            if node.label is not None or above.label is None:
+                given[node.label or 0] += 1
+                marked[node.label or 0].update(marks(node))
+            else:
+                node.label = above.label
+            pairs[bool(marks(node))][above.label or 0][node.label or 0] += 1
+            totals[node.label or 0] += 1
+            sized[node.label or 0].update(sizes(node))
     odds = {}
-    for counts, sizes, unseen in ((shown, marked, 0.02), (sized, totals, 5.0)):
-        for sign in counts[0] | counts[1]:
-            odds[sign] = math.log((counts[1][sign] + unseen) / sizes[1]) - math.log((counts[0][sign] + unseen) / sizes[0])
-    return PageModel(odds, tuple(tuple(n / sum(row) for n in row) for row in pairs))
+    for (around, main), of, unseen in ((marked, given, 0.0005), (sized, totals, 0.01)):
+        for sign in around | main:
+            odds[sign] = math.log(main[sign] / of[1] + unseen) - math.log(around[sign] / of[0] + unseen)
+    return PageModel(odds, tuple(tuple(tuple(n / sum(row) for n in row) for row in table) for table in pairs))
 
 
 @lru_cache(maxsize=1)

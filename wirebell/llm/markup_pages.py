@@ -12,10 +12,12 @@ from itertools import product
 WORDS = "the ship left port at dawn and nobody on the quay saw who was at the wheel that morning"
 LONG = f"<p>{WORDS}. {WORDS.capitalize()}.</p>"
 SHORT = "<p>It did.</p>"
+LINK = f"<a href='/d'>{WORDS}</a>"
 LINKS = "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li><li><a href='/c'>More</a></li></ul>"
 
 BODY = [f"<h1>A ship leaves</h1>{LONG}{SHORT}{LONG}", f"<h2>Report</h2>{LONG}<ul><li>{WORDS}</li><li>one</li></ul>{SHORT}",
-        f"{LONG}<blockquote>{WORDS}</blockquote><table><tr><td>port</td><td>dawn</td></tr></table>{SHORT}"]
+        f"{LONG}<blockquote>{WORDS}</blockquote><table><tr><td>port</td><td>dawn</td></tr></table>{SHORT}",
+        f"<h1>Sources</h1><p>{WORDS}</p>{LINKS}{SHORT}", f"<h1>A ship</h1><p>{WORDS}</p>{SHORT}<p>{LINK}</p>{SHORT}"]
 #: Elements that hold main text.
 MAIN = ["article", "main", "div class='content'", "div class='article-body'", "div class='post-content'",
         "section class='entry text'", "div id='story'", "div"]
@@ -26,7 +28,7 @@ AROUND = [("nav", LINKS), ("header", f"<p>The Daily</p>{LINKS}"), ("footer", "<p
           ("div class='ad'", f"<p>{WORDS}</p>"), ("div class='advert banner'", f"{WORDS}"), ("div class='ads sponsored promo'", f"{WORDS}"),
           ("div class='cookie notice'", f"<p>We use cookies. {WORDS}</p>"), ("div class='popup modal'", "<p>Accept</p>"),
           ("form", "<label>Mail</label><p>Sign up</p>"), ("div class='newsletter subscribe signup'", "<p>Get our letters</p>"),
-          ("div class='comments'", f"<div class='comment'><p>{WORDS}</p></div>"), ("section id='comments'", f"<h3>2 comments</h3>{LONG}"),
+          ("div class='comments'", f"<div class='comment'><p>{WORDS}</p></div>" * 3), ("section id='comments'", f"<h3>2 comments</h3>{LONG * 3}"),
           ("div class='related share social'", LINKS), ("div class='footer copyright'", "<p>Contact</p>"), ("div class='header nav'", LINKS)]
 
 
@@ -43,7 +45,7 @@ def labelled_pages() -> list[str]:
         half = len(parts) // 2
         text = element(main, body + inner * (number % 2), 1)
         pages.append(f"<html><body>{''.join(parts[:half])}{text}{''.join(parts[half:])}</body></html>")
-    for size in range(1, 7):
-        text = f"<h1>A ship leaves</h1>{LONG * size}{element(*AROUND[size], 0)}"
-        pages.append(f"<html>{element('body', text, 1)}</html>")
+    for number, body in enumerate(BODY * 4):
+        before, after = (element(*AROUND[(number * step) % len(AROUND)], 0) for step in (3, 7))
+        pages.append(f"<html>{element('body', before + body + after, 1)}</html>")
     return pages
