@@ -11,7 +11,7 @@ from wirebell.operators import pages as page_ops
 from wirebell.plans import quiz as quiz_plans
 from wirebell.plans import stock as stock_plans
 from wirebell.plans import streams
-from wirebell.sources import schemas, tables
+from wirebell.sources import schemas, sinks, tables
 from wirebell.streaming import ingest, notify
 from wirebell.streaming import screen as screen_stream
 
@@ -137,3 +137,22 @@ def test_screen_stream_resumes_after_a_stop(spark, work):
     screen_stream.stream_screen(spark, live, runs, listings, f"{work}/bars", f"{work}/v", f"{work}/ck")
     got = screen_stream.screen_table(spark, f"{work}/v", listings)
     assert spark_rows(got) == spark_rows(stock_plans.stock_screen(spark, tables_dir))
+
+
+def test_compacted_logs_keep_their_tables_and_bound_the_batches_read(spark, work, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    tables_dir = data_dir("odd")
+    bars = split_table(tables.table_path(tables_dir, "bars"), f"{work}/bars_src", 5)
+    ingest.stream_bars(spark, bars, f"{work}/bars", f"{work}/bars_ck")
+    assert spark_rows(ingest.clean_bars_table(spark, f"{work}/bars")) == spark_rows(
+        bar_ops.clean_bars(tables.read_bars(spark, tables_dir)))
+    # two compactions after four batches: the newest log holds the fifth only
+    assert os.listdir(f"{work}/bars/log-2") and not os.path.exists(f"{work}/bars/log-3")
+    receipts = split_table(tables.table_path(tables_dir, "receipts"), f"{work}/receipts_src", 4)
+    ingest.stream_receipts(spark, receipts, f"{work}/status", f"{work}/status_ck")
+    want = spark_rows(delivery.delivery_status(tables.read_receipts(spark, tables_dir)))
+    assert spark_rows(ingest.delivery_status_table(spark, f"{work}/status")) == want
+    # a batch replayed after its log was merged changes nothing
+    last = sinks.read_batches(spark, f"{work}/status", schemas.STATUS_PARTS).where("batch_id = 3").drop("batch_id")
+    sinks.write_batch(last, f"{work}/status", 3)
+    assert spark_rows(ingest.delivery_status_table(spark, f"{work}/status")) == want

@@ -9,10 +9,15 @@ and idempotent by key:
   Every log is read back through an idempotent merge (newest by time, or by
   batch id), so the repeated rows of a batch replayed after a failure change
   nothing, and nothing is ever deleted.
+* ``compact_batches`` stores a log's merged rows now and then and starts a new
+  log beside them.  A reader needs the merged rows and the newest log only, so
+  the cost of a batch follows the table's size, not the number of past batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +54,55 @@ def append_new(df: DataFrame, path: str, key: list[str], schema: T.StructType |
     return new_rows
 
 
+#: Batches between two compactions of a log.
+COMPACT_EVERY = 16
+GENERATIONS = T.StructType([T.StructField("generation", T.LongType()), T.StructField("merged", T.StringType())])
+
+
+def _generation(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The newest log's number and the folder with the merged rows of all logs before it."""
+    newest = read_or_empty(spark, f"{path}/generations", GENERATIONS).agg(
+        F.max(F.struct("generation", "merged")).alias("g")).first()["g"]
+    return (newest["generation"], newest["merged"]) if newest else (0, None)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch under ``batch_id=<id>`` (a replay appends equal rows)."""
+    generation, _ = _generation(df.sparkSession, path)
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
        .write.mode("append")
        .partitionBy("batch_id")
-       .parquet(path))
+       .parquet(f"{path}/log-{generation}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All stored micro-batches of a log table, with their ``batch_id``."""
+    """The merged rows of a log table and all micro-batches stored since, with their ``batch_id``."""
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return read_or_empty(spark, path, with_batch)
+    generation, merged = _generation(spark, path)
+    rows = read_or_empty(spark, f"{path}/log-{generation}", with_batch)
+    return rows.unionByName(spark.read.schema(with_batch).parquet(f"{path}/{merged}")) if merged else rows
+
+
+def compact_batches(merged: DataFrame, path: str, batch_id: int) -> None:
+    """After every ``COMPACT_EVERY`` batches, store the log's merged rows and start a new log.
+
+    ``merged`` has the columns of ``read_batches``.  The new log counts only
+    once its entry in ``generations`` is written, so a stop in between leaves
+    the old log in use.  A batch replayed afterwards lands in the new log,
+    where merging its equal rows again changes nothing.
+    """
+    if (batch_id + 1) % COMPACT_EVERY:
+        return
+    spark = merged.sparkSession
+    generation, _ = _generation(spark, path)
+    folder = f"merged-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(f"{path}/{folder}")
+    spark.createDataFrame([(generation + 1, folder)], GENERATIONS).coalesce(1).write.mode("append").parquet(
+        f"{path}/generations")
+
+
+def latest_rows(log: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the row of the latest batch that wrote it."""
+    rest = [c for c in log.columns if c not in key]
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
+    return latest.select(*key, "_row.*")

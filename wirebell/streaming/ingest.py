@@ -14,7 +14,7 @@ from wirebell.operators import bars as bar_ops
 from wirebell.operators import delivery
 from wirebell.operators import pages as page_ops
 from wirebell.sources import schemas
-from wirebell.sources.sinks import read_batches, write_batch
+from wirebell.sources.sinks import compact_batches, latest_rows, read_batches, write_batch
 from wirebell.streaming.common import read_stream, run_available
 
 CLEAN_BARS_SCHEMA = schemas.BARS
@@ -24,6 +24,7 @@ def stream_bars(spark: SparkSession, source: str, table: str, checkpoint: str, f
     """Upsert raw bar deliveries into the clean bars log at ``table``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(bar_ops.clean_bars(df), table, batch_id)
+        compact_bars(spark, table, batch_id)
 
     run_available(read_stream(spark, source, schemas.BARS, files_per_trigger), batch, checkpoint)
 
@@ -34,10 +35,16 @@ def clean_bars_table(spark: SparkSession, table: str) -> DataFrame:
     return bar_ops.clean_bars(log)
 
 
+def compact_bars(spark: SparkSession, table: str, batch_id: int) -> None:
+    compact_batches(clean_bars_table(spark, table).withColumn("batch_id", F.lit(batch_id).cast("long")), table, batch_id)
+
+
 def stream_pages(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Upsert successful fetches into the current-page log at ``table``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(page_ops.current_pages(df), table, batch_id)
+        compact_batches(current_pages_table(spark, table).withColumn("batch_id", F.lit(batch_id).cast("long")),
+                        table, batch_id)
 
     run_available(read_stream(spark, source, schemas.CRAWL, files_per_trigger), batch, checkpoint)
 
@@ -60,6 +67,7 @@ def stream_receipts(spark: SparkSession, source: str, table: str, checkpoint: st
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, table, batch_id)
+        compact_batches(latest_status(spark, table), table, batch_id)
 
     receipts = read_stream(spark, source, schemas.RECEIPTS, files_per_trigger)
     status = delivery.status_parts(receipts)
@@ -70,9 +78,11 @@ def stream_receipts(spark: SparkSession, source: str, table: str, checkpoint: st
         raise query.exception()
 
 
+def latest_status(spark: SparkSession, table: str) -> DataFrame:
+    """Each message's row from the latest batch that changed it."""
+    return latest_rows(read_batches(spark, table, schemas.STATUS_PARTS), ["message_id"])
+
+
 def delivery_status_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current status per message: its row from the latest batch that changed it."""
-    rows = read_batches(spark, table, schemas.STATUS_PARTS)
-    latest = rows.groupBy("message_id").agg(
-        F.max_by(F.struct("n_attempts", "n_failed", "last", "delivered"), "batch_id").alias("s"))
-    return delivery.finish_status(latest.select("message_id", "s.*"))
+    """Current status per message."""
+    return delivery.finish_status(latest_status(spark, table).drop("batch_id"))

@@ -11,15 +11,14 @@ joined with the static listings.  Runs and listings are static tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wirebell.operators import bars as bar_ops
 from wirebell.operators import listings as listing_ops
 from wirebell.operators import lookback, screen
 from wirebell.sources import schemas
-from wirebell.sources.sinks import read_batches, write_batch
+from wirebell.sources.sinks import compact_batches, latest_rows, read_batches, write_batch
 from wirebell.streaming.common import read_stream, run_available
-from wirebell.streaming.ingest import clean_bars_table
+from wirebell.streaming.ingest import clean_bars_table, compact_bars
 
 
 def stream_screen(spark: SparkSession, source: str, runs: DataFrame, listings: DataFrame,
@@ -43,14 +42,18 @@ def stream_screen(spark: SparkSession, source: str, runs: DataFrame, listings: D
                     .select("as_of", "code", screen.screen_passes().alias("passed"), "close"))
         # pairs that lost all their bars cannot occur: bars are only added or revised
         write_batch(verdicts, verdicts_table, batch_id)
+        compact_bars(spark, bars_table, batch_id)
+        compact_batches(latest_verdicts(spark, verdicts_table), verdicts_table, batch_id)
 
     run_available(read_stream(spark, source, schemas.BARS, files_per_trigger), batch, checkpoint)
 
 
+def latest_verdicts(spark: SparkSession, verdicts_table: str) -> DataFrame:
+    """The latest verdict per ``(as_of, code)``."""
+    return latest_rows(read_batches(spark, verdicts_table, schemas.SCREEN_VERDICTS), ["as_of", "code"])
+
+
 def screen_table(spark: SparkSession, verdicts_table: str, listings: DataFrame) -> DataFrame:
     """Current screen: the latest verdict per ``(as_of, code)`` that passed, with names."""
-    log = read_batches(spark, verdicts_table, schemas.SCREEN_VERDICTS)
-    latest = log.groupBy("as_of", "code").agg(
-        F.max_by(F.struct("passed", "close"), "batch_id").alias("v"))
-    passed = latest.where("v.passed").select("as_of", "code", F.col("v.close").alias("close"))
+    passed = latest_verdicts(spark, verdicts_table).where("passed").select("as_of", "code", "close")
     return screen.attach_listing(passed, listing_ops.market_universe(listings)).select("as_of", "code", "name", "close")
