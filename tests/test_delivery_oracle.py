@@ -12,6 +12,7 @@ CASES = [
     (delivery.acknowledged_messages, delivery_sql.ACKNOWLEDGED_MESSAGES_SQL),
     (delivery.delivery_status, delivery_sql.DELIVERY_STATUS_SQL),
     (delivery.failed_deliveries, delivery_sql.FAILED_DELIVERIES_SQL),
+    (delivery.delivery_audit, delivery_sql.DELIVERY_AUDIT_SQL),
     (delivery.ledger_import, delivery_sql.LEDGER_IMPORT_SQL),
     (quiz.request_dates, delivery_sql.REQUEST_DATES_SQL),
     (quiz.crawl_ingest, delivery_sql.CRAWL_INGEST_SQL),

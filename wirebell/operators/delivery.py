@@ -177,3 +177,25 @@ def pending_messages(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
     return (waiting.join(attempts, "message_id", "left")
             .select("message_id", "topic", "date_label",
                     F.coalesce(F.col("n_attempts"), F.lit(0)).alias("n_attempts"), "last_sent_at"))
+
+
+def delivery_audit(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per article and finding, where the delivery ledger and the send receipts disagree.
+
+    ``not_recorded``: sent, but missing in the ledger, so it would be sent again.
+    ``not_sent``: in the ledger, but no send succeeded, so readers never got it.
+    ``recorded_early``: recorded before its first successful send.
+    ``sent_again``: sent successfully more than once.
+    Screen messages have no ledger and are left out.
+    """
+    sent = (receipts.where(F.col("status").between(200, 299)).groupBy(F.col("message_id").alias("url"))
+            .agg(F.count("*").alias("n_sent"), F.min("sent_at").alias("acknowledged_at")))
+    recorded = ledger.groupBy("url").agg(F.min("processed_at").alias("recorded_at"), F.lit(True).alias("known"))
+    both = sent.join(recorded, "url", "full").where(~F.col("url").startswith("screen:"))
+    findings = F.array(
+        F.when(F.col("known").isNull(), "not_recorded"),
+        F.when(F.col("n_sent").isNull(), "not_sent"),
+        F.when(F.col("recorded_at") < F.col("acknowledged_at"), "recorded_early"),
+        F.when(F.col("n_sent") > 1, "sent_again"))
+    return both.select("url", F.explode(F.array_compact(findings)).alias("finding"),
+                       F.coalesce("n_sent", F.lit(0)).cast("long").alias("n_sent"), "acknowledged_at", "recorded_at")

@@ -69,3 +69,8 @@ def pending_messages(spark: SparkSession, tables_dir: str, outbox_path: str | No
     quiz.quiz_notify(spark, tables_dir, outbox_path)
     receipts = tables.read_receipts(spark, tables_dir)
     return delivery.pending_messages(read_outbox(spark, outbox_path), receipts)
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles sent but not recorded, recorded but never sent, recorded too early, or sent again."""
+    return delivery.delivery_audit(tables.read_ledger(spark, tables_dir), tables.read_receipts(spark, tables_dir))

@@ -101,3 +101,18 @@ SELECT f.url, count(*) FILTER (NOT n.ok AND (f.no IS NULL OR n.no < f.no)) AS n_
        CASE WHEN f.no IS NOT NULL THEN coalesce(
          (epoch_us(f.at) - epoch_us(min(n.fetched_at) FILTER (NOT n.ok AND n.no < f.no))) / 1e6, 0) END AS delay_seconds
 FROM firsts f JOIN numbered n ON n.url = f.url GROUP BY f.url, f.no, f.at"""
+
+DELIVERY_AUDIT_SQL = """
+WITH urls AS (SELECT url FROM ledger UNION SELECT message_id FROM receipts),
+audited AS (
+  SELECT url,
+    (SELECT count(*) FROM receipts r WHERE r.message_id = u.url AND r.status >= 200 AND r.status < 300) AS n_sent,
+    (SELECT min(sent_at) FROM receipts r WHERE r.message_id = u.url AND r.status >= 200 AND r.status < 300) AS acknowledged_at,
+    (SELECT count(*) FROM ledger l WHERE l.url = u.url) AS n_recorded,
+    (SELECT min(processed_at) FROM ledger l WHERE l.url = u.url) AS recorded_at
+  FROM urls u WHERE url NOT LIKE 'screen:%'
+)
+SELECT url, 'not_recorded' AS finding, n_sent, acknowledged_at, recorded_at FROM audited WHERE n_sent > 0 AND n_recorded = 0
+UNION ALL SELECT url, 'not_sent', n_sent, acknowledged_at, recorded_at FROM audited WHERE n_sent = 0 AND n_recorded > 0
+UNION ALL SELECT url, 'recorded_early', n_sent, acknowledged_at, recorded_at FROM audited WHERE recorded_at < acknowledged_at
+UNION ALL SELECT url, 'sent_again', n_sent, acknowledged_at, recorded_at FROM audited WHERE n_sent > 1"""
