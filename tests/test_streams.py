@@ -1,5 +1,6 @@
 """Streams: final tables equal the batch jobs, and stops, restarts and replays add nothing."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -156,3 +157,41 @@ def test_compacted_logs_keep_their_tables_and_bound_the_batches_read(spark, work
     last = sinks.read_batches(spark, f"{work}/status", schemas.STATUS_PARTS).where("batch_id = 3").drop("batch_id")
     sinks.write_batch(last, f"{work}/status", 3)
     assert spark_rows(ingest.delivery_status_table(spark, f"{work}/status")) == want
+
+
+def tables_with(tables_dir: str, folder: str, name: str, parts: int) -> str:
+    """A folder of tables whose table ``name`` is dealt over ``parts`` files."""
+    os.makedirs(folder)
+    for other in os.listdir(tables_dir):
+        if other != f"{name}.parquet":
+            os.symlink(os.path.join(tables_dir, other), os.path.join(folder, other))
+    split_table(tables.table_path(tables_dir, name), tables.table_path(folder, name), parts)
+    return folder
+
+
+def test_quiz_requests_in_small_files_are_served_together(spark, work):
+    tables_dir = tables_with(data_dir("sf0.001"), f"{work}/tables", "requests", 6)
+    got = streams.quiz_stream_notify(spark, tables_dir, f"{work}/job")
+    want = quiz_plans.quiz_notify(spark, tables_dir, f"{work}/batch_outbox")
+    assert {r["message_id"] for r in got.collect()} == {r["message_id"] for r in want.collect()}
+    assert not os.path.exists(f"{work}/job/checkpoint/commits/1")
+
+
+def test_first_request_of_the_stream_labels_an_article_whatever_the_file_sizes(spark, work):
+    # made-up site: one article that two requests find under different dates
+    html = '<a href="/a">토스 행운퀴즈 정답 1월 5일 1월 6일</a>'
+    at = dt.datetime(2025, 1, 7)
+    crawl = spark.createDataFrame([(1, "http://s/q", "s", at, 200, "text/html", html),
+                                   (2, "http://s/a", "s", at, 200, "text/html", "<h1>t</h1>")], schemas.CRAWL)
+    request = lambda number, date: (number, "http://s/q", "http://s", date, at + dt.timedelta(days=1))
+    files = [[request(9, "2025-01-05")], [request(n, "2025-01-06") for n in range(10, 3000)]]
+    os.makedirs(f"{work}/src")
+    for number, rows in enumerate(files):
+        path = f"{work}/src/part-{number}.parquet"
+        spark.createDataFrame(rows, schemas.REQUESTS).toPandas().to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (1_000_000 + number, 1_000_000 + number))
+    spark.createDataFrame([], schemas.LEDGER).write.parquet(f"{work}/ledger")
+    notify.stream_quiz(spark, f"{work}/src", crawl, spark.createDataFrame([], schemas.RECEIPTS), f"{work}/outbox",
+                       f"{work}/ledger", f"{work}/ck", files_per_trigger=None)
+    rows = spark.read.schema(schemas.OUTBOX).parquet(f"{work}/outbox").collect()
+    assert [(r["message_id"], r["date_label"]) for r in rows] == [("http://s/a", "1월 5일")]

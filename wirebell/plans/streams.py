@@ -60,5 +60,6 @@ def quiz_stream_notify(spark: SparkSession, tables_dir: str, work_dir: str | Non
     if read_or_empty(spark, ledger_path, LEDGER).isEmpty():
         tables.read_ledger(spark, tables_dir).write.mode("append").parquet(ledger_path)
     notify.stream_quiz(spark, tables.table_path(tables_dir, "requests"), tables.read_crawl(spark, tables_dir),
-                       tables.read_receipts(spark, tables_dir), f"{work}/outbox", ledger_path, f"{work}/checkpoint")
+                       tables.read_receipts(spark, tables_dir), f"{work}/outbox", ledger_path, f"{work}/checkpoint",
+                       files_per_trigger=None)
     return read_or_empty(spark, f"{work}/outbox", OUTBOX).where("topic = 'quiz'")

@@ -26,19 +26,18 @@ from wirebell.plans.quiz import commit_ledger
 from wirebell.session import checkpoint_root
 from wirebell.sources import schemas
 from wirebell.sources.sinks import read_or_empty
-from wirebell.streaming.common import read_stream, run_available
+from wirebell.streaming.common import read_stream, run_available, stream_place
 
 
 def stream_quiz(spark: SparkSession, source: str, crawl: DataFrame, receipts: DataFrame,
-                outbox_path: str, ledger_path: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+                outbox_path: str, ledger_path: str, checkpoint: str, files_per_trigger: int | None = 1) -> None:
     checkpoint_root(spark)
     # the crawl is static: its narrow log of successful fetches is built once
     log = quiz.fetch_log(crawl).checkpoint(eager=True)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         # a request delivered twice keeps its first place
-        arrivals = (df.withColumn("stream_pos", F.monotonically_increasing_id())
-                    .groupBy(*df.columns).agg(F.min("stream_pos").alias("stream_pos")))
+        arrivals = df.groupBy(*schemas.REQUESTS.fieldNames()).agg(F.min("stream_pos").alias("stream_pos"))
         links = quiz.request_links(arrivals, crawl, log=log).checkpoint(eager=True)
         articles = quiz.request_articles(links, crawl, log=log).checkpoint(eager=True)
         ledger = read_or_empty(spark, ledger_path, schemas.LEDGER).select("url")
@@ -51,4 +50,5 @@ def stream_quiz(spark: SparkSession, source: str, crawl: DataFrame, receipts: Da
         pending = read_outbox(spark, outbox_path).where(F.col("topic") == "quiz")
         commit_ledger(pending, receipts, ledger_path)
 
-    run_available(read_stream(spark, source, schemas.REQUESTS, files_per_trigger), batch, checkpoint)
+    requests = read_stream(spark, source, schemas.REQUESTS, files_per_trigger)
+    run_available(requests.select("*", stream_place().alias("stream_pos")), batch, checkpoint)
