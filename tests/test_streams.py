@@ -195,3 +195,10 @@ def test_first_request_of_the_stream_labels_an_article_whatever_the_file_sizes(s
                        f"{work}/ledger", f"{work}/ck", files_per_trigger=None)
     rows = spark.read.schema(schemas.OUTBOX).parquet(f"{work}/outbox").collect()
     assert [(r["message_id"], r["date_label"]) for r in rows] == [("http://s/a", "1월 5일")]
+
+
+def test_receipts_in_small_files_share_a_batch(spark, work):
+    tables_dir = tables_with(data_dir("odd"), f"{work}/tables", "receipts", 6)
+    got = spark_rows(streams.receipts_stream_status(spark, tables_dir, f"{work}/job"))
+    assert got == spark_rows(delivery.delivery_status(tables.read_receipts(spark, tables_dir)))
+    assert not os.path.exists(f"{work}/job/checkpoint/commits/1")

@@ -39,7 +39,8 @@ def crawl_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | No
 def receipts_stream_status(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Send receipts as a stream, keeping per-message delivery status current."""
     work = _work(spark, "receipts_stream", work_dir)
-    ingest.stream_receipts(spark, tables.table_path(tables_dir, "receipts"), f"{work}/status", f"{work}/checkpoint")
+    ingest.stream_receipts(spark, tables.table_path(tables_dir, "receipts"), f"{work}/status", f"{work}/checkpoint",
+                           files_per_trigger=None)
     return ingest.delivery_status_table(spark, f"{work}/status")
 
 

@@ -57,7 +57,8 @@ def current_pages_table(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("url", "p.host", "p.fetch_id", "p.fetched_at", "p.html")
 
 
-def stream_receipts(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def stream_receipts(spark: SparkSession, source: str, table: str, checkpoint: str,
+                    files_per_trigger: int | None = 1) -> None:
     """Keep per-message delivery status in the stream's state store.
 
     The running status per message (attempts, failures, last attempt,
