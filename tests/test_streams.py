@@ -202,3 +202,10 @@ def test_receipts_in_small_files_share_a_batch(spark, work):
     got = spark_rows(streams.receipts_stream_status(spark, tables_dir, f"{work}/job"))
     assert got == spark_rows(delivery.delivery_status(tables.read_receipts(spark, tables_dir)))
     assert not os.path.exists(f"{work}/job/checkpoint/commits/1")
+
+
+def test_bars_in_small_files_are_screened_together(spark, work):
+    tables_dir = tables_with(data_dir("sf0.01"), f"{work}/tables", "bars", 6)
+    got = spark_rows(streams.screen_stream(spark, tables_dir, f"{work}/job"))
+    assert got == spark_rows(stock_plans.stock_screen(spark, tables_dir))
+    assert not os.path.exists(f"{work}/job/checkpoint/commits/1")

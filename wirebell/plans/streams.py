@@ -25,7 +25,8 @@ def _work(spark, name, work_dir):
 def bars_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bar deliveries as a stream, upserted into the clean bars table; returns the table."""
     work = _work(spark, "bars_stream", work_dir)
-    ingest.stream_bars(spark, tables.table_path(tables_dir, "bars"), f"{work}/clean_bars", f"{work}/checkpoint")
+    ingest.stream_bars(spark, tables.table_path(tables_dir, "bars"), f"{work}/clean_bars", f"{work}/checkpoint",
+                       files_per_trigger=None)
     return ingest.clean_bars_table(spark, f"{work}/clean_bars")
 
 
@@ -50,7 +51,8 @@ def screen_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     runs = tables.read_runs(spark, tables_dir)
     listings = tables.read_listings(spark, tables_dir)
     screen_stream_ops.stream_screen(spark, tables.table_path(tables_dir, "bars"), runs, listings,
-                                    f"{work}/clean_bars", f"{work}/verdicts", f"{work}/checkpoint")
+                                    f"{work}/clean_bars", f"{work}/verdicts", f"{work}/checkpoint",
+                                    files_per_trigger=None)
     return screen_stream_ops.screen_table(spark, f"{work}/verdicts", listings)
 
 

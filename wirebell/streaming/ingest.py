@@ -20,7 +20,8 @@ from wirebell.streaming.common import read_stream, run_available
 CLEAN_BARS_SCHEMA = schemas.BARS
 
 
-def stream_bars(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def stream_bars(spark: SparkSession, source: str, table: str, checkpoint: str,
+                files_per_trigger: int | None = 1) -> None:
     """Upsert raw bar deliveries into the clean bars log at ``table``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(bar_ops.clean_bars(df), table, batch_id)

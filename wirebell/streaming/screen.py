@@ -22,7 +22,7 @@ from wirebell.streaming.ingest import clean_bars_table, compact_bars
 
 
 def stream_screen(spark: SparkSession, source: str, runs: DataFrame, listings: DataFrame,
-                  bars_table: str, verdicts_table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+                  bars_table: str, verdicts_table: str, checkpoint: str, files_per_trigger: int | None = 1) -> None:
     universe = listing_ops.market_universe(listings)
     codes = screen.listed_codes(universe)
 
