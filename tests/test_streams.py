@@ -209,3 +209,19 @@ def test_bars_in_small_files_are_screened_together(spark, work):
     got = spark_rows(streams.screen_stream(spark, tables_dir, f"{work}/job"))
     assert got == spark_rows(stock_plans.stock_screen(spark, tables_dir))
     assert not os.path.exists(f"{work}/job/checkpoint/commits/1")
+
+
+def test_pages_in_small_files_share_a_batch(spark, work):
+    tables_dir = tables_with(data_dir("odd"), f"{work}/tables", "crawl", 6)
+    got = spark_rows(streams.crawl_stream_ingest(spark, tables_dir, f"{work}/job"))
+    assert got == spark_rows(page_ops.current_pages(tables.read_crawl(spark, tables_dir)))
+    assert not os.path.exists(f"{work}/job/checkpoint/commits/1")
+
+
+def test_merged_pages_are_stored_again_only_when_the_batches_have_doubled(spark, work, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 1)
+    src = split_table(tables.table_path(data_dir("odd"), "crawl"), f"{work}/src", 7)
+    ingest.stream_pages(spark, src, f"{work}/t", f"{work}/ck")
+    assert len([name for name in os.listdir(f"{work}/t") if name.startswith("merged-")]) == 3  # after 1, 2 and 4
+    want = page_ops.current_pages(tables.read_crawl(spark, data_dir("odd")))
+    assert spark_rows(ingest.current_pages_table(spark, f"{work}/t")) == spark_rows(want)

@@ -33,7 +33,8 @@ def bars_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | Non
 def crawl_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The crawl log as a stream, upserting newer successful fetches into the current-page table."""
     work = _work(spark, "crawl_stream", work_dir)
-    ingest.stream_pages(spark, tables.table_path(tables_dir, "crawl"), f"{work}/pages", f"{work}/checkpoint")
+    ingest.stream_pages(spark, tables.table_path(tables_dir, "crawl"), f"{work}/pages", f"{work}/checkpoint",
+                        files_per_trigger=None)
     return ingest.current_pages_table(spark, f"{work}/pages")
 
 

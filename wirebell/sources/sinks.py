@@ -10,8 +10,9 @@ and idempotent by key:
   batch id), so the repeated rows of a batch replayed after a failure change
   nothing, and nothing is ever deleted.
 * ``compact_batches`` stores a log's merged rows now and then and starts a new
-  log beside them.  A reader needs the merged rows and the newest log only, so
-  the cost of a batch follows the table's size, not the number of past batches.
+  log beside them.  A reader needs the merged rows and the newest log only.
+  Each log takes as many batches as all before it, so over a whole stream the
+  merged rows written grow with the rows that arrived.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def append_new(df: DataFrame, path: str, key: list[str], schema: T.StructType |
     return new_rows
 
 
-#: Batches between two compactions of a log.
+#: Batches before the first compaction of a log; each later one waits until their number has doubled.
 COMPACT_EVERY = 16
 GENERATIONS = T.StructType([T.StructField("generation", T.LongType()), T.StructField("merged", T.StringType())])
 
@@ -84,14 +85,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def compact_batches(merged: DataFrame, path: str, batch_id: int) -> None:
-    """After every ``COMPACT_EVERY`` batches, store the log's merged rows and start a new log.
+    """After 1, 2, 4, 8... times ``COMPACT_EVERY`` batches, store the log's merged rows and start a new log.
 
     ``merged`` has the columns of ``read_batches``.  The new log counts only
     once its entry in ``generations`` is written, so a stop in between leaves
     the old log in use.  A batch replayed afterwards lands in the new log,
     where merging its equal rows again changes nothing.
     """
-    if (batch_id + 1) % COMPACT_EVERY:
+    times, rest = divmod(batch_id + 1, COMPACT_EVERY)
+    if rest or times & (times - 1):
         return
     spark = merged.sparkSession
     generation, _ = _generation(spark, path)

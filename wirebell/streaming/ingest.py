@@ -40,7 +40,8 @@ def compact_bars(spark: SparkSession, table: str, batch_id: int) -> None:
     compact_batches(clean_bars_table(spark, table).withColumn("batch_id", F.lit(batch_id).cast("long")), table, batch_id)
 
 
-def stream_pages(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def stream_pages(spark: SparkSession, source: str, table: str, checkpoint: str,
+                 files_per_trigger: int | None = 1) -> None:
     """Upsert successful fetches into the current-page log at ``table``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(page_ops.current_pages(df), table, batch_id)
