@@ -4,7 +4,7 @@ The package is organised by layer:
 
 * ``sources``   - declared schemas, table readers and idempotent table writers.
 * ``functions`` - column expressions (Unicode trim, UTF-16 length, dates) and the
-                  small per-page HTML scanner used inside ``mapInPandas``.
+                  small per-page HTML scanner used on Arrow batches.
 * ``operators`` - DataFrame-in, DataFrame-out building blocks (indicators,
                   look-back profiles, as-of joins, page extraction, pairing, digests).
 * ``plans``     - whole jobs over a folder of tables, taking ``(spark, tables_dir)``.

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wirebell.llm.common import map_rows, text_or_empty
+from wirebell.functions.arrow import map_rows
+from wirebell.llm.common import text_or_empty
 
 STRETCH = re.compile(r"[^ \t\n\r]+")
 #: Characters of the leaves of the tree, and of the first window on each side of a join.

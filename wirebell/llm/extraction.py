@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirebell.functions.tags import RAW_ELEMENTS, tokens
-from wirebell.llm.common import map_rows, text_or_empty
+from wirebell.functions.arrow import map_rows
+from wirebell.llm.common import text_or_empty
 from wirebell.llm.markup_pages import labelled_pages
 
 ATTRIBUTE = re.compile(r"""(class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -17,7 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirebell.llm.common import map_rows, text_or_empty
+from wirebell.functions.arrow import map_rows
+from wirebell.llm.common import text_or_empty
 
 #: Phrases whose words must stand consecutively, and the licence each names.
 PHRASES = {

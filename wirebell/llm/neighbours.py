@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirebell.llm.common import map_rows, settle
+from wirebell.functions.arrow import map_rows
+from wirebell.llm.common import settle
 
 #: Queries sent to every task at a time.
 BLOCK = 2_000

@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirebell.llm.common import map_rows, settle, text_or_empty
+from wirebell.functions.arrow import map_rows
+from wirebell.llm.common import settle, text_or_empty
 from wirebell.llm.hashing import UNSPACED, U, hash_words, mix, rolling
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirebell.llm.common import map_rows, settle, spark_arrow_schema, text_or_empty
+from wirebell.functions.arrow import map_rows, spark_arrow_schema
+from wirebell.llm.common import settle, text_or_empty
 from wirebell.llm.graph import components
 from wirebell.llm.hashing import BASE, INVERSE, U, Words, hash_words, mix, powers, rolling
 from wirebell.session import ship_package

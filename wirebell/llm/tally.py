@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wirebell.llm.common import as_arrow, small_batches, spark_arrow_schema
+from wirebell.functions.arrow import as_arrow, small_batches, spark_arrow_schema
 from wirebell.llm.hashing import BASE, U, Words, mix
 from wirebell.session import ship_package
 

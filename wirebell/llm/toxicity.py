@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirebell.llm.common import map_rows, text_or_empty
+from wirebell.functions.arrow import map_rows
+from wirebell.llm.common import text_or_empty
 
 #: Closed word classes of the grammar and their symbols.
 CLASSES = {

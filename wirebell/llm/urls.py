@@ -17,7 +17,8 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirebell.llm.common import map_rows, settle, text_or_empty
+from wirebell.functions.arrow import map_rows
+from wirebell.llm.common import settle, text_or_empty
 
 #: Labelled names for training, words separated by spaces: unwanted sites, then wanted ones.
 BLOCKED = """casino win; free casino; online casino bonus; poker king; slots jackpot; free bets; best bets; sports betting;

@@ -4,10 +4,10 @@
 ``max_by``; Spark combines re-fetches of a URL on the map side, so a URL fetched
 very often still leaves each map task as one row.
 
-Extraction runs the page scanner in ``mapInPandas``: Arrow hands each Python
-worker batches of ``(id, html)``; only those two columns are selected first,
-so nothing else travels to Python.  Each page is scanned once per job even
-when several results (title, body, blocks) are needed from it.
+Extraction runs the page scanner on small Arrow batches of ``(id, html)``; only
+those two columns are selected first, so nothing else travels to Python.  Each
+page is scanned once per job even when several results (title, body, blocks)
+are needed from it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirebell.functions import markup
+from wirebell.functions.arrow import map_rows
 from wirebell.functions.text import has_marker
 from wirebell.functions.time import kst_date
 from wirebell.session import ship_package
@@ -52,16 +53,15 @@ def fetch_html(crawl: DataFrame, fetch_ids: DataFrame) -> DataFrame:
 ANCHOR_SCHEMA = "page_id string, pos int, href string, text string"
 
 
-def _anchor_batches(batches):
-    for pdf in batches:
-        ids, pos, hrefs, texts = [], [], [], []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            for p, href, text in markup.scan(html, anchors=True, article=False).anchor_rows():
-                ids.append(page_id)
-                pos.append(p)
-                hrefs.append(href)
-                texts.append(text)
-        yield pd.DataFrame({"page_id": ids, "pos": pd.array(pos, dtype="int32"), "href": hrefs, "text": texts})
+def _anchor_columns(pages):
+    ids, pos, hrefs, texts = [], [], [], []
+    for page_id, html in zip(pages["page_id"].to_pylist(), pages["html"].to_pylist()):
+        for p, href, text in markup.scan(html, anchors=True, article=False).anchor_rows():
+            ids.append(page_id)
+            pos.append(p)
+            hrefs.append(href)
+            texts.append(text)
+    return {"page_id": ids, "pos": pos, "href": hrefs, "text": texts}
 
 
 def extract_anchors(pages: DataFrame, id_col: str = "url", dedupe: bool = False) -> DataFrame:
@@ -69,9 +69,8 @@ def extract_anchors(pages: DataFrame, id_col: str = "url", dedupe: bool = False)
 
     With ``dedupe``, repeated rows of one page id give each anchor once.
     """
-    ship_package(pages.sparkSession)
     src = pages.select(F.col(id_col).cast("string").alias("page_id"), "html")
-    out = src.mapInPandas(_anchor_batches, ANCHOR_SCHEMA)
+    out = map_rows(src, "html", lambda: _anchor_columns, ANCHOR_SCHEMA)
     id_type = pages.schema[id_col].dataType
     out = out.select(F.col("page_id").cast(id_type).alias(id_col), "pos", "href", "text")
     return out.dropDuplicates([id_col, "pos"]) if dedupe else out
