@@ -26,3 +26,10 @@ def test_anchors_are_extracted_from_few_pages_at_a_time(scans):
     results, most = scans(pages.extract_anchors)
     assert max(r.num_rows for r in results) <= most
     assert [i for r in results for i in r["page_id"].to_pylist()] == [str(n) for n in range(2000)]
+
+
+def test_articles_are_extracted_from_few_pages_at_a_time(scans):
+    results, most = scans(pages.article_facts)
+    assert max(r.num_rows for r in results) <= most
+    assert sum(r.num_rows for r in results) == 2000
+    assert results[0]["blocks"][0].as_py() == [{"pos": 0, "text": "block", "inner_html": "block"}]

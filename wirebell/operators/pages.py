@@ -12,7 +12,6 @@ are needed from it.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,6 @@ from wirebell.functions import markup
 from wirebell.functions.arrow import map_rows
 from wirebell.functions.text import has_marker
 from wirebell.functions.time import kst_date
-from wirebell.session import ship_package
 
 
 def ok_fetches(crawl: DataFrame) -> DataFrame:
@@ -80,19 +78,17 @@ ARTICLE_SCHEMA = ("page_id string, title string, container string, content_text
                   "blocks array<struct<pos:int, text:string, inner_html:string>>")
 
 
-def _article_batches(batches):
-    for pdf in batches:
-        ids, titles, containers, texts, blocks = [], [], [], [], []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            s = markup.scan(html, anchors=False, article=True)
-            name, chosen = s.chosen_container()
-            ids.append(page_id)
-            titles.append(s.title())
-            containers.append(name)
-            texts.append(markup.js_trim(chosen.text_value()) if chosen is not None else "")
-            blocks.append([{"pos": p, "text": t, "inner_html": h} for p, t, h in s.block_rows()])
-        yield pd.DataFrame({"page_id": ids, "title": titles, "container": containers,
-                            "content_text": texts, "blocks": blocks})
+def _article_columns(pages):
+    ids, titles, containers, texts, blocks = [], [], [], [], []
+    for page_id, html in zip(pages["page_id"].to_pylist(), pages["html"].to_pylist()):
+        s = markup.scan(html, anchors=False, article=True)
+        name, chosen = s.chosen_container()
+        ids.append(page_id)
+        titles.append(s.title())
+        containers.append(name)
+        texts.append(markup.js_trim(chosen.text_value()) if chosen is not None else "")
+        blocks.append([{"pos": p, "text": t, "inner_html": h} for p, t, h in s.block_rows()])
+    return {"page_id": ids, "title": titles, "container": containers, "content_text": texts, "blocks": blocks}
 
 
 def article_facts(pages: DataFrame, id_col: str = "url", dedupe: bool = False) -> DataFrame:
@@ -105,9 +101,8 @@ def article_facts(pages: DataFrame, id_col: str = "url", dedupe: bool = False) -
     ``body`` when there is none or its inner HTML is empty.  With ``dedupe``,
     repeated rows of one page id (identical copies) give one result row.
     """
-    ship_package(pages.sparkSession)
     src = pages.select(F.col(id_col).cast("string").alias("page_id"), "html")
-    out = src.mapInPandas(_article_batches, ARTICLE_SCHEMA)
+    out = map_rows(src, "html", lambda: _article_columns, ARTICLE_SCHEMA)
     id_type = pages.schema[id_col].dataType
     out = out.select(F.col("page_id").cast(id_type).alias(id_col), "title", "container", "content_text", "blocks")
     return out.dropDuplicates([id_col]) if dedupe else out
