@@ -71,6 +71,22 @@ def test_full_slots_change_nothing(spark):
     assert sorted(map(tuple, collocations.collocations(table(spark, rows), slots=64).collect())) == plain(rows, 10, 2000)
 
 
+def test_rare_phrases_take_little_room(spark, monkeypatch):
+    """Counts are stored as arrays of phrases, and a rare phrase only until it was counted everywhere."""
+    tables, keep = [], collocations.stored
+    monkeypatch.setattr(collocations, "stored", lambda df, name: tables.append(keep(df, name)) or tables[-1])
+    rng = random.Random(5)
+    rows = [(" ".join(f"w{rng.randrange(40)}" for _ in range(50)), "en") for _ in range(80)]
+    docs = table(spark, rows).selectExpr("cast(doc_id AS int) AS deal", "lang", "text")
+    found, _ = collocations.frequent_phrases(docs, 10, 2, 1 << 16)
+    half, last = tables[1], tables[-1]
+    assert half.selectExpr("sum(size(phrases))").first()[0] > 1000
+    assert half.selectExpr("max(size(phrases))").first()[0] > 1
+    assert last.where("n < 10 AND size > 0").count() == 0
+    pairs = Counter(pair for text, _ in rows for pair in zip(text.split(), text.split()[1:]))
+    assert found.where("size = 2").count() == sum(n >= 10 for n in pairs.values())
+
+
 def test_scores_of_huge_counts_are_exact(spark):
     big = 3_000_000_000_017
     counts = spark.createDataFrame([(1, big), (2, big + 5), (3, big - 9)], "phrase long, n long")

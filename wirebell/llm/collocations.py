@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 
 from wirebell.llm.common import stored, text_or_empty
 from wirebell.llm.hashing import U, hash_words
-from wirebell.llm.tally import joined, name_hash, summed, tally, texts_at
+from wirebell.llm.tally import Counts, joined, name_hash, summed, tally, texts_at
 
 #: Hash slots of the table, a power of two; more phrases than that make scans slower, not wrong.
 SLOTS = 1 << 24
 NEVER = 255
 #: Different phrases that a task holds at a time.
 HELD = 1_500_000
+#: Leading bits of a hash that name its part; phrases are shuffled by part.
+PART_BITS = 11
+IN_PARTS = "part int, size tinyint, start tinyint, n long, phrases array<long>"
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -84,6 +87,23 @@ def count_active(scan: int, shards: int, reached: np.ndarray):
     return count
 
 
+def in_parts(counts: Counts) -> dict:
+    """Columns of ``IN_PARTS``: the phrases of a part that share size, start and count are one array.
+
+    Nearly all phrases are rare, so most rows of their own would only repeat these numbers.
+    """
+    keys, columns, numbers = counts
+    part = (keys >> U(64 - PART_BITS)).astype(np.int64)
+    kind = (part << 9 | columns["size"].astype(np.int64) << 7 | columns["start"]) << 40 | numbers["n"]
+    order = np.argsort(kind, kind="stable")
+    kind = kind[order]
+    begin = np.flatnonzero(np.concatenate([[True], kind[1:] != kind[:-1]])) if len(kind) else np.array([], np.int64)
+    first = order[begin]
+    phrases = pa.ListArray.from_arrays(pa.array(np.append(begin, len(kind)), pa.int32()), pa.array(keys[order].view(np.int64)))
+    return {"part": part[first], "size": columns["size"][first], "start": columns["start"][first],
+            "n": numbers["n"][first], "phrases": phrases}
+
+
 def name_frequent(reached: np.ndarray):
     """Function that gives the words of the frequent phrases of a batch, and the hashes of their parts."""
     def name(batch):
@@ -132,19 +152,21 @@ def mark_reached(table: np.ndarray, phrases: DataFrame, scan: int) -> bool:
 def frequent_phrases(docs: DataFrame, least: int, shards: int, slots: int = SLOTS) -> tuple[DataFrame, np.ndarray]:
     """``phrase``, ``size`` and ``n`` of all with at least ``least`` places, of langs as size 0, and the table of their slots."""
     reached = np.full(slots, NEVER, np.uint8)
+    single = lambda df: df.select("part", F.explode("phrases").alias("phrase"), "size", "start", "n")
     scan, last, known = 0, 0, None
     while scan < shards or scan <= last + shards:
         shard = docs.where(F.col("deal") % shards == scan % shards).select("lang", "text")
         counter = lambda scan=scan: count_active(scan, shards, reached)
-        found = tally(shard, "text", counter, "phrase long, size tinyint, start tinyint, n long", HELD)
+        found = tally(shard, "text", counter, IN_PARTS, HELD, in_parts)
         # tasks have added up their own counts, so all go straight to where they belong
-        found = (known.union(found) if known is not None else found).repartition("phrase")
-        found = stored(found.groupBy("phrase", "size", "start").agg(F.sum("n").alias("n")), "phrases")
-        last = scan if mark_reached(reached, found.where(F.col("n") >= least).where("size IN (1, 2)"), scan) else last
+        found = single((known.union(found) if known is not None else found).repartition("part"))
+        found = found.groupBy("part", "phrase", "size", "start").agg(F.sum("n").alias("n"))
         # what was counted through its cycle and stayed rare is forgotten
-        known = found.where((F.col("n") >= least) | (F.col("size") == 0) | (F.col("start") + shards - 1 > scan))
+        found = found.where((F.col("n") >= least) | (F.col("size") == 0) | (F.col("start") + shards - 1 > scan))
+        known = stored(found.groupBy("part", "size", "start", "n").agg(F.collect_list("phrase").alias("phrases")), "phrases")
+        last = scan if mark_reached(reached, single(known.where(F.col("n") >= least).where("size IN (1, 2)")), scan) else last
         scan += 1
-    found = known.where((F.col("n") >= least) | (F.col("size") == 0)).drop("start")
+    found = single(known.where((F.col("n") >= least) | (F.col("size") == 0))).select("phrase", "size", "n")
     mark_reached(reached, found.where("size = 3"), scan)
     return found, reached
 
@@ -155,7 +177,8 @@ def named_phrases(docs: DataFrame, wanted: DataFrame, reached: np.ndarray, shard
 
     def names(part, table, phrases):
         found = tally(docs.where(part).select("lang", "text"), "text", lambda: name_frequent(table), schema, HELD // 3)
-        return stored(found.distinct().join(phrases, "phrase"), "phrases")
+        # the join deals the names by phrase, so leaving out repeated ones needs no second shuffle
+        return stored(found.join(phrases, "phrase").distinct(), "phrases")
 
     first = names(F.col("deal") < shards, reached, wanted)
     others = wanted.join(first, "phrase", "left_anti")

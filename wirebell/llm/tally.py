@@ -63,9 +63,9 @@ def together(parts: list[Counts]) -> Counts:
 
 
 def tally(df: DataFrame, text: str, make: Callable[[], Callable[[pa.RecordBatch], Counts]], schema: str,
-          limit: int = HELD) -> DataFrame:
+          limit: int = HELD, shape: Callable[[Counts], dict] = lambda counts: counts[1] | counts[2]) -> DataFrame:
     """Rows of ``schema`` with the sums of each task; ``make`` builds the function that counts one batch
-    and returns one entry for each key.
+    and returns one entry for each key, and ``shape`` turns sums into the columns of the schema.
 
     A key can still come from several tasks, and more than once from a task with
     very many keys, so group the result once more.
@@ -74,7 +74,7 @@ def tally(df: DataFrame, text: str, make: Callable[[], Callable[[pa.RecordBatch]
     target = spark_arrow_schema(df.sparkSession, schema)
 
     def batch_of(counts: Counts) -> pa.RecordBatch:
-        values = counts[1] | counts[2]
+        values = shape(counts)
         return pa.RecordBatch.from_arrays([as_arrow(values[field.name], field.type) for field in target], schema=target)
 
     def run(batches):
