@@ -81,8 +81,7 @@ def count_active(scan: int, shards: int, reached: np.ndarray):
             sizes.append(size)
         size = np.repeat(np.array(sizes, np.int8), [len(part) for part in keys])
         keys = np.concatenate(keys)
-        return summed((keys, {"phrase": keys.view(np.int64), "size": size, "start": np.concatenate(starts)},
-                       {"n": np.ones(len(keys), np.int64)}))
+        return summed((keys, {"size": size, "start": np.concatenate(starts)}, {"n": np.ones(len(keys), np.int64)}))
 
     return count
 
